@@ -8,11 +8,16 @@ report; pass keywords to run another instant, line or window.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from faultline.config import DEFAULT_AS_OF, DEFAULT_WINDOW_START
 from faultline.operators import counts
-from faultline.plans import snapshot
+from faultline.plans import alarm_state, audits, history, monitoring, snapshot, units
+from faultline.session import ensure_checkpoint_dir, run_dir
+from faultline.sources.sinks import write_partitioned
 from faultline.sources.tables import load_tables
 
 
@@ -100,3 +105,207 @@ def hourly_fail_report_distinct_alarms(spark: SparkSession, data_dir: str, as_of
 def description_normalized_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Hourly alarm counts with description variants merged."""
     return snapshot.description_normalized_counts(load_tables(spark, data_dir), as_of)
+
+
+# --- history ----------------------------------------------------------------
+
+REPORT_TABLE_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("report", T.StringType()),
+    T.StructField("rank", T.LongType()),
+    T.StructField("fail_count", T.LongType()),
+    T.StructField("station_name", T.StringType()),
+    T.StructField("parameter_name", T.StringType()),
+])
+
+
+def hourly_failure_counts_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untruncated failure counts for every hour of the history."""
+    return history.hourly_failure_counts(load_tables(spark, data_dir))
+
+
+def hourly_backfill(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The hourly top-20 report for every hour of the history."""
+    return history.hourly_backfill(load_tables(spark, data_dir), n)
+
+
+def shift_backfill(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Shift summary and its Pareto for every shift end of the history."""
+    return history.shift_backfill(load_tables(spark, data_dir), n)
+
+
+def report_history_backfill(spark: SparkSession, data_dir: str, output: str | None = None,
+                            first_end=None, last_end=None) -> DataFrame:
+    """Write hourly and shift reports for every hour to a table partitioned by window_end; return its rows.
+
+    Rerunning replaces only the windows produced, so a rerun after a stop,
+    or of a time range, leaves exactly one copy of each window.
+    """
+    output = output or os.path.join(run_dir(spark, "report_history"), "reports")
+    ensure_checkpoint_dir(spark)
+    rows = history.report_history(load_tables(spark, data_dir), first_end=first_end, last_end=last_end)
+    rows = rows.checkpoint(eager=True)
+    write_partitioned(rows, output, ["window_end"])
+    return rows
+
+
+def shift_station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True station totals for every shift window."""
+    return history.shift_station_trend(load_tables(spark, data_dir))
+
+
+def daily_station_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per plant-local day and station, by source."""
+    return history.daily_station_failures(load_tables(spark, data_dir))
+
+
+def daily_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five stations of each plant-local day."""
+    return history.daily_top_stations(load_tables(spark, data_dir))
+
+
+def top_parameters_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's three most frequent alarm descriptions."""
+    return history.top_parameters_per_station(load_tables(spark, data_dir))
+
+
+def pareto_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time station Pareto with shares."""
+    return history.pareto_cumulative_share(load_tables(spark, data_dir))
+
+
+def alarms_by_plant_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted alarms per station and plant-local hour of day."""
+    return history.alarms_by_plant_hour(load_tables(spark, data_dir))
+
+
+def report_window_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reporting hour of the data span with bounds, gate and labels."""
+    return history.report_window_calendar(load_tables(spark, data_dir))
+
+
+# --- unit failures ----------------------------------------------------------
+
+def unique_serial_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
+    """Distinct failed units per listed station over the shift window."""
+    return units.unique_serial_counts(load_tables(spark, data_dir), as_of, **kw)
+
+
+def override_station_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
+    """Shift station Pareto with station 210's total replaced by its distinct failed units."""
+    return units.override_station_counts(load_tables(spark, data_dir), as_of, **kw)
+
+
+def origin_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
+    """Recent unit failures by station and hairpin origin."""
+    return units.origin_counts(load_tables(spark, data_dir), as_of, **kw)
+
+
+def origin_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Hourly hairpin-origin report of stations 040, 050 and 065."""
+    return units.origin_report(load_tables(spark, data_dir), as_of)
+
+
+def origin_report_shift(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """End-of-shift hairpin-origin report of stations 050 and 065."""
+    return units.origin_report_shift(load_tables(spark, data_dir), as_of)
+
+
+def repeat_failure_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that failed more than once."""
+    return units.repeat_failure_units(load_tables(spark, data_dir))
+
+
+def origin_daily_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily unit failures per station and hairpin origin."""
+    return units.origin_daily_failures(load_tables(spark, data_dir))
+
+
+def press_reject_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly press reject rate per station."""
+    return units.press_reject_rate_hourly(load_tables(spark, data_dir))
+
+
+def failures_after_nok_press(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit failures preceded by a rejected press of the same unit within a day."""
+    return units.failures_after_nok_press(load_tables(spark, data_dir))
+
+
+# --- audits -----------------------------------------------------------------
+
+def source_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarm source tags missing from the station list."""
+    return audits.source_tag_audit(load_tables(spark, data_dir))
+
+
+def press_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Press rows the exact location filter misses only by formatting."""
+    return audits.press_code_audit(load_tables(spark, data_dir))
+
+
+def duplicate_alarm_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly replay and re-send measures of the alarm feed."""
+    return audits.duplicate_alarm_audit(load_tables(spark, data_dir))
+
+
+def press_reindexed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Press files indexed more than once."""
+    return audits.press_reindexed_files(load_tables(spark, data_dir))
+
+
+def late_arrivals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay per table and hour."""
+    return audits.late_arrivals_by_hour(load_tables(spark, data_dir))
+
+
+def late_row_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly failure counts changed by late rows."""
+    return audits.late_row_restatement(load_tables(spark, data_dir))
+
+
+# --- alarm state ------------------------------------------------------------
+
+def alarm_state_upsert(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+    """Merge all delivered alarm messages into the state table at ``state_path``; return the state."""
+    state_path = state_path or os.path.join(run_dir(spark, "alarm_state"), "state")
+    tables = load_tables(spark, data_dir)
+    alarm_state.apply_batch(spark, state_path, alarm_state.next_batch_id(spark, state_path), tables["scada_alarms"])
+    return alarm_state.read_state(spark, state_path)
+
+
+def active_alarms_at(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Alarms active at ``as_of`` by their latest known state."""
+    return alarm_state.active_alarms_at(load_tables(spark, data_dir), as_of)
+
+
+# --- monitoring -------------------------------------------------------------
+
+def hourly_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours where a station's failures exceed its previous day's mean by three deviations."""
+    return monitoring.hourly_anomaly_flags(load_tables(spark, data_dir))
+
+
+def station_failure_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponentially smoothed hourly failure level per station."""
+    return monitoring.station_failure_ewma(load_tables(spark, data_dir))
+
+
+def hourly_count_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of each station's hourly failure count."""
+    return monitoring.hourly_count_percentiles(load_tables(spark, data_dir))
+
+
+def alarm_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of counted alarm durations per station."""
+    return monitoring.alarm_duration_percentiles(load_tables(spark, data_dir))
+
+
+def approx_unique_serials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily distinct failed units per station."""
+    return monitoring.approx_unique_serials(load_tables(spark, data_dir))
+
+
+def heavy_hitter_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station and description pairs with a large share of counted alarms."""
+    return monitoring.heavy_hitter_descriptions(load_tables(spark, data_dir))
