@@ -1,11 +1,13 @@
 """Time expressions for reporting windows and plant-local calendars.
 
 Event times are ``timestamp_ntz`` values holding UTC.  Every expression here
-works on ``timestamp_ntz`` directly and never depends on the session time
-zone: hour arithmetic goes through ``timestamp_diff``/``timestamp_add`` and
-plant-local wall time through ``convert_timezone``.  Labels are assembled
-from date and hour parts instead of ``date_format``, which would round-trip
-through the session zone.
+works on ``timestamp_ntz`` fields directly and never depends on the session
+time zone: hours are floored by rebuilding the value from its fields
+(``make_timestamp_ntz``), shifted with ``timestamp_add`` (zone-free on
+``timestamp_ntz``), turned into instants with ``make_timestamp(..., 'UTC')``,
+and converted to plant-local wall time with ``convert_timezone``.  Labels are
+assembled from date and hour parts instead of ``date_format``, which would
+round-trip through the session zone.
 """
 
 from __future__ import annotations
@@ -17,9 +19,6 @@ from pyspark.sql import functions as F
 
 from faultline.config import PLANT_TZ, SHIFT_END_HOURS
 
-# Fixed origin for hour arithmetic; any whole hour before all data works.
-_EPOCH = "1900-01-01 00:00:00"
-
 
 def to_datetime(value: str | dt.datetime) -> dt.datetime:
     """Parse a UTC instant given as ``datetime`` or ISO text, dropping any zone."""
@@ -48,13 +47,20 @@ def ntz(value: str | dt.datetime) -> Column:
     return F.lit(to_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _epoch() -> Column:
-    return F.lit(_EPOCH).cast("timestamp_ntz")
-
-
 def floor_hour(c: Column) -> Column:
     """Start of the UTC hour holding ``c``."""
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", _epoch(), c), _epoch())
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def as_instant(c: Column) -> Column:
+    """A UTC ``timestamp_ntz`` as an instant (``timestamp``), to the microsecond, whatever the session zone."""
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                            F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+
+
+def epoch_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 UTC of a UTC ``timestamp_ntz``."""
+    return F.unix_micros(as_instant(c))
 
 
 def add_hours(c: Column, hours: int | Column) -> Column:
@@ -72,7 +78,7 @@ def hour_window_end(c: Column) -> Column:
     reports' strict lower and inclusive upper bound.
     """
     before = F.timestamp_add("MICROSECOND", F.lit(-1), c)
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", _epoch(), before) + 1, _epoch())
+    return F.timestamp_add("HOUR", F.lit(1), floor_hour(before))
 
 
 def plant_local(c: Column, tz: str = PLANT_TZ) -> Column:
@@ -124,6 +130,11 @@ def shift_label(window_end: Column, lookback_hours: int, tz: str = PLANT_TZ) ->
     return F.concat(hour_text(start), F.lit(" to "), hour_text(plant_local(window_end, tz)))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Fractional seconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)

@@ -11,14 +11,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.config import DEFAULT_AS_OF, DEFAULT_WINDOW_START
 from faultline.operators import counts
-from faultline.plans import alarm_state, audits, history, monitoring, snapshot, units
+from faultline.functions.time import ntz
+from faultline.plans import alarm_state, audits, history, messages, monitoring, snapshot, units
 from faultline.session import ensure_checkpoint_dir, run_dir
+from faultline.sources import ingest
 from faultline.sources.sinks import write_partitioned
-from faultline.sources.tables import load_tables
+from faultline.sources.tables import load_tables, table_path
+from faultline.streaming import reports as stream_reports
+from faultline.streaming import state as stream_state
+from faultline.streaming.sources import read_stream, read_table_stream
 
 
 # --- snapshot reports -------------------------------------------------------
@@ -309,3 +315,183 @@ def approx_unique_serials(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station and description pairs with a large share of counted alarms."""
     return monitoring.heavy_hitter_descriptions(load_tables(spark, data_dir))
+
+
+# --- messages ---------------------------------------------------------------
+
+RUN_REPORT_COLUMNS = ("window_end", "report", "rank", "fail_count", "station_name", "parameter_name")
+
+
+def report_text_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Hourly report and Pareto of ``as_of`` as fixed-width text tables."""
+    return messages.report_text_tables(load_tables(spark, data_dir), as_of)
+
+
+def report_messages(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The chat message of ``as_of``."""
+    return messages.report_messages(load_tables(spark, data_dir), as_of)
+
+
+def report_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build one message per hour of the history and store them partitioned by window_end.
+
+    Messages go to a table, not to any chat service; rewriting a window
+    replaces only that window's message.
+    """
+    output = output or os.path.join(run_dir(spark, "report_publish"), "messages")
+    ensure_checkpoint_dir(spark)
+    rows = messages.history_messages(load_tables(spark, data_dir)).checkpoint(eager=True)
+    write_partitioned(rows, output, ["window_end"])
+    return rows
+
+
+def hourly_report_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """The scheduled run for ``as_of``: write its report rows and its chat message; return the report rows.
+
+    ``as_of`` is a parameter, never the wall clock.  Report rows go to
+    ``output/reports`` and the message to ``output/messages``, both
+    partitioned by window_end, so rerunning an ``as_of`` replaces only that
+    window.
+    """
+    output = output or run_dir(spark, "hourly_report_run")
+    ensure_checkpoint_dir(spark)
+    tables = load_tables(spark, data_dir)
+    rows = messages.run_report_rows(tables, as_of).checkpoint(eager=True)
+    write_partitioned(rows, os.path.join(output, "reports"), ["window_end"])
+    spine = spark.range(1).select(ntz(as_of).alias("window_end"))
+    message = messages.assemble_messages(spine, messages.render_reports(rows))
+    write_partitioned(message, os.path.join(output, "messages"), ["window_end"])
+    return rows.select(*RUN_REPORT_COLUMNS)
+
+
+# --- ingest -----------------------------------------------------------------
+
+ALARM_REQUIRED = ("alarm_source_scada_short_name", "activated_at")
+PRESS_REQUIRED = ("relative_path", "last_modified_at")
+UNIT_REQUIRED = ("station_name", "failed_at")
+
+
+def _ingest_alarm_files(spark: SparkSession, source_path: str, base: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    paths = ingest.ingest_paths(base)
+    stream = read_stream(spark, source_path, "scada_alarms", max_files_per_trigger)
+    query = ingest.start_file_ingest(stream, "scada_alarms", ALARM_REQUIRED, "activated_at", "activated_date",
+                                     paths["table"], paths["quarantine"], paths["checkpoint"])
+    query.awaitTermination()
+    return ingest.read_loaded(spark, "scada_alarms", paths["table"], "activated_date")
+
+
+def alarm_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load delivered alarm files (each file once) into a table partitioned by UTC activation date.
+
+    Rows without source tag or activation time go to ``output/quarantine``
+    with a reason.  Returns the loaded rows.
+    """
+    base = output or run_dir(spark, "alarm_ingest")
+    return _ingest_alarm_files(spark, table_path(data_dir, "scada_alarms"), base)
+
+
+def stream_alarm_ingest(spark: SparkSession, data_dir: str, output: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuously load arriving alarm files, quarantining rows without source or activation time."""
+    base = output or run_dir(spark, "stream_alarm_ingest")
+    return _ingest_alarm_files(spark, table_path(data_dir, "scada_alarms"), base, max_files_per_trigger)
+
+
+def _load_keyed(spark: SparkSession, data_dir: str, output: str | None, table: str, key: str, required,
+                event_col: str, date_col: str, job: str) -> DataFrame:
+    base = output or run_dir(spark, job)
+    paths = ingest.ingest_paths(base)
+    incoming = load_tables(spark, data_dir)[table]
+    ingest.load_keyed(spark, incoming, table, key, required, event_col, date_col, paths["table"],
+                      paths["quarantine"])
+    return ingest.read_keyed(spark, table, paths["table"], date_col)
+
+
+def press_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the press file index keyed by file_id; loading the same rows again adds no copy."""
+    return _load_keyed(spark, data_dir, output, "press_files", "file_id", PRESS_REQUIRED, "last_modified_at",
+                       "modified_date", "press_file_ingest")
+
+
+def unit_failure_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load unit failure records keyed by failure_id; loading the same rows again adds no copy."""
+    return _load_keyed(spark, data_dir, output, "unit_failures", "failure_id", UNIT_REQUIRED, "failed_at",
+                       "failed_date", "unit_failure_ingest")
+
+
+# --- streams ----------------------------------------------------------------
+
+def _table_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> dict:
+    return {t: read_table_stream(spark, data_dir, t, max_files_per_trigger) for t in ("scada_alarms", "press_files")}
+
+
+def _run_report_stream(spark: SparkSession, data_dir: str, job: str, **options) -> DataFrame:
+    base = run_dir(spark, job)
+    query = stream_reports.start_report_stream(_table_streams(spark, data_dir), os.path.join(base, "reports"),
+                                               os.path.join(base, "checkpoint"), **options)
+    query.awaitTermination()
+    return stream_reports.read_reports(spark, os.path.join(base, "reports"))
+
+
+def hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous hourly top-20: each hour emitted once, when arrivals pass its end plus ten minutes."""
+    rows = _run_report_stream(spark, data_dir, "hourly_stream", with_pareto=False)
+    return rows.select("window_start", "window_end", "rank", "fail_count", "station_name", "parameter_name")
+
+
+def stream_station_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous hourly station Pareto from each closed hour's top-20 rows."""
+    rows = _run_report_stream(spark, data_dir, "stream_station_pareto")
+    return rows.where(F.col("report") == "hourly_pareto").select("window_end", "rank", "station_name", "fail_count")
+
+
+def shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous end-of-shift top-10 non-zero rows, each shift emitted once when it closes."""
+    rows = _run_report_stream(spark, data_dir, "shift_stream", **stream_reports.SHIFT_STREAM_DEFAULTS)
+    return rows.select("window_start", "window_end", "rank", "fail_count", "station_name", "parameter_name")
+
+
+def report_stream_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The continuous hourly report with its Pareto, plus the late-row table; returns the report rows."""
+    base = output or run_dir(spark, "report_stream_run")
+    streams = _table_streams(spark, data_dir)
+    report = stream_reports.start_report_stream(streams, os.path.join(base, "reports"),
+                                                os.path.join(base, "checkpoint", "reports"))
+    late_rows = stream_reports.start_late_rows(_table_streams(spark, data_dir), os.path.join(base, "late_rows"),
+                                               os.path.join(base, "checkpoint", "late_rows"))
+    report.awaitTermination()
+    late_rows.awaitTermination()
+    return stream_reports.read_reports(spark, os.path.join(base, "reports"))
+
+
+def stream_late_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Countable alarm and press rows that arrived too late for their hourly report."""
+    base = output or run_dir(spark, "stream_late_quarantine")
+    query = stream_reports.start_late_rows(_table_streams(spark, data_dir), os.path.join(base, "late_rows"),
+                                           os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(os.path.join(base, "late_rows")).select(
+        "source_table", "row_id", "event_time", "arrival_time", "window_end")
+
+
+def stream_press_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Continuous hourly press reject count at the press station, with later-arriving rejects per hour."""
+    base = output or run_dir(spark, "stream_press_rejects")
+    press = read_table_stream(spark, data_dir, "press_files")
+    hours, late_rows = stream_reports.start_press_reject_stream(
+        press, os.path.join(base, "hours"), os.path.join(base, "late_rows"), os.path.join(base, "checkpoint"))
+    hours.awaitTermination()
+    late_rows.awaitTermination()
+    return stream_reports.press_reject_hours(spark, os.path.join(base, "hours"), os.path.join(base, "late_rows"))
+
+
+def stream_alarm_state(spark: SparkSession, data_dir: str, state_path: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the current state of every alarm from the alarm stream; returns the state table."""
+    base = run_dir(spark, "stream_alarm_state")
+    state_path = state_path or os.path.join(base, "state")
+    stream = read_table_stream(spark, data_dir, "scada_alarms", max_files_per_trigger)
+    query = stream_state.start_alarm_state(stream, state_path, os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return alarm_state.read_state(spark, state_path)

@@ -71,6 +71,25 @@ class FailureSource:
             self.distinct_key().cast("string").alias("distinct_key"),
         )
 
+    def tagged_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """Every row of the source table in the common shape, with ``qualifies`` instead of a filter.
+
+        Streams need all rows: the greatest arrival time of any row decides
+        when an hour is final, qualifying or not.
+        """
+        df = tables[self.table]
+        return df.select(
+            F.col(self.event_time).alias("event_time"),
+            F.col(self.arrival_time).alias("arrival_time"),
+            self.station().alias("station_name"),
+            self.parameter().alias("parameter_name"),
+            F.lit(self.origin).alias("origin"),
+            self.counted().alias("counted"),
+            F.col(self.row_id).cast("long").alias("row_id"),
+            self.distinct_key().cast("string").alias("distinct_key"),
+            F.coalesce(self.predicate(), F.lit(False)).alias("qualifies"),
+        )
+
 
 def alarm_source(line: str = LINE, levels: tuple[str, ...] = PRIORITY_LEVELS) -> FailureSource:
     """Critical and high alarms of one line, by station token and description.

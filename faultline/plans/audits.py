@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faultline.config import LATE_ALLOWANCE_MINUTES, PRESS_LINE, PRESS_SHOP, PRESS_STATION, REJECT_MARKER
 from faultline.functions.text import ascii_upper
-from faultline.functions.time import add_minutes, hour_window_end
+from faultline.functions.time import add_minutes, hour_window_end, micros_between
 from faultline.operators.counts import default_sources, failure_rows
 from faultline.operators.filters import reject_match
 from faultline.operators.joins import bounded_broadcast
@@ -105,7 +105,7 @@ def late_arrivals_by_hour(tables: Mapping[str, DataFrame],
         ))
     rows = frames[0].unionByName(frames[1]).unionByName(frames[2])
     late = F.col("arrival_time") > add_minutes(F.col("window_end"), allowance_minutes)
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("arrival_time"))
+    delay_us = micros_between(F.col("event_time"), F.col("arrival_time"))
     out = rows.groupBy("source_table", "window_end").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(late).alias("late_rows"),
