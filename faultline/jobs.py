@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from faultline.config import DEFAULT_AS_OF, DEFAULT_WINDOW_START
 from faultline.operators import counts
 from faultline.functions.time import ntz
-from faultline.plans import alarm_state, audits, history, messages, monitoring, snapshot, units
+from faultline.plans import alarm_state, audits, floods, history, messages, monitoring, snapshot, units
 from faultline.session import ensure_checkpoint_dir, run_dir
 from faultline.sources import ingest
 from faultline.sources.sinks import write_partitioned
@@ -495,3 +495,8 @@ def stream_alarm_state(spark: SparkSession, data_dir: str, state_path: str | Non
     query = stream_state.start_alarm_state(stream, state_path, os.path.join(base, "checkpoint"))
     query.awaitTermination()
     return alarm_state.read_state(spark, state_path)
+
+
+def alarm_flood_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of at least ten alarms from one source with no gap over a minute."""
+    return floods.alarm_flood_sessions(load_tables(spark, data_dir))

@@ -109,7 +109,8 @@ def load_keyed(spark: SparkSession, incoming: DataFrame, table: str, key: str, r
         existing = spark.read.schema(table_schema(table, T.StructField(date_col, T.DateType()))).parquet(
             table_path).select(date_col, key)
         valid = valid.join(existing, [date_col, key], "left_anti")
-    valid.repartition(date_col).write.mode("append").partitionBy(date_col).parquet(table_path)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    valid.repartition(tasks, date_col).write.mode("append").partitionBy(date_col).parquet(table_path)
 
     quarantined = quarantined.dropDuplicates([key])
     if path_exists(spark, quarantine_path):

@@ -2,9 +2,12 @@
 
 Rerunning a window replaces that window's partition and leaves every other
 window as it was, so a rerun after a stop completes the missing windows and
-never leaves two copies.  Rows are clustered by the partition column before
-the write so each window is written as one file per task that holds it,
-not one file per task and window.
+never leaves two copies.  Rows are hash-partitioned by the partition column
+into ``spark.sql.shuffle.partitions`` tasks before the write, so each window
+is written as one file and the files are written by many tasks in parallel.
+The task count is explicit: a plain ``repartition(column)`` of small report
+rows would be coalesced by adaptive execution into a single task writing
+every window's file one after another.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import types as T
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_by``; in overwrite mode only the partitions present are replaced."""
-    writer = (df.repartition(*partition_by).write.mode(mode)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = (df.repartition(tasks, *partition_by).write.mode(mode)
               .option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_by))
     writer.parquet(path)

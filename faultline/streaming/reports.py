@@ -3,36 +3,40 @@
 Semantics: a row counts toward its window only if it arrived by the
 window's end plus the allowance (10 minutes), and a window is final once
 the greatest arrival time seen in either table reaches that deadline.  Each
-window is emitted once, and rows arriving later go to a late-row table.
-
-Plan:
-
-* both tables are read as streams in arrival order and unioned in one row
-  shape, then ``withWatermark`` is set on the arrival instant, so the
-  watermark is the greatest arrival seen in either table;
-* each qualifying row is tagged with its window and deadline and kept only
-  if it is on time (a per-row test, independent of batching);
-* an ``applyInPandasWithState`` count keyed by (window, station, parameter,
-  origin, salt) keeps one running count per key in the state store and
-  emits it when the watermark passes the window's deadline (event-time
-  timeout).  The salt spreads a hot station and description over several
-  keys and tasks; the Python step only sums a vectorised column;
-* ``foreachBatch`` adds the salted partial counts of the windows closed in
-  that batch (all keys of a window time out together), ranks them, and
-  overwrites those windows' partitions of the report table, so a retried
-  batch rewrites the same rows and never duplicates them.
+window is emitted once; rows arriving later go to a late-row table.
+
+Plan: both tables are read as file streams in arrival order, projected to
+one row shape and unioned, and every micro-batch is handled by
+``foreachBatch`` with ordinary DataFrame operations, so no row ever leaves
+the JVM:
+
+* the batch's on-time qualifying rows are counted per (window, station,
+  parameter, origin) with one partial/final aggregation (a hot station or
+  window is reduced map-side);
+* the batch's greatest arrival time, with that of all earlier batches,
+  decides which windows close in this batch; their counts (this batch's
+  plus the pending counts of earlier batches, read with partition pruning
+  on the window) are ranked and written to the report table, overwriting
+  exactly those windows' partitions;
+* counts of windows still open are stored in a pending table partitioned by
+  window and batch id, and the batch's greatest arrival in a progress table
+  partitioned by batch id.
+
+Every write is keyed by the batch id (or by windows whose content depends
+only on earlier batches), so a batch retried after a failure rewrites the
+same files: with the streaming checkpoint this gives each window exactly
+once, without duplicates or loss across restarts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from faultline.config import (
     HOURLY_TOP_N,
@@ -42,27 +46,14 @@ from faultline.config import (
     SHIFT_LOOKBACK_HOURS,
     SHIFT_TOP_N,
 )
-from faultline.functions.time import add_hours, add_minutes, as_instant, hour_window_end
+from faultline.functions.time import add_hours, add_minutes, hour_window_end, ntz
 from faultline.operators.counts import FailureSource, default_sources, press_source
 from faultline.plans.history import pareto_per_window, shift_ends_of, top_rows_per_window
+from faultline.session import path_exists
 from faultline.sources.sinks import write_partitioned
 
-# Salted keys per failure group: a hot group is counted by this many tasks.
-DEFAULT_SALTS = 8
-
 GROUP_COLUMNS = ("window_end", "station_name", "parameter_name", "origin")
 
-CLOSED_GROUP_SCHEMA = T.StructType([
-    T.StructField("window_end", T.TimestampNTZType()),
-    T.StructField("station_name", T.StringType()),
-    T.StructField("parameter_name", T.StringType()),
-    T.StructField("origin", T.StringType()),
-    T.StructField("salt", T.LongType()),
-    T.StructField("fail_count", T.LongType()),
-])
-
-STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()),
@@ -75,84 +66,113 @@ REPORT_SCHEMA = T.StructType([
 
 
 def stream_failure_rows(streams: dict[str, DataFrame], sources: tuple[FailureSource, ...] | None = None) -> DataFrame:
-    """All rows of the streamed tables in one shape, watermarked on the arrival instant."""
+    """All rows of the streamed tables in one shape (qualifying or not: every arrival moves time on)."""
     sources = sources or default_sources()
     frames = [s.tagged_rows(streams) for s in sources]
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
-    rows = rows.withColumn("arrival", as_instant(F.col("arrival_time")))
-    return rows.withWatermark("arrival", "0 seconds")
+    return rows
 
 
 def windowed(rows: DataFrame, lookback_hours: int | None, shift_hours=SHIFT_END_HOURS, tz: str = PLANT_TZ) -> DataFrame:
-    """Tag rows with their window end: the hour, or each shift end whose window holds them.
-
-    Rows that do not qualify (or have no event time) get no window rather
-    than being filtered here: a filter that does not mention the watermark
-    column would be pushed below ``withWatermark``, and the watermark would
-    then follow qualifying rows only instead of every arrival.
-    """
-    keep = F.col("qualifies") & F.col("event_time").isNotNull()
+    """Qualifying rows with a known event time, tagged with their hour or with each shift end whose window holds them."""
+    rows = rows.where(F.col("qualifies") & F.col("event_time").isNotNull())
     hour_end = hour_window_end(F.col("event_time"))
     if lookback_hours is None:
-        return rows.withColumn("window_end", F.when(keep, hour_end))
-    ends = shift_ends_of(hour_end, lookback_hours, shift_hours, tz)
-    return rows.withColumn("window_end", F.explode(F.when(keep, ends)))
-
-
-def _deadline(allowance_minutes: int):
-    return as_instant(add_minutes(F.col("window_end"), allowance_minutes))
+        return rows.withColumn("window_end", hour_end)
+    return rows.withColumn("window_end", F.explode(shift_ends_of(hour_end, lookback_hours, shift_hours, tz)))
 
 
 def on_time(rows: DataFrame, allowance_minutes: int = LATE_ALLOWANCE_MINUTES) -> DataFrame:
-    """Rows that arrived by their window's deadline (rows without a window are dropped)."""
-    return rows.where(F.col("arrival") <= _deadline(allowance_minutes))
+    """Rows that arrived by their window's deadline."""
+    return rows.where(F.col("arrival_time") <= add_minutes(F.col("window_end"), allowance_minutes))
 
 
 def late(rows: DataFrame, allowance_minutes: int = LATE_ALLOWANCE_MINUTES) -> DataFrame:
     """Rows that arrived after their window's deadline."""
-    return rows.where(F.col("arrival") > _deadline(allowance_minutes))
-
+    return rows.where(F.col("arrival_time") > add_minutes(F.col("window_end"), allowance_minutes))
 
-def _epoch_ms(value) -> int:
-    return int(pd.Timestamp(value).value // 1_000_000)
 
+PENDING_SCHEMA = T.StructType([
+    T.StructField("station_name", T.StringType()),
+    T.StructField("parameter_name", T.StringType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("fail_count", T.LongType()),
+    T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
-def _count_until_closed(allowance_minutes: int) -> Callable:
-    allowance_ms = allowance_minutes * 60_000
-
-    def count(key, frames, state):
-        if state.hasTimedOut:
-            (total,) = state.get
-            state.remove()
-            window_end, station, parameter, origin, salt = key
-            yield pd.DataFrame({"window_end": [pd.Timestamp(window_end)], "station_name": [station],
-                                "parameter_name": [parameter], "origin": [origin], "salt": [salt],
-                                "fail_count": [total]})
-            return
-        total = state.get[0] if state.exists else 0
-        for frame in frames:
-            total += int(frame["counted"].sum())
-        state.update((total,))
-        # Fires once the watermark (greatest arrival, in ms) reaches the deadline.
-        state.setTimeoutTimestamp(_epoch_ms(key[0]) + allowance_ms - 1)
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("max_arrival", T.TimestampNTZType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
-    return count
 
+class ClosingWindows:
+    """``foreachBatch`` step that counts on-time rows and emits each window once it closes.
 
-def closed_window_counts(rows: DataFrame, allowance_minutes: int = LATE_ALLOWANCE_MINUTES,
-                         salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Salted partial counts of each failure group, emitted once when its window closes."""
-    keyed = rows.withColumn("salt", F.pmod(F.xxhash64("row_id", "event_time"), F.lit(salts)))
-    return keyed.select(*GROUP_COLUMNS, "salt", F.col("counted").cast("long").alias("counted"), "arrival") \
-        .groupBy(*GROUP_COLUMNS, "salt").applyInPandasWithState(
-            _count_until_closed(allowance_minutes), CLOSED_GROUP_SCHEMA, STATE_SCHEMA, "append",
-            GroupStateTimeout.EventTimeTimeout)
+    ``emit(counts)`` receives the final per-group counts of the windows that
+    closed in the batch (columns ``window_end``, ``station_name``,
+    ``parameter_name``, ``origin``, ``fail_count``) and writes them.
+    """
 
+    def __init__(self, state_dir: str, emit: Callable[[DataFrame], None], lookback_hours: int | None = None,
+                 allowance_minutes: int = LATE_ALLOWANCE_MINUTES, shift_hours=SHIFT_END_HOURS, tz: str = PLANT_TZ):
+        self.pending = os.path.join(state_dir, "pending")
+        self.progress = os.path.join(state_dir, "progress")
+        self.emit = emit
+        self.lookback_hours = lookback_hours
+        self.allowance = allowance_minutes
+        self.shift_hours = shift_hours
+        self.tz = tz
+
+    def _previous_max(self, spark: SparkSession, batch_id: int):
+        if not path_exists(spark, self.progress):
+            return None
+        done = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress).where(F.col("batch_id") < batch_id)
+        return done.agg(F.max("max_arrival")).first()[0]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            self._process(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
 
-def merge_salts(closed: DataFrame) -> DataFrame:
-    return closed.groupBy(*GROUP_COLUMNS).agg(F.sum("fail_count").cast("long").alias("fail_count"))
+    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        batch_max = batch.agg(F.max("arrival_time")).first()[0]
+        previous = self._previous_max(spark, batch_id)
+        if batch_max is None:
+            return
+        current = batch_max if previous is None or batch_max > previous else previous
+        allowance = dt.timedelta(minutes=self.allowance)
+        # Windows whose deadline is at or before ``current`` are final; those at or
+        # before ``previous`` were emitted by an earlier batch.
+        closes_by = current - allowance
+        emitted_by = None if previous is None else previous - allowance
+
+        rows = on_time(windowed(batch, self.lookback_hours, self.shift_hours, self.tz), self.allowance)
+        if emitted_by is not None:
+            rows = rows.where(F.col("window_end") > ntz(emitted_by))
+        counts = rows.groupBy(*GROUP_COLUMNS).agg(F.count_if(F.col("counted")).alias("fail_count")).persist()
+        try:
+            still_open = counts.where(F.col("window_end") > ntz(closes_by))
+            write_partitioned(still_open.withColumn("batch_id", F.lit(batch_id).cast("long")), self.pending,
+                              ["window_end", "batch_id"])
+            closing = counts.where(F.col("window_end") <= ntz(closes_by))
+            if path_exists(spark, self.pending):
+                earlier = spark.read.schema(PENDING_SCHEMA).parquet(self.pending).where(
+                    (F.col("batch_id") < batch_id) & (F.col("window_end") <= ntz(closes_by))
+                    & (F.col("window_end") > ntz(emitted_by) if emitted_by is not None else F.lit(True)))
+                closing = closing.unionByName(earlier.select(*GROUP_COLUMNS, "fail_count"))
+            final = closing.groupBy(*GROUP_COLUMNS).agg(F.sum("fail_count").cast("long").alias("fail_count"))
+            self.emit(final)
+        finally:
+            counts.unpersist()
+        marker = spark.createDataFrame([(current, batch_id)], PROGRESS_SCHEMA)
+        write_partitioned(marker, self.progress, ["batch_id"])
 
 
 def _report_rows(counts: DataFrame, report: str, n: int, lookback_hours: int, drop_zero: bool,
@@ -169,34 +189,34 @@ def _report_rows(counts: DataFrame, report: str, n: int, lookback_hours: int, dr
     return out
 
 
-def report_writer(output: str, report: str, n: int, lookback_hours: int, drop_zero: bool,
-                  with_pareto: bool) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` step: rank the windows closed in this batch and overwrite their partitions."""
+def report_emitter(output: str, report: str, n: int, lookback_hours: int, drop_zero: bool,
+                   with_pareto: bool) -> Callable[[DataFrame], None]:
+    """Rank the closed windows' counts and overwrite those windows' partitions of the report table."""
+
+    def emit(final: DataFrame) -> None:
+        rows = _report_rows(final, report, n, lookback_hours, drop_zero, with_pareto)
+        write_partitioned(rows, output, ["window_end"])
+
+    return emit
 
-    def write(closed: DataFrame, batch_id: int) -> None:
-        counts = merge_salts(closed).persist()
-        try:
-            if counts.isEmpty():
-                return
-            rows = _report_rows(counts, report, n, lookback_hours, drop_zero, with_pareto)
-            write_partitioned(rows, output, ["window_end"])
-        finally:
-            counts.unpersist()
 
-    return write
+def _start(stream: DataFrame, checkpoint: str, step, available_now: bool):
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_report_stream(streams: dict[str, DataFrame], output: str, checkpoint: str, *, report: str = "hourly",
                         n: int = HOURLY_TOP_N, lookback_hours: int | None = None, drop_zero: bool = False,
                         with_pareto: bool = True, sources: tuple[FailureSource, ...] | None = None,
                         allowance_minutes: int = LATE_ALLOWANCE_MINUTES, available_now: bool = True):
-    """Start the continuous report; returns the running ``StreamingQuery``."""
-    rows = on_time(windowed(stream_failure_rows(streams, sources), lookback_hours), allowance_minutes)
-    closed = closed_window_counts(rows, allowance_minutes)
-    writer = closed.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        report_writer(output, report, n, lookback_hours or 1, drop_zero, with_pareto))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Start the continuous report; returns the running ``StreamingQuery``.
+
+    Window state lives next to the checkpoint (``<checkpoint>/windows``).
+    """
+    emit = report_emitter(output, report, n, lookback_hours or 1, drop_zero, with_pareto)
+    step = ClosingWindows(os.path.join(checkpoint, "windows"), emit, lookback_hours, allowance_minutes)
+    return _start(stream_failure_rows(streams, sources), os.path.join(checkpoint, "stream"), step, available_now)
 
 
 def start_late_rows(streams: dict[str, DataFrame], output: str, checkpoint: str,
@@ -213,8 +233,6 @@ def start_late_rows(streams: dict[str, DataFrame], output: str, checkpoint: str,
 
 def read_reports(spark: SparkSession, output: str) -> DataFrame:
     """The report rows written so far (empty when nothing closed yet)."""
-    from faultline.session import path_exists
-
     if not path_exists(spark, output):
         return spark.createDataFrame([], REPORT_SCHEMA)
     return spark.read.schema(REPORT_SCHEMA).parquet(output).select(*[f.name for f in REPORT_SCHEMA.fields])
@@ -236,21 +254,20 @@ def start_press_reject_stream(press: DataFrame, output: str, late_output: str, c
     """
     streams = {"press_files": press}
     source = (press_source(),)
-    rows = windowed(stream_failure_rows(streams, source), None)
-    closed = closed_window_counts(on_time(rows, allowance_minutes), allowance_minutes)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.groupBy("window_end").agg(F.sum("fail_count").cast("long").alias("fail_count"))
+    def emit(final: DataFrame) -> None:
+        hours = final.groupBy("window_end").agg(F.sum("fail_count").cast("long").alias("fail_count"))
         write_partitioned(hours, output, ["window_end"])
 
-    w1 = closed.writeStream.outputMode("append").option("checkpointLocation", os.path.join(checkpoint, "hours"))
-    w1 = w1.foreachBatch(write)
+    step = ClosingWindows(os.path.join(checkpoint, "hours", "windows"), emit, None, allowance_minutes)
+    hours = _start(stream_failure_rows(streams, source), os.path.join(checkpoint, "hours", "stream"), step,
+                   available_now)
+    rows = windowed(stream_failure_rows({"press_files": press}, source), None)
     late_rows = late(rows, allowance_minutes).select("window_end", "row_id", "arrival_time")
     w2 = late_rows.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", os.path.join(checkpoint, "late"))
-    if available_now:
-        w1, w2 = w1.trigger(availableNow=True), w2.trigger(availableNow=True)
-    return w1.start(), w2.start(late_output)
+    w2 = w2.trigger(availableNow=True) if available_now else w2.trigger(processingTime="1 minute")
+    return hours, w2.start(late_output)
 
 
 def press_reject_hours(spark: SparkSession, output: str, late_output: str) -> DataFrame:
