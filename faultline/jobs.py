@@ -150,7 +150,11 @@ def report_history_backfill(spark: SparkSession, data_dir: str, output: str | No
     """
     output = output or os.path.join(run_dir(spark, "report_history"), "reports")
     ensure_checkpoint_dir(spark)
-    rows = history.report_history(load_tables(spark, data_dir), first_end=first_end, last_end=last_end)
+    tables = load_tables(spark, data_dir)
+    start, end = history.history_scan_bounds(first_end, last_end)
+    # One scan of each table: every report branch reads these checkpointed hourly counts.
+    hourly = history.hourly_failure_counts(tables, start=start, end=end).checkpoint(eager=True)
+    rows = history.report_history(tables, first_end=first_end, last_end=last_end, hourly=hourly)
     rows = rows.checkpoint(eager=True)
     write_partitioned(rows, output, ["window_end"])
     return rows
@@ -340,7 +344,9 @@ def report_publish(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output or os.path.join(run_dir(spark, "report_publish"), "messages")
     ensure_checkpoint_dir(spark)
-    rows = messages.history_messages(load_tables(spark, data_dir)).checkpoint(eager=True)
+    tables = load_tables(spark, data_dir)
+    hourly = history.hourly_failure_counts(tables).checkpoint(eager=True)
+    rows = messages.history_messages(tables, hourly=hourly).checkpoint(eager=True)
     write_partitioned(rows, output, ["window_end"])
     return rows
 

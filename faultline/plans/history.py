@@ -129,21 +129,28 @@ def shift_backfill(tables: Mapping[str, DataFrame], n: int = SHIFT_TOP_N, lookba
     return _as_report(shift, "shift").unionByName(_as_report(pareto, "shift_pareto", with_parameter=False))
 
 
+def history_scan_bounds(first_end=None, last_end=None, lookback_hours: int = SHIFT_LOOKBACK_HOURS):
+    """Event-time bounds ``(start, end)`` a rerun of windows ``first_end .. last_end`` has to read."""
+    start = None if first_end is None else to_datetime(first_end) - dt.timedelta(hours=max(lookback_hours, 1))
+    end = None if last_end is None else to_datetime(last_end)
+    return start, end
+
+
 def report_history(tables: Mapping[str, DataFrame], hourly_n: int = HOURLY_TOP_N, shift_n: int = SHIFT_TOP_N,
-                   lookback_hours: int = SHIFT_LOOKBACK_HOURS, first_end=None, last_end=None) -> DataFrame:
+                   lookback_hours: int = SHIFT_LOOKBACK_HOURS, first_end=None, last_end=None,
+                   hourly: DataFrame | None = None) -> DataFrame:
     """Hourly and shift reports with their Paretos for every hour of the history.
 
-    The hourly counts are computed once; the hourly and shift branches read
-    the same exchange (Spark reuses it), so both tables are scanned once.
-    With ``first_end``/``last_end`` only windows ending in that range are
-    produced, and the scans read only the events those windows need.
+    All four reports derive from one table of hourly counts.  Pass
+    ``hourly`` already materialised (for example checkpointed) so the source
+    tables are scanned once for every window; otherwise each branch plans
+    its own scan.  With ``first_end``/``last_end`` only windows ending in
+    that range are produced, and the scans read only the events those
+    windows need.
     """
-    start = end = None
-    if first_end is not None:
-        start = to_datetime(first_end) - dt.timedelta(hours=max(lookback_hours, 1))
-    if last_end is not None:
-        end = to_datetime(last_end)
-    hourly = hourly_failure_counts(tables, start=start, end=end)
+    if hourly is None:
+        start, end = history_scan_bounds(first_end, last_end, lookback_hours)
+        hourly = hourly_failure_counts(tables, start=start, end=end)
     hourly_top = top_rows_per_window(hourly, hourly_n)
     hourly_pareto = pareto_per_window(hourly_top)
     shifts = shift_backfill(tables, shift_n, lookback_hours, hourly=hourly)

@@ -177,8 +177,11 @@ def report_messages(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> Dat
     return assemble_messages(spine, render_reports(rows))
 
 
-def history_messages(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One message per hour of the data span, quiet hours included, from the history reports."""
-    reports = history.report_history(tables)
+def history_messages(tables: Mapping[str, DataFrame], hourly: DataFrame | None = None) -> DataFrame:
+    """One message per hour of the data span, quiet hours included, from the history reports.
+
+    ``hourly`` may carry materialised hourly counts so the tables are scanned once.
+    """
+    reports = history.report_history(tables, hourly=hourly)
     spine = history.hour_spine(tables)
     return assemble_messages(spine, render_reports(reports))
