@@ -17,7 +17,19 @@ from pyspark.sql import types as T
 from faultline.config import DEFAULT_AS_OF, DEFAULT_WINDOW_START
 from faultline.operators import counts
 from faultline.functions.time import ntz
-from faultline.plans import alarm_state, audits, floods, history, messages, monitoring, snapshot, units
+from faultline.plans import (
+    alarm_state,
+    audits,
+    configured,
+    floods,
+    forecast,
+    history,
+    messages,
+    monitoring,
+    reject_model,
+    snapshot,
+    units,
+)
 from faultline.session import ensure_checkpoint_dir, run_dir
 from faultline.sources import ingest
 from faultline.sources.sinks import write_partitioned
@@ -506,3 +518,20 @@ def stream_alarm_state(spark: SparkSession, data_dir: str, state_path: str | Non
 def alarm_flood_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of at least ten alarms from one source with no gap over a minute."""
     return floods.alarm_flood_sessions(load_tables(spark, data_dir))
+
+
+# --- models and configured sources -------------------------------------------
+
+def failure_count_forecast(spark: SparkSession, data_dir: str, train_until=None) -> DataFrame:
+    """Forecast each station's failures in the next shift after the data (or after ``train_until``)."""
+    return forecast.failure_count_forecast(load_tables(spark, data_dir), train_until=train_until)
+
+
+def press_reject_model(spark: SparkSession, data_dir: str, test_from=None) -> DataFrame:
+    """Train a reject classifier on earlier press results; score the held-out later ones."""
+    return reject_model.press_reject_model(load_tables(spark, data_dir), test_from=test_from)
+
+
+def configured_source_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Hourly failure counts from alarms, press rejects and the configured further stations."""
+    return configured.configured_source_counts(load_tables(spark, data_dir), as_of)

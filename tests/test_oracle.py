@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from faultline import jobs
-from faultline.plans import alarm_state, audits, floods, history, monitoring, snapshot, units
+from faultline.plans import alarm_state, audits, configured, floods, history, monitoring, snapshot, units
 from faultline.sources import ingest
 from faultline.streaming import reports as stream_reports
 
@@ -63,6 +63,7 @@ BATCH_CASES = [
     ("press_file_ingest", jobs.press_file_ingest, ingest.PRESS_FILE_INGEST_SQL),
     ("unit_failure_ingest", jobs.unit_failure_ingest, ingest.UNIT_FAILURE_INGEST_SQL),
     ("alarm_ingest", jobs.alarm_ingest, ingest.ALARM_INGEST_SQL),
+    ("configured_source_counts", jobs.configured_source_counts, configured.CONFIGURED_SOURCE_COUNTS_SQL),
 ]
 
 STREAM_CASES = [
