@@ -338,14 +338,23 @@ def heavy_hitter_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_REPORT_COLUMNS = ("window_end", "report", "rank", "fail_count", "station_name", "parameter_name")
 
 
+def _run_rows(spark: SparkSession, tables, as_of) -> DataFrame:
+    """One run's report rows, from one scan, checkpointed so rendering and writing read them once."""
+    ensure_checkpoint_dir(spark)
+    counts = snapshot.run_window_counts(tables, as_of).checkpoint(eager=True)
+    return messages.run_report_rows(tables, as_of, counts=counts).checkpoint(eager=True)
+
+
 def report_text_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Hourly report and Pareto of ``as_of`` as fixed-width text tables."""
-    return messages.report_text_tables(load_tables(spark, data_dir), as_of)
+    tables = load_tables(spark, data_dir)
+    return messages.report_text_tables(tables, as_of, rows=_run_rows(spark, tables, as_of))
 
 
 def report_messages(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The chat message of ``as_of``."""
-    return messages.report_messages(load_tables(spark, data_dir), as_of)
+    tables = load_tables(spark, data_dir)
+    return messages.report_messages(tables, as_of, rows=_run_rows(spark, tables, as_of))
 
 
 def report_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -358,7 +367,8 @@ def report_publish(spark: SparkSession, data_dir: str, output: str | None = None
     ensure_checkpoint_dir(spark)
     tables = load_tables(spark, data_dir)
     hourly = history.hourly_failure_counts(tables).checkpoint(eager=True)
-    rows = messages.history_messages(tables, hourly=hourly).checkpoint(eager=True)
+    reports = history.report_history(tables, hourly=hourly).checkpoint(eager=True)
+    rows = messages.history_messages(tables, reports=reports).checkpoint(eager=True)
     write_partitioned(rows, output, ["window_end"])
     return rows
 
@@ -374,7 +384,7 @@ def hourly_report_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, o
     output = output or run_dir(spark, "hourly_report_run")
     ensure_checkpoint_dir(spark)
     tables = load_tables(spark, data_dir)
-    rows = messages.run_report_rows(tables, as_of).checkpoint(eager=True)
+    rows = _run_rows(spark, tables, as_of)
     write_partitioned(rows, os.path.join(output, "reports"), ["window_end"])
     spine = spark.range(1).select(ntz(as_of).alias("window_end"))
     message = messages.assemble_messages(spine, messages.render_reports(rows))

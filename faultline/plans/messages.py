@@ -138,19 +138,17 @@ def assemble_messages(spine: DataFrame, rendered: DataFrame, lookback_hours: int
 
 
 def run_report_rows(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, hourly_n: int = HOURLY_TOP_N,
-                    shift_n: int = SHIFT_TOP_N) -> DataFrame:
+                    shift_n: int = SHIFT_TOP_N, counts: DataFrame | None = None) -> DataFrame:
     """Every report row of one scheduled run, tagged with ``window_end = as_of``.
 
-    The shift summary and its Pareto are empty outside the shift-end hours.
+    The four reports derive from one table of group counts (``counts``, from
+    ``snapshot.run_window_counts``); pass it materialised so the tables are
+    scanned once for the whole run.  The shift summary and its Pareto are
+    empty outside the shift-end hours.
     """
-    parts = [
-        ("hourly", snapshot.hourly_fail_report(tables, as_of, hourly_n)),
-        ("hourly_pareto", snapshot.hourly_station_pareto(tables, as_of, hourly_n)),
-        ("shift", snapshot.shift_fail_report(tables, as_of, shift_n)),
-        ("shift_pareto", snapshot.shift_station_pareto(tables, as_of, shift_n)),
-    ]
+    counts = counts if counts is not None else snapshot.run_window_counts(tables, as_of)
     out = None
-    for report, df in parts:
+    for report, df in snapshot.run_reports(counts, as_of, hourly_n, shift_n).items():
         parameter = F.col("parameter_name") if "parameter_name" in df.columns else F.lit(None).cast("string")
         part = df.select(ntz(as_of).alias("window_end"), F.lit(report).alias("report"), "rank", "fail_count",
                          "station_name", parameter.alias("parameter_name"))
@@ -158,9 +156,14 @@ def run_report_rows(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, hourly
     return out
 
 
-def report_text_tables(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The hourly report and station Pareto of one instant rendered as text tables."""
-    rows = run_report_rows(tables, as_of).where(F.col("report").isin("hourly", "hourly_pareto"))
+def report_text_tables(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF,
+                       rows: DataFrame | None = None) -> DataFrame:
+    """The hourly report and station Pareto of one instant rendered as text tables.
+
+    ``rows`` may carry the run's report rows already materialised.
+    """
+    rows = rows if rows is not None else run_report_rows(tables, as_of)
+    rows = rows.where(F.col("report").isin("hourly", "hourly_pareto"))
     rendered = render_reports(rows, keys=("report",))
     names = rows.sparkSession.createDataFrame([("report", "hourly"), ("pareto", "hourly_pareto")],
                                               "table_name string, report string")
@@ -170,18 +173,23 @@ def report_text_tables(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) ->
     return joined.select("table_name", F.coalesce(F.col("text"), empty).alias("text"))
 
 
-def report_messages(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The chat message of one instant: 6 blocks, or 13 when the shift summary is due."""
-    rows = run_report_rows(tables, as_of)
+def report_messages(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF,
+                    rows: DataFrame | None = None) -> DataFrame:
+    """The chat message of one instant: 6 blocks, or 13 when the shift summary is due.
+
+    ``rows`` may carry the run's report rows already materialised.
+    """
+    rows = rows if rows is not None else run_report_rows(tables, as_of)
     spine = rows.sparkSession.range(1).select(ntz(as_of).alias("window_end"))
     return assemble_messages(spine, render_reports(rows))
 
 
-def history_messages(tables: Mapping[str, DataFrame], hourly: DataFrame | None = None) -> DataFrame:
+def history_messages(tables: Mapping[str, DataFrame], reports: DataFrame | None = None) -> DataFrame:
     """One message per hour of the data span, quiet hours included, from the history reports.
 
-    ``hourly`` may carry materialised hourly counts so the tables are scanned once.
+    ``reports`` may carry the history report rows already materialised, so
+    rendering the four reports does not recompute them.
     """
-    reports = history.report_history(tables, hourly=hourly)
+    reports = reports if reports is not None else history.report_history(tables)
     spine = history.hour_spine(tables)
     return assemble_messages(spine, render_reports(reports))

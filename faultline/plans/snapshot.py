@@ -131,6 +131,41 @@ def true_station_pareto(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF,
     return rank_all(totals, pareto_order()).select(*PARETO_COLUMNS)
 
 
+def run_window_counts(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF,
+                      hourly_lookback: int = HOURLY_LOOKBACK_HOURS, shift_lookback: int = SHIFT_LOOKBACK_HOURS,
+                      sources: Sequence[FailureSource] | None = None) -> DataFrame:
+    """Hourly and shift counts of every failure group of one run, from one scan and one aggregation.
+
+    The hourly window ``(floor_hour(as_of - 1h), as_of]`` is a suffix of the
+    shift window, so each group gets ``hourly_count`` (counted rows in the
+    hour), ``hourly_rows`` (rows in the hour, counted or not) and
+    ``shift_count`` in a single pass over the shift window.
+    """
+    hour_start, end = lookback_window(as_of, hourly_lookback)
+    shift_start, _ = lookback_window(as_of, shift_lookback)
+    rows = failure_rows(tables, sources, min(hour_start, shift_start), end)
+    in_hour = F.col("event_time") > ntz(hour_start)
+    in_shift = F.col("event_time") > ntz(shift_start)
+    return rows.groupBy("station_name", "parameter_name", "origin").agg(
+        F.count_if(F.col("counted") & in_hour).alias("hourly_count"),
+        F.count_if(in_hour).alias("hourly_rows"),
+        F.count_if(F.col("counted") & in_shift).alias("shift_count"),
+    )
+
+
+def run_reports(counts: DataFrame, as_of=DEFAULT_AS_OF, hourly_n: int = HOURLY_TOP_N, shift_n: int = SHIFT_TOP_N,
+                shift_hours: Sequence[int] = SHIFT_END_HOURS, tz: str = PLANT_TZ) -> dict[str, DataFrame]:
+    """The four reports of one run (hourly, hourly_pareto, shift, shift_pareto) from ``run_window_counts``."""
+    hourly = counts.where(F.col("hourly_rows") > 0).select(
+        "station_name", "parameter_name", "origin", F.col("hourly_count").alias("fail_count"))
+    shift = counts.where(F.col("shift_count") > 0).select(
+        "station_name", "parameter_name", "origin", F.col("shift_count").alias("fail_count"))
+    hourly_top = top_n(hourly, hourly_n, failure_order()).select(*REPORT_COLUMNS)
+    shift_top = top_n(_gate(shift, as_of, shift_hours, tz), shift_n, failure_order()).select(*REPORT_COLUMNS)
+    return {"hourly": hourly_top, "hourly_pareto": pareto_of(hourly_top),
+            "shift": shift_top, "shift_pareto": pareto_of(shift_top, drop_zero=True)}
+
+
 def line_priority_alarms(tables: Mapping[str, DataFrame], start=DEFAULT_WINDOW_START, end=DEFAULT_AS_OF,
                          line: str = LINE, levels: tuple[str, ...] = PRIORITY_LEVELS) -> DataFrame:
     """The individual alarm rows behind the hourly alarm counts, for drill-down."""
