@@ -159,8 +159,9 @@ class ClosingWindows:
         counts = rows.groupBy(*GROUP_COLUMNS).agg(F.count_if(F.col("counted")).alias("fail_count")).persist()
         try:
             still_open = counts.where(F.col("window_end") > ntz(closes_by))
-            write_partitioned(still_open.withColumn("batch_id", F.lit(batch_id).cast("long")), self.pending,
-                              ["window_end", "batch_id"])
+            if not still_open.isEmpty():
+                write_partitioned(still_open.withColumn("batch_id", F.lit(batch_id).cast("long")), self.pending,
+                                  ["window_end", "batch_id"])
             closing = counts.where(F.col("window_end") <= ntz(closes_by))
             if path_exists(spark, self.pending):
                 earlier = spark.read.schema(PENDING_SCHEMA).parquet(self.pending).where(
@@ -171,8 +172,8 @@ class ClosingWindows:
             self.emit(final)
         finally:
             counts.unpersist()
-        marker = spark.createDataFrame([(current, batch_id)], PROGRESS_SCHEMA)
-        write_partitioned(marker, self.progress, ["batch_id"])
+        marker = spark.createDataFrame([(current,)], "max_arrival timestamp_ntz")
+        marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.progress, f"batch_id={batch_id}"))
 
 
 def _report_rows(counts: DataFrame, report: str, n: int, lookback_hours: int, drop_zero: bool,
@@ -194,8 +195,14 @@ def report_emitter(output: str, report: str, n: int, lookback_hours: int, drop_z
     """Rank the closed windows' counts and overwrite those windows' partitions of the report table."""
 
     def emit(final: DataFrame) -> None:
-        rows = _report_rows(final, report, n, lookback_hours, drop_zero, with_pareto)
-        write_partitioned(rows, output, ["window_end"])
+        # The ranked rows (at most n per window, plus the Pareto) are materialised before the
+        # partitioned write; writing straight from the ranking plan was several times slower.
+        rows = _report_rows(final, report, n, lookback_hours, drop_zero, with_pareto).persist()
+        try:
+            if rows.count() > 0:
+                write_partitioned(rows, output, ["window_end"])
+        finally:
+            rows.unpersist()
 
     return emit
 
@@ -256,8 +263,12 @@ def start_press_reject_stream(press: DataFrame, output: str, late_output: str, c
     source = (press_source(),)
 
     def emit(final: DataFrame) -> None:
-        hours = final.groupBy("window_end").agg(F.sum("fail_count").cast("long").alias("fail_count"))
-        write_partitioned(hours, output, ["window_end"])
+        hours = final.groupBy("window_end").agg(F.sum("fail_count").cast("long").alias("fail_count")).persist()
+        try:
+            if hours.count() > 0:
+                write_partitioned(hours, output, ["window_end"])
+        finally:
+            hours.unpersist()
 
     step = ClosingWindows(os.path.join(checkpoint, "hours", "windows"), emit, None, allowance_minutes)
     hours = _start(stream_failure_rows(streams, source), os.path.join(checkpoint, "hours", "stream"), step,
@@ -272,8 +283,10 @@ def start_press_reject_stream(press: DataFrame, output: str, late_output: str, c
 
 def press_reject_hours(spark: SparkSession, output: str, late_output: str) -> DataFrame:
     """Emitted hours with their on-time count and the rejects of that hour that arrived later."""
-    hours = spark.read.schema(PRESS_HOUR_SCHEMA).parquet(output).select("window_end", "fail_count")
     late_schema = "window_end timestamp_ntz, row_id bigint, arrival_time timestamp_ntz"
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], "window_end timestamp_ntz, fail_count bigint, late_rows bigint")
+    hours = spark.read.schema(PRESS_HOUR_SCHEMA).parquet(output).select("window_end", "fail_count")
     late_rows = spark.read.schema(late_schema).parquet(late_output)
     late_counts = late_rows.groupBy("window_end").agg(F.count(F.lit(1)).alias("late_rows"))
     return hours.join(late_counts, "window_end", "left").select(
