@@ -33,7 +33,7 @@ from faultline.plans import (
 from faultline.session import ensure_checkpoint_dir, run_dir
 from faultline.sources import ingest
 from faultline.sources.sinks import write_partitioned
-from faultline.sources.tables import load_tables, table_path
+from faultline.sources.tables import EVENT_DATE, load_tables, table_path
 from faultline.streaming import reports as stream_reports
 from faultline.streaming import state as stream_state
 from faultline.streaming.sources import read_stream, read_table_stream
@@ -403,10 +403,11 @@ def _ingest_alarm_files(spark: SparkSession, source_path: str, base: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     paths = ingest.ingest_paths(base)
     stream = read_stream(spark, source_path, "scada_alarms", max_files_per_trigger)
-    query = ingest.start_file_ingest(stream, "scada_alarms", ALARM_REQUIRED, "activated_at", "activated_date",
+    date_col = EVENT_DATE["scada_alarms"]
+    query = ingest.start_file_ingest(stream, "scada_alarms", ALARM_REQUIRED, "activated_at", date_col,
                                      paths["table"], paths["quarantine"], paths["checkpoint"])
     query.awaitTermination()
-    return ingest.read_loaded(spark, "scada_alarms", paths["table"], "activated_date")
+    return ingest.read_loaded(spark, "scada_alarms", paths["table"], date_col)
 
 
 def alarm_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -439,13 +440,13 @@ def _load_keyed(spark: SparkSession, data_dir: str, output: str | None, table: s
 def press_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the press file index keyed by file_id; loading the same rows again adds no copy."""
     return _load_keyed(spark, data_dir, output, "press_files", "file_id", PRESS_REQUIRED, "last_modified_at",
-                       "modified_date", "press_file_ingest")
+                       EVENT_DATE["press_files"], "press_file_ingest")
 
 
 def unit_failure_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load unit failure records keyed by failure_id; loading the same rows again adds no copy."""
     return _load_keyed(spark, data_dir, output, "unit_failures", "failure_id", UNIT_REQUIRED, "failed_at",
-                       "failed_date", "unit_failure_ingest")
+                       EVENT_DATE["unit_failures"], "unit_failure_ingest")
 
 
 # --- streams ----------------------------------------------------------------

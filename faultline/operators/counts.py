@@ -28,7 +28,15 @@ from faultline.config import (
     REJECT_MARKER,
 )
 from faultline.functions.text import station_from_source
-from faultline.operators.filters import line_match, location_match, priority_match, reject_match, time_window
+from faultline.operators.filters import (
+    date_window,
+    line_match,
+    location_match,
+    priority_match,
+    reject_match,
+    time_window,
+)
+from faultline.sources.tables import EVENT_DATE
 
 # Row shape shared by all failure sources.
 FAILURE_ROW_COLUMNS = ("event_time", "arrival_time", "station_name", "parameter_name", "origin", "counted",
@@ -60,6 +68,9 @@ class FailureSource:
         cond = self.predicate()
         if start is not None or end is not None:
             cond = cond & time_window(self.event_time, start, end)
+            date_col = EVENT_DATE.get(self.table)
+            if date_col in df.columns:
+                cond = cond & date_window(date_col, start, end)
         return df.where(cond).select(
             F.col(self.event_time).alias("event_time"),
             F.col(self.arrival_time).alias("arrival_time"),

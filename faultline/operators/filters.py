@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from faultline.config import LINE, PRESS_LINE, PRESS_SHOP, PRESS_STATION, PRIORITY_LEVELS, REJECT_MARKER
 from faultline.functions.text import contains_ignore_ascii_case
-from faultline.functions.time import ntz
+from faultline.functions.time import ntz, to_datetime
 
 
 def line_match(line: str = LINE, column: str = "alarm_source_scada_short_name") -> Column:
@@ -47,6 +47,16 @@ def time_window(column: str, start: str | dt.datetime | None, end: str | dt.date
     return cond
 
 
+def date_window(column: str, start: str | dt.datetime | None, end: str | dt.datetime | None) -> Column:
+    """Dates that can hold ``start < t <= end``: a partition filter for tables partitioned by event date."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(column) >= F.lit(to_datetime(start).date()))
+    if end is not None:
+        cond = cond & (F.col(column) <= F.lit(to_datetime(end).date()))
+    return cond
+
+
 def filter_line(df: DataFrame, line: str = LINE) -> DataFrame:
     return df.where(line_match(line))
 

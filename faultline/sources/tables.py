@@ -70,6 +70,9 @@ EVENT_TIME = {"scada_alarms": "activated_at", "press_files": "last_modified_at",
 ARRIVAL_TIME = {"scada_alarms": "ingested_at", "press_files": "indexed_at", "unit_failures": "recorded_at"}
 ROW_ID = {"scada_alarms": "alarm_id", "press_files": "file_id", "unit_failures": "failure_id"}
 
+# Date partition column of each fact table as loaded by the ingest jobs (UTC date of the event time).
+EVENT_DATE = {"scada_alarms": "activated_date", "press_files": "modified_date", "unit_failures": "failed_date"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``: ``name.parquet`` (file or folder) or ``name/``."""

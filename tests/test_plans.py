@@ -45,3 +45,23 @@ def test_history_reports_read_only_the_materialised_hourly_counts(spark, small_d
     hourly = history.hourly_failure_counts(tables).checkpoint(eager=True)
     plan = _formatted(history.report_history(tables, hourly=hourly))
     assert "scada_alarms.parquet" not in plan and "press_files.parquet" not in plan
+
+
+def test_reports_over_date_partitioned_tables_prune_partitions(spark, small_dir, scratch):
+    import os
+
+    from faultline.plans import snapshot
+    from faultline.sources.tables import EVENT_DATE, load_tables, read_table
+
+    plant = os.path.join(scratch, "plant")
+    for table, event in (("scada_alarms", "activated_at"), ("press_files", "last_modified_at")):
+        df = read_table(spark, small_dir, table)
+        df.withColumn(EVENT_DATE[table], df[event].cast("date")).write.partitionBy(EVENT_DATE[table]).parquet(
+            os.path.join(plant, table))
+    as_of = "2025-03-05 21:00:00"
+    partitioned = snapshot.shift_fail_report(load_tables(spark, plant), as_of)
+    plain = snapshot.shift_fail_report(load_tables(spark, small_dir), as_of)
+    assert sorted(map(tuple, partitioned.collect())) == sorted(map(tuple, plain.collect()))
+    plan = _formatted(partitioned)
+    assert "PartitionFilters: [isnotnull(activated_date" in plan and "activated_date" in plan
+    assert "PartitionFilters: [isnotnull(modified_date" in plan
