@@ -18,7 +18,6 @@ from faultline.functions.time import (
     hourly_label,
     is_shift_end,
     lookback_window,
-    next_shift_end,
     ntz,
     plant_date,
     plant_hour,
@@ -40,7 +39,6 @@ __all__ = [
     "hourly_label",
     "is_shift_end",
     "lookback_window",
-    "next_shift_end",
     "normalize_description",
     "ntz",
     "plant_date",

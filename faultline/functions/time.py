@@ -99,19 +99,6 @@ def is_shift_end(c: Column, hours: tuple[int, ...] = SHIFT_END_HOURS, tz: str =
     return plant_hour(c, tz).isin(*hours)
 
 
-def next_shift_end(hour_end: Column, lookback_hours: int, hours: tuple[int, ...] = SHIFT_END_HOURS,
-                   tz: str = PLANT_TZ) -> Column:
-    """The shift end ``h`` whose window ``(h - lookback, h]`` holds the hour ending at ``hour_end``.
-
-    An hour ``e`` lies in the shift window ending at ``h`` exactly when
-    ``e <= h <= e + lookback - 1``; the earliest such gate hour is chosen.  When
-    shift ends are at least ``lookback`` hours apart, as 05:00 and 15:00 are,
-    each hour belongs to at most one shift and the rollup is a plain group-by.
-    """
-    candidates = [add_hours(hour_end, k) for k in range(lookback_hours)]
-    return F.coalesce(*[F.when(is_shift_end(h, hours, tz), h) for h in candidates])
-
-
 def hour_text(c: Column) -> Column:
     """``yyyy-MM-dd HH:00`` of a ``timestamp_ntz`` wall time."""
     return F.concat(F.to_date(c).cast("string"), F.lit(" "), F.lpad(F.hour(c).cast("string"), 2, "0"), F.lit(":00"))

@@ -38,11 +38,6 @@ from faultline.operators.filters import (
 )
 from faultline.sources.tables import EVENT_DATE
 
-# Row shape shared by all failure sources.
-FAILURE_ROW_COLUMNS = ("event_time", "arrival_time", "station_name", "parameter_name", "origin", "counted",
-                       "row_id", "distinct_key")
-
-
 @dataclass(frozen=True)
 class FailureSource:
     """One kind of failure, described by its table and column expressions.
