@@ -546,3 +546,15 @@ def press_reject_model(spark: SparkSession, data_dir: str, test_from=None) -> Da
 def configured_source_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Hourly failure counts from alarms, press rejects and the configured further stations."""
     return configured.configured_source_counts(load_tables(spark, data_dir), as_of)
+
+
+# --- alarm management -------------------------------------------------------
+
+def chattering_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of one source and alarm code re-activating with no gap over a minute (three or more alarms)."""
+    return floods.chattering_alarms(load_tables(spark, data_dir))
+
+
+def standing_alarms(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Alarms active at ``as_of`` for longer than a shift."""
+    return alarm_state.standing_alarms(load_tables(spark, data_dir), as_of)

@@ -21,6 +21,8 @@ no step gathers all rows of one key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,30 +34,38 @@ def _bucket(time_col: str, bucket_minutes: int) -> Column:
     return F.floor(epoch_micros(F.col(time_col)) / F.lit(width)).cast("long")
 
 
-def gap_sessions(rows: DataFrame, key: str, time_col: str, gap_seconds: int = 60, tie_breaker: str | None = None,
-                 bucket_minutes: int = 60) -> DataFrame:
-    """``rows`` (null key or time excluded) with ``session_start``: the first time of the row's session."""
-    rows = rows.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+def gap_sessions(rows: DataFrame, key: str | Sequence[str], time_col: str, gap_seconds: int = 60,
+                 tie_breaker: str | None = None, bucket_minutes: int = 60) -> DataFrame:
+    """``rows`` (null key parts or time excluded) with ``session_start``: the first time of the row's session.
+
+    ``key`` is one column or several; sessions never span two keys.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    present = F.col(time_col).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    rows = rows.where(present)
     rows = rows.withColumn("_bucket", _bucket(time_col, bucket_minutes))
     gap_us = gap_seconds * 1_000_000
     order = [F.col(time_col)] + ([F.col(tie_breaker)] if tie_breaker else [])
 
-    buckets = rows.groupBy(key, "_bucket").agg(F.max(time_col).alias("_last_time"))
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    buckets = rows.groupBy(*keys, "_bucket").agg(F.max(time_col).alias("_last_time"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     buckets = buckets.withColumn("_previous_bucket_time", F.lag("_last_time").over(by_bucket))
 
-    within = Window.partitionBy(key, "_bucket").orderBy(*order)
-    tagged = rows.join(buckets.select(key, "_bucket", "_previous_bucket_time"), [key, "_bucket"])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    tagged = rows.join(buckets.select(*keys, "_bucket", "_previous_bucket_time"), [*keys, "_bucket"])
     previous = F.coalesce(F.lag(time_col).over(within), F.col("_previous_bucket_time"))
     gap = epoch_micros(F.col(time_col)) - epoch_micros(previous)
     tagged = tagged.withColumn("_starts", previous.isNull() | (gap > F.lit(gap_us)))
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = tagged.withColumn("_start_here", F.max(F.when(F.col("_starts"), F.col(time_col))).over(running))
 
-    starts = tagged.groupBy(key, "_bucket").agg(F.max(F.when(F.col("_starts"), F.col(time_col))).alias("_last_start"))
+    starts = tagged.groupBy(*keys, "_bucket").agg(
+        F.max(F.when(F.col("_starts"), F.col(time_col))).alias("_last_start"))
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     carried = starts.withColumn("_carried_start", F.max("_last_start").over(earlier)).select(
-        key, "_bucket", "_carried_start")
-    out = tagged.join(carried, [key, "_bucket"]).withColumn(
+        *keys, "_bucket", "_carried_start")
+    out = tagged.join(carried, [*keys, "_bucket"]).withColumn(
         "session_start", F.coalesce(F.col("_start_here"), F.col("_carried_start")))
     return out.drop("_bucket", "_previous_bucket_time", "_starts", "_start_here", "_carried_start")

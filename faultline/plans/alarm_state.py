@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from faultline.config import DEFAULT_AS_OF
 from faultline.functions.text import station_from_source
-from faultline.functions.time import ntz
+from faultline.functions.time import add_hours, micros_between, ntz
 from faultline.session import list_names, path_exists
 from faultline.sources.tables import SCADA_ALARMS
 
@@ -118,3 +118,31 @@ FROM known
 WHERE activated_at <= TIMESTAMP '2025-03-05 21:00:00'
   AND (cleared_at IS NULL OR cleared_at > TIMESTAMP '2025-03-05 21:00:00')
 """
+
+
+def standing_alarms(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, min_hours: int = 8) -> DataFrame:
+    """Alarms active at ``as_of`` for more than ``min_hours`` (a shift), by their latest known state.
+
+    Standing alarms stay on the operator's screen without being acted on;
+    ``active_hours`` is how long each has been active at ``as_of``.
+    """
+    active = active_alarms_at(tables, as_of)
+    hours = micros_between(F.col("activated_at"), ntz(as_of)) / F.lit(3_600_000_000.0)
+    return active.where(F.col("activated_at") < add_hours(ntz(as_of), -min_hours)).select(
+        "alarm_id", "alarm_source_scada_short_name", "station_name", "alarm_description", "alarm_priority_desc",
+        "activated_at", hours.alias("active_hours"))
+
+
+STANDING_ALARMS_SQL = """
+WITH known AS (
+    SELECT * FROM scada_alarms
+    WHERE ingested_at <= TIMESTAMP '2025-03-05 21:00:00' AND alarm_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY alarm_id ORDER BY ingested_at DESC) = 1
+)
+SELECT alarm_id, alarm_source_scada_short_name, split_part(alarm_source_scada_short_name, '-', -1) AS station_name,
+       alarm_description, alarm_priority_desc, activated_at,
+       (epoch_us(TIMESTAMP '2025-03-05 21:00:00') - epoch_us(activated_at)) / 3600000000.0 AS active_hours
+FROM known
+WHERE activated_at < TIMESTAMP '2025-03-05 13:00:00'
+  AND (cleared_at IS NULL OR cleared_at > TIMESTAMP '2025-03-05 21:00:00')
+"""

@@ -64,6 +64,8 @@ BATCH_CASES = [
     ("unit_failure_ingest", jobs.unit_failure_ingest, ingest.UNIT_FAILURE_INGEST_SQL),
     ("alarm_ingest", jobs.alarm_ingest, ingest.ALARM_INGEST_SQL),
     ("configured_source_counts", jobs.configured_source_counts, configured.CONFIGURED_SOURCE_COUNTS_SQL),
+    ("chattering_alarms", jobs.chattering_alarms, floods.CHATTERING_ALARMS_SQL),
+    ("standing_alarms", jobs.standing_alarms, alarm_state.STANDING_ALARMS_SQL),
 ]
 
 STREAM_CASES = [
