@@ -128,11 +128,24 @@ class ClosingWindows:
         self.tz = tz
 
     def _previous_max(self, spark: SparkSession, batch_id: int):
+        """Greatest arrival seen before this batch.
+
+        Each batch's marker already holds the running maximum, so normally only
+        the previous batch's marker is read; the whole progress table is read
+        only when that marker is missing.
+        """
+        last = os.path.join(self.progress, f"batch_id={batch_id - 1}")
+        if batch_id > 0 and path_exists(spark, os.path.join(last, "_SUCCESS")):
+            return spark.read.schema("max_arrival timestamp_ntz").parquet(last).first()[0]
         if not path_exists(spark, self.progress):
             return None
         done = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress).where(F.col("batch_id") < batch_id)
         return done.agg(F.max("max_arrival")).first()[0]
 
+    def _mark(self, spark: SparkSession, batch_id: int, current) -> None:
+        marker = spark.createDataFrame([(current,)], "max_arrival timestamp_ntz")
+        marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.progress, f"batch_id={batch_id}"))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -145,6 +158,7 @@ class ClosingWindows:
         batch_max = batch.agg(F.max("arrival_time")).first()[0]
         previous = self._previous_max(spark, batch_id)
         if batch_max is None:
+            self._mark(spark, batch_id, previous)
             return
         current = batch_max if previous is None or batch_max > previous else previous
         allowance = dt.timedelta(minutes=self.allowance)
@@ -172,8 +186,7 @@ class ClosingWindows:
             self.emit(final)
         finally:
             counts.unpersist()
-        marker = spark.createDataFrame([(current,)], "max_arrival timestamp_ntz")
-        marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.progress, f"batch_id={batch_id}"))
+        self._mark(spark, batch_id, current)
 
 
 def _report_rows(counts: DataFrame, report: str, n: int, lookback_hours: int, drop_zero: bool,
