@@ -292,7 +292,7 @@ def alarm_state_upsert(spark: SparkSession, data_dir: str, state_path: str | Non
     """Merge all delivered alarm messages into the state table at ``state_path``; return the state."""
     state_path = state_path or os.path.join(run_dir(spark, "alarm_state"), "state")
     tables = load_tables(spark, data_dir)
-    alarm_state.apply_batch(spark, state_path, alarm_state.next_batch_id(spark, state_path), tables["scada_alarms"])
+    alarm_state.merge_into_state(spark, state_path, tables["scada_alarms"])
     return alarm_state.read_state(spark, state_path)
 
 

@@ -3,36 +3,37 @@
 An alarm is sent while active and again after it clears; the state keeps
 the latest message, so a cleared alarm shows its ``cleared_at``.  Rows with
 equal ``(alarm_id, ingested_at)`` are identical copies, so the merge is
-order- and batch-independent: merging messages into a state in any number
-of batches gives the same table.
+order- and batch-independent, and merging the same messages twice changes
+nothing.
 
 The latest message per alarm is a ``max_by`` aggregation, reduced map-side,
 so an alarm with many messages never gathers them in one task.
 
-A state table on files is kept as numbered snapshots: merging a batch
-writes snapshot ``k`` from snapshot ``k - 1`` plus the batch.  A rerun of
-batch ``k`` rewrites the same snapshot from the same inputs, so a restart
-neither loses nor double-applies a batch, and readers take the newest
-complete snapshot.
+On files, the state table is partitioned by a hash bucket of ``alarm_id``.
+A merge reads only the buckets its messages fall in, computes their new
+content and overwrites exactly those bucket partitions (dynamic partition
+overwrite); untouched buckets are never rewritten.  Because the
+merge is idempotent, a merge interrupted part-way (some buckets replaced,
+others not) is completed by running it again, and a streaming retry of the
+same micro-batch leaves the same table.
 """
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faultline.config import DEFAULT_AS_OF
 from faultline.functions.text import station_from_source
 from faultline.functions.time import add_hours, micros_between, ntz
-from faultline.session import list_names, path_exists
+from faultline.session import path_exists
+from faultline.sources.sinks import write_partitioned
 from faultline.sources.tables import SCADA_ALARMS
 
 STATE_COLUMNS = tuple(f.name for f in SCADA_ALARMS.fields)
-_SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
@@ -64,34 +65,41 @@ def active_alarms_at(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> Da
                          "alarm_description", "alarm_priority_desc", "activated_at")
 
 
-def _complete_snapshots(spark: SparkSession, state_path: str) -> list[int]:
-    found = []
-    for name in list_names(spark, state_path):
-        m = _SNAPSHOT.match(name)
-        if m and path_exists(spark, os.path.join(state_path, name, "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+# Hash buckets of the state table: a merge rewrites only the buckets its messages touch.
+STATE_BUCKETS = 64
 
 
-def read_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot (older than ``before`` when given), or None for an empty state."""
-    numbers = [n for n in _complete_snapshots(spark, state_path) if before is None or n < before]
-    if not numbers:
-        return None
-    path = os.path.join(state_path, f"snapshot={numbers[-1]}")
-    return spark.read.schema(SCADA_ALARMS).parquet(path)
-
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("alarm_id")), F.lit(STATE_BUCKETS)).cast("int")
 
-def apply_batch(spark: SparkSession, state_path: str, batch_id: int, messages: DataFrame) -> None:
-    """Write snapshot ``batch_id`` = snapshot before it merged with ``messages`` (idempotent per batch)."""
-    previous = read_state(spark, state_path, before=batch_id)
-    merged = merge_alarm_state(previous, messages)
-    merged.write.mode("overwrite").parquet(os.path.join(state_path, f"snapshot={batch_id}"))
 
-
-def next_batch_id(spark: SparkSession, state_path: str) -> int:
-    numbers = _complete_snapshots(spark, state_path)
-    return (numbers[-1] + 1) if numbers else 0
+def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """The state table, or None while nothing has been merged."""
+    if not path_exists(spark, state_path):
+        return None
+    schema = T.StructType(list(SCADA_ALARMS.fields) + [T.StructField("bucket", T.IntegerType())])
+    return spark.read.schema(schema).parquet(state_path).select(*STATE_COLUMNS)
+
+
+def merge_into_state(spark: SparkSession, state_path: str, messages: DataFrame) -> None:
+    """Merge ``messages`` into the state table at ``state_path``, rewriting only the touched buckets."""
+    incoming = messages.select(*STATE_COLUMNS).where(F.col("alarm_id").isNotNull()).withColumn("bucket", _bucket())
+    incoming = incoming.persist()
+    try:
+        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        combined = incoming.drop("bucket")
+        if path_exists(spark, state_path):
+            schema = T.StructType(list(SCADA_ALARMS.fields) + [T.StructField("bucket", T.IntegerType())])
+            current = spark.read.schema(schema).parquet(state_path).where(F.col("bucket").isin(touched))
+            combined = current.select(*STATE_COLUMNS).unionByName(combined)
+        # A dynamic partition overwrite stages its output and replaces the touched buckets only when
+        # the job commits, after every task has read them, so reading and overwriting one table is safe.
+        merged = latest_messages(combined).withColumn("bucket", _bucket())
+        write_partitioned(merged, state_path, ["bucket"], rebalance=True)
+    finally:
+        incoming.unpersist()
 
 
 # ---------------------------------------------------------------------------

@@ -17,10 +17,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``partition_by``; in overwrite mode only the partitions present are replaced."""
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = (df.repartition(tasks, *partition_by).write.mode(mode)
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_by))
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite",
+                      rebalance: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition_by``; in overwrite mode only the partitions present are replaced.
+
+    ``rebalance`` is for large tables: adaptive execution then splits a big
+    partition value over several tasks and files and merges small ones,
+    instead of sending each value to exactly one task.
+    """
+    if rebalance:
+        arranged = df.hint("rebalance", *partition_by)
+    else:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        arranged = df.repartition(tasks, *partition_by)
+    writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)

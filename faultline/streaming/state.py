@@ -1,11 +1,10 @@
 """Continuous alarm state: merge each micro-batch of alarm messages into the state table.
 
-The state table is a sequence of snapshots numbered by micro-batch id;
-batch ``k`` writes snapshot ``k`` from the newest snapshot before it plus
-its messages (latest message per alarm wins).  The streaming checkpoint
-commits a batch only after its snapshot is written, and a retried batch
-rewrites the same snapshot from the same inputs, so a restart neither
-reapplies nor loses a batch.
+Each batch is merged into the bucketed state table (latest message per
+alarm wins; only the buckets the batch touches are rewritten).  The merge
+is idempotent, so a batch retried after a failure, before the streaming
+checkpoint committed it, leaves the same table: a restart neither loses nor
+double-applies a batch.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ def start_alarm_state(stream: DataFrame, state_path: str, checkpoint: str, avail
     """Start merging the alarm stream into ``state_path``; returns the ``StreamingQuery``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        alarm_state.apply_batch(batch.sparkSession, state_path, batch_id, batch)
+        alarm_state.merge_into_state(batch.sparkSession, state_path, batch)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -100,3 +100,19 @@ def test_alarm_file_ingest_loads_each_file_once(spark, small_dir, scratch):
     ).fetchone()[0]
     assert quarantined.count() == invalid
     assert quarantined.where("reason = ''").count() == 0
+
+
+def test_alarm_state_merge_in_any_order_and_twice_gives_the_same_table(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from faultline.sources.tables import load_tables
+
+    messages = load_tables(spark, small_dir)["scada_alarms"]
+    state = os.path.join(scratch, "state")
+    late_half = messages.where(F.col("ingested_at") >= F.lit("2025-03-10").cast("timestamp_ntz"))
+    early_half = messages.where(F.col("ingested_at") < F.lit("2025-03-10").cast("timestamp_ntz"))
+    alarm_state.merge_into_state(spark, state, late_half)
+    alarm_state.merge_into_state(spark, state, early_half)
+    alarm_state.merge_into_state(spark, state, early_half)
+    assert_same_rows(alarm_state.read_state(spark, state), duck(small_dir).execute(
+        alarm_state.ALARM_STATE_UPSERT_SQL).fetchall())
