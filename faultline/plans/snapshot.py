@@ -54,6 +54,7 @@ from faultline.operators.counts import (
     station_totals,
 )
 from faultline.operators.filters import line_match, location_match, priority_match, reject_match, time_window
+from faultline.operators.frames import drop_zero_counts
 from faultline.operators.ranking import failure_order, pareto_order, rank_all, top_n, top_n_per_window
 
 REPORT_COLUMNS = ("rank", "fail_count", "station_name", "parameter_name")
@@ -84,7 +85,7 @@ def pareto_of(report_rows: DataFrame, drop_zero: bool = False) -> DataFrame:
     """Per-station sums of report rows, ranked by total then station."""
     totals = station_totals(report_rows)
     if drop_zero:
-        totals = totals.where(F.col("fail_count") > 0)
+        totals = drop_zero_counts(totals)
     return rank_all(totals, pareto_order()).select(*PARETO_COLUMNS)
 
 
@@ -99,7 +100,7 @@ def shift_fail_report(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, n: i
                       shift_hours: Sequence[int] = SHIFT_END_HOURS, tz: str = PLANT_TZ) -> DataFrame:
     """End-of-shift summary: the ``n`` largest non-zero groups of the shift window, only at shift end."""
     sources = default_sources() if include_press else (alarm_source(),)
-    counts = window_counts(tables, as_of, lookback_hours, sources).where(F.col("fail_count") > 0)
+    counts = drop_zero_counts(window_counts(tables, as_of, lookback_hours, sources))
     return top_n(_gate(counts, as_of, shift_hours, tz), n, failure_order()).select(*REPORT_COLUMNS)
 
 

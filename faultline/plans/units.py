@@ -37,6 +37,7 @@ from faultline.functions.time import (
 )
 from faultline.operators import joins
 from faultline.operators.filters import reject_match, time_window
+from faultline.operators.frames import to_number
 from faultline.operators.ranking import pareto_order, rank_all
 from faultline.plans import snapshot
 
@@ -89,7 +90,7 @@ def origin_report_shift(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF,
     """End-of-shift failures by hairpin origin, ordered by count then numeric station."""
     counts = origin_counts(tables, as_of, lookback_hours, stations).where(
         is_shift_end(ntz(as_of), tuple(shift_hours), tz))
-    counts = counts.withColumn("station_number", F.col("station_name").cast("long"))
+    counts = counts.withColumn("station_number", to_number(F.col("station_name")))
     order = [F.col("fail_count").desc(), F.col("station_number").asc_nulls_last(),
              F.col("origin_station").asc_nulls_last()]
     return rank_all(counts, order).select("rank", "fail_count", "station_number", "origin_station")

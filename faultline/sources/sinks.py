@@ -32,3 +32,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
         arranged = df.repartition(tasks, *partition_by)
     writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_reports(df: DataFrame, path: str) -> None:
+    """Store report rows (or messages) in a table partitioned by ``window_end``; rewriting a window replaces it."""
+    write_partitioned(df, path, ["window_end"])

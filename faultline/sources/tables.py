@@ -103,3 +103,18 @@ class Tables(dict):
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
+
+
+def scan_alarms(spark: SparkSession, source: str) -> DataFrame:
+    """The alarm table under folder ``source``, with its declared schema."""
+    return read_table(spark, source, "scada_alarms")
+
+
+def scan_press_files(spark: SparkSession, source: str) -> DataFrame:
+    """The press result file index under folder ``source``, with its declared schema."""
+    return read_table(spark, source, "press_files")
+
+
+def scan_unit_failures(spark: SparkSession, source: str) -> DataFrame:
+    """The unit failure records under folder ``source``, with its declared schema."""
+    return read_table(spark, source, "unit_failures")
