@@ -79,12 +79,12 @@ def shift_station_pareto(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
 
 def shift_fail_report_as_written(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
-    """The historical shift summary: last hour, alarms only."""
+    """The legacy shift summary: last hour, alarms only."""
     return snapshot.shift_fail_report_as_written(load_tables(spark, data_dir), as_of, **kw)
 
 
 def shift_station_pareto_as_written(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
-    """Station sums of the historical shift summary."""
+    """Station sums of the legacy shift summary."""
     return snapshot.shift_station_pareto_as_written(load_tables(spark, data_dir), as_of, **kw)
 
 

@@ -7,9 +7,9 @@ of the alarm and press tables (time and code predicates pushed into
 Parquet), one partial/final aggregation over the union of both sources, and
 a top-k sort.  Nothing is collected.
 
-The ``*_as_written`` variants reproduce the historical shift summary, which
-covered only the last hour and lost the press rejects; the default shift
-reports cover the full eight hours and include them.
+The ``*_as_written`` variants give the legacy form of the shift summary,
+which covers only the last hour and leaves out press rejects; the default
+shift reports cover the full eight hours and include them.
 """
 
 from __future__ import annotations
@@ -113,12 +113,12 @@ def shift_station_pareto(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, n
 
 
 def shift_fail_report_as_written(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, n: int = SHIFT_TOP_N) -> DataFrame:
-    """The historical shift summary: last hour only, alarms only, top ``n`` non-zero groups."""
+    """The legacy shift summary: last hour only, alarms only, top ``n`` non-zero groups."""
     return shift_fail_report(tables, as_of, n, lookback_hours=HOURLY_LOOKBACK_HOURS, include_press=False)
 
 
 def shift_station_pareto_as_written(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, n: int = SHIFT_TOP_N) -> DataFrame:
-    """Station sums of the historical shift summary."""
+    """Station sums of the legacy shift summary."""
     return shift_station_pareto(tables, as_of, n, lookback_hours=HOURLY_LOOKBACK_HOURS, include_press=False)
 
 
