@@ -10,7 +10,8 @@ Model: a seasonal profile times a recent level.
   quiet throughout), so a station that is currently failing more than usual
   is forecast higher.
 * The forecast of an hour is ``profile[slot] * level``; a shift's forecast
-  is the sum over its hours.
+  is the sum over its hours, reported for the stations the plant's station
+  list puts on the line's hourly report.
 
 Everything is an aggregation over the station-hour grid (stations x hours,
 bounded by the time span), joined on (station, slot) with one row per key,
@@ -26,8 +27,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.config import PLANT_TZ, SHIFT_END_HOURS, SHIFT_LOOKBACK_HOURS
+from faultline.config import LINE, PLANT_TZ, SHIFT_END_HOURS, SHIFT_LOOKBACK_HOURS
 from faultline.functions.time import add_hours, is_shift_end, ntz, plant_local
+from faultline.operators.joins import bounded_broadcast
 from faultline.plans.monitoring import dense_station_series, hourly_station_series
 
 
@@ -50,11 +52,12 @@ def _next_shift_hours(last_hour: DataFrame, lookback_hours: int, shift_hours, tz
 
 def failure_count_forecast(tables: Mapping[str, DataFrame], train_until=None, recent_hours: int = 168,
                            lookback_hours: int = SHIFT_LOOKBACK_HOURS, shift_hours=SHIFT_END_HOURS,
-                           tz: str = PLANT_TZ) -> DataFrame:
-    """Forecast failures per station for the next shift after the training data.
+                           tz: str = PLANT_TZ, line: str = LINE) -> DataFrame:
+    """Forecast failures per listed station of the line for the next shift after the training data.
 
-    Columns: ``station_name``, ``window_start``, ``window_end`` (the shift),
-    ``forecast_failures``, ``recent_level`` and ``training_hours``.
+    Columns: ``station_name``, ``station_title``, ``window_start``,
+    ``window_end`` (the shift), ``forecast_failures``, ``recent_level`` and
+    ``training_hours``.
     """
     series = hourly_station_series(tables)
     if train_until is not None:
@@ -80,6 +83,12 @@ def failure_count_forecast(tables: Mapping[str, DataFrame], train_until=None, re
                                                "station_name")
     shift = hourly.groupBy("station_name", "shift_end", "recent_level", "training_hours").agg(
         F.sum(F.col("slot_mean") * F.col("recent_level")).alias("forecast_failures"))
-    return shift.select("station_name", add_hours(F.col("shift_end"), -lookback_hours).alias("window_start"),
-                        F.col("shift_end").alias("window_end"), "forecast_failures", "recent_level",
-                        "training_hours")
+    # Only the stations of the reported line's hourly report, with their titles; tokens parsed from
+    # malformed source tags are not stations to staff.
+    listed_rows = tables["line_stations"].where((F.col("line_name") == F.lit(line)) & F.col("on_hourly_report"))
+    stations = bounded_broadcast(listed_rows.groupBy("station_name").agg(F.min("station_title").alias("station_title")))
+    listed = shift.join(stations, "station_name")
+    return listed.select("station_name", "station_title",
+                         add_hours(F.col("shift_end"), -lookback_hours).alias("window_start"),
+                         F.col("shift_end").alias("window_end"), "forecast_failures", "recent_level",
+                         "training_hours")
