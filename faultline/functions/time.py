@@ -4,8 +4,8 @@ Event times are ``timestamp_ntz`` values holding UTC.  Every expression here
 works on ``timestamp_ntz`` fields directly and never depends on the session
 time zone: hours are floored by rebuilding the value from its fields
 (``make_timestamp_ntz``), shifted with ``timestamp_add`` (zone-free on
-``timestamp_ntz``), turned into instants with ``make_timestamp(..., 'UTC')``,
-and converted to plant-local wall time with ``convert_timezone``.  Labels are
+``timestamp_ntz``), turned into epoch microseconds from their date and clock
+fields, and converted to plant-local wall time with ``convert_timezone``.  Labels are
 assembled from date and hour parts instead of ``date_format``, which would
 round-trip through the session zone.
 """
@@ -52,15 +52,17 @@ def floor_hour(c: Column) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
-def as_instant(c: Column) -> Column:
-    """A UTC ``timestamp_ntz`` as an instant (``timestamp``), to the microsecond, whatever the session zone."""
-    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                            F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+def epoch_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 UTC of a UTC ``timestamp_ntz``, from its date and clock fields."""
+    return (F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long"))
 
 
-def epoch_micros(c: Column) -> Column:
-    """Microseconds since 1970-01-01 UTC of a UTC ``timestamp_ntz``."""
-    return F.unix_micros(as_instant(c))
+def as_instant(c: Column) -> Column:
+    """A UTC ``timestamp_ntz`` as an instant (``timestamp``), to the microsecond, whatever the session zone."""
+    return F.timestamp_micros(epoch_micros(c))
 
 
 def add_hours(c: Column, hours: int | Column) -> Column:

@@ -2,8 +2,9 @@
 
 The textbook plan orders every row of a key in one window partition, so a
 source that sends a third of all alarms would be sorted by one task.  Here
-rows are ordered only within (key, time bucket) partitions, and the buckets
-are stitched together with small per-bucket summaries:
+rows are ordered only within (key, bucket) partitions, where a bucket is a
+contiguous time range of one key, and the buckets are stitched together with
+small per-bucket summaries:
 
 1. per (key, bucket): the latest time; a window over each key's buckets
    (one row per non-empty bucket, so bounded by the time span) gives every
@@ -23,29 +24,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.time import epoch_micros
 
 
-def _bucket(time_col: str, bucket_minutes: int) -> Column:
+# Upper bound on slices per base bucket, so bucket ids of consecutive base buckets never overlap.
+_MAX_SLICES = 3_600_000
+# Longest list of over-full buckets kept on the driver and broadcast; a longer one is joined by shuffle.
+_HOT_LIST_LIMIT = 100_000
+
+
+def adaptive_buckets(rows: DataFrame, keys: Sequence[str], time_col: str, bucket_minutes: int,
+                     bucket_rows: int) -> DataFrame:
+    """Tag rows with ``_bucket``: a time slice of one key holding about ``bucket_rows`` rows at most.
+
+    Each key's time line is cut into base buckets of ``bucket_minutes``; a base
+    bucket holding more than ``bucket_rows`` rows is cut into
+    ``ceil(rows / bucket_rows)`` equal time slices.  The id is deterministic
+    (recomputing any part of the plan gives the same buckets), increases with
+    time, and equal times share a slice.  Only base buckets over the limit
+    need slicing; there are at most (rows / ``bucket_rows``) of them, so that
+    list is brought to the driver when it has at most ``_HOT_LIST_LIMIT``
+    entries and broadcast; a longer list is joined by a shuffle.
+    """
     width = bucket_minutes * 60_000_000
-    return F.floor(epoch_micros(F.col(time_col)) / F.lit(width)).cast("long")
+    micros = epoch_micros(F.col(time_col))
+    based = rows.withColumn("_base", F.floor(micros / F.lit(width)).cast("long"))
+    counts = based.groupBy(*keys, "_base").agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > bucket_rows).select(
+        *keys, "_base", F.least(F.ceil(F.col("_rows") / F.lit(bucket_rows)), F.lit(_MAX_SLICES)).cast("long")
+        .alias("_slices"))
+    found = hot.limit(_HOT_LIST_LIMIT + 1).collect()
+    if len(found) <= _HOT_LIST_LIMIT:
+        # A short list: keep it as a local relation, so the plan's branches do not recount buckets.
+        hot = rows.sparkSession.createDataFrame(found, hot.schema)
+    joined = based.join(F.broadcast(hot) if len(found) <= _HOT_LIST_LIMIT else hot, [*keys, "_base"], "left")
+    joined = joined.withColumn("_slices", F.coalesce(F.col("_slices"), F.lit(1)).cast("long"))
+    offset = micros - F.col("_base") * F.lit(width)
+    slice_index = F.floor(offset * F.col("_slices") / F.lit(width)).cast("long")
+    return joined.withColumn("_bucket", F.col("_base") * F.lit(_MAX_SLICES) + slice_index).drop("_base", "_slices")
 
 
 def gap_sessions(rows: DataFrame, key: str | Sequence[str], time_col: str, gap_seconds: int = 60,
-                 tie_breaker: str | None = None, bucket_minutes: int = 60) -> DataFrame:
+                 tie_breaker: str | None = None, bucket_minutes: int = 60,
+                 bucket_rows: int = 1_000_000) -> DataFrame:
     """``rows`` (null key parts or time excluded) with ``session_start``: the first time of the row's session.
 
-    ``key`` is one column or several; sessions never span two keys.
+    ``key`` is one column or several; sessions never span two keys.  Rows are
+    ordered only within buckets (``adaptive_buckets``): time slices of one key
+    of at most about ``bucket_rows`` rows, so even a key holding a third of
+    all rows, or one busy minute, is spread over many tasks.  The stitching
+    below is exact for any bucketing.
     """
     keys = [key] if isinstance(key, str) else list(key)
     present = F.col(time_col).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    rows = rows.where(present)
-    rows = rows.withColumn("_bucket", _bucket(time_col, bucket_minutes))
+    rows = adaptive_buckets(rows.where(present), keys, time_col, bucket_minutes, bucket_rows)
     gap_us = gap_seconds * 1_000_000
     order = [F.col(time_col)] + ([F.col(tie_breaker)] if tie_breaker else [])
 

@@ -20,10 +20,10 @@ SOURCE = "alarm_source_scada_short_name"
 
 
 def alarm_flood_sessions(tables: Mapping[str, DataFrame], gap_seconds: int = 60, min_alarms: int = 10,
-                         bucket_minutes: int = 60) -> DataFrame:
+                         bucket_minutes: int = 60, bucket_rows: int = 1_000_000) -> DataFrame:
     """One row per flood: first and last activation, distinct alarms and rows (replays included)."""
     rows = tables["scada_alarms"].select(SOURCE, "activated_at", "alarm_id")
-    sessions = gap_sessions(rows, SOURCE, "activated_at", gap_seconds, "alarm_id", bucket_minutes)
+    sessions = gap_sessions(rows, SOURCE, "activated_at", gap_seconds, "alarm_id", bucket_minutes, bucket_rows)
     floods = sessions.groupBy(SOURCE, "session_start").agg(
         F.max("activated_at").alias("session_end"),
         F.count_distinct("alarm_id").alias("alarms"),
@@ -55,7 +55,7 @@ HAVING count(DISTINCT r.alarm_id) >= 10
 
 
 def chattering_alarms(tables: Mapping[str, DataFrame], gap_seconds: int = 60, min_activations: int = 3,
-                      bucket_minutes: int = 60) -> DataFrame:
+                      bucket_minutes: int = 60, bucket_rows: int = 1_000_000) -> DataFrame:
     """Chattering: one source and alarm code activating again and again with no gap over a minute.
 
     A burst is a gap session per (source tag, alarm code), both compared
@@ -64,7 +64,8 @@ def chattering_alarms(tables: Mapping[str, DataFrame], gap_seconds: int = 60, mi
     first target of alarm clean-up.
     """
     rows = tables["scada_alarms"].select(SOURCE, "alarm_code", "activated_at", "alarm_id")
-    sessions = gap_sessions(rows, [SOURCE, "alarm_code"], "activated_at", gap_seconds, "alarm_id", bucket_minutes)
+    sessions = gap_sessions(rows, [SOURCE, "alarm_code"], "activated_at", gap_seconds, "alarm_id", bucket_minutes,
+                            bucket_rows)
     bursts = sessions.groupBy(SOURCE, "alarm_code", "session_start").agg(
         F.max("activated_at").alias("burst_end"),
         F.count_distinct("alarm_id").alias("activations"),
