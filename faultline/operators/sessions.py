@@ -6,18 +6,18 @@ rows are ordered only within (key, bucket) partitions, where a bucket is a
 contiguous time range of one key, and the buckets are stitched together with
 small per-bucket summaries:
 
-1. per (key, bucket): the latest time; a window over each key's buckets
-   (one row per non-empty bucket, so bounded by the time span) gives every
-   bucket the latest time of the bucket before it;
-2. per row, the previous time is the previous row of its bucket, or for the
-   bucket's first row the previous bucket's latest time; a gap over ``gap``
-   starts a session;
-3. a row's session start is the latest start at or before it in its bucket,
-   or else the latest start of the earlier buckets, carried by a second
-   window over the bucket summaries.
-
-Each step is a shuffle on (key, bucket) or a window over bucket summaries;
-no step gathers all rows of one key.
+1. one pass over each bucket's rows in time order finds the gaps inside the
+   bucket and summarises the bucket: first time, last time and last start
+   found inside it;
+2. a window over each key's bucket summaries (one row per non-empty bucket)
+   decides whether a bucket's first row starts a session (gap from the
+   previous bucket's last time) and carries the latest start into each
+   bucket;
+3. a second pass gives each row the latest start at or before it in its
+   bucket, or else the carried start.
+
+Rows are only shuffled on (key, bucket) and joined once with the bucket
+summaries; no step gathers all rows of one key.
 """
 
 from __future__ import annotations
@@ -85,24 +85,36 @@ def gap_sessions(rows: DataFrame, key: str | Sequence[str], time_col: str, gap_s
     rows = adaptive_buckets(rows.where(present), keys, time_col, bucket_minutes, bucket_rows)
     gap_us = gap_seconds * 1_000_000
     order = [F.col(time_col)] + ([F.col(tie_breaker)] if tie_breaker else [])
+    micros = epoch_micros(F.col(time_col))
 
-    buckets = rows.groupBy(*keys, "_bucket").agg(F.max(time_col).alias("_last_time"))
-    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    buckets = buckets.withColumn("_previous_bucket_time", F.lag("_last_time").over(by_bucket))
-
+    # Pass over each bucket's rows: gaps inside the bucket (the first row's gap is settled below).
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    tagged = rows.join(buckets.select(*keys, "_bucket", "_previous_bucket_time"), [*keys, "_bucket"])
-    previous = F.coalesce(F.lag(time_col).over(within), F.col("_previous_bucket_time"))
-    gap = epoch_micros(F.col(time_col)) - epoch_micros(previous)
-    tagged = tagged.withColumn("_starts", previous.isNull() | (gap > F.lit(gap_us)))
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = tagged.withColumn("_start_here", F.max(F.when(F.col("_starts"), F.col(time_col))).over(running))
-
-    starts = tagged.groupBy(*keys, "_bucket").agg(
-        F.max(F.when(F.col("_starts"), F.col(time_col))).alias("_last_start"))
+    inner_gap = micros - epoch_micros(F.lag(time_col).over(within))
+    rows = rows.withColumn("_inner_start", F.when(inner_gap > F.lit(gap_us), F.col(time_col)))
+
+    # One row per bucket: whether its first row starts a session, and the start carried into it.
+    summary = rows.groupBy(*keys, "_bucket").agg(
+        F.min(time_col).alias("_first_time"), F.max(time_col).alias("_last_time"),
+        F.max("_inner_start").alias("_last_inner_start"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    previous_time = F.lag("_last_time").over(by_bucket)
+    first_gap = epoch_micros(F.col("_first_time")) - epoch_micros(previous_time)
+    summary = summary.withColumn("_first_starts", previous_time.isNull() | (first_gap > F.lit(gap_us)))
+    summary = summary.withColumn("_last_start", F.coalesce(
+        F.col("_last_inner_start"), F.when(F.col("_first_starts"), F.col("_first_time"))))
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    carried = starts.withColumn("_carried_start", F.max("_last_start").over(earlier)).select(
-        *keys, "_bucket", "_carried_start")
-    out = tagged.join(carried, [*keys, "_bucket"]).withColumn(
-        "session_start", F.coalesce(F.col("_start_here"), F.col("_carried_start")))
-    return out.drop("_bucket", "_previous_bucket_time", "_starts", "_start_here", "_carried_start")
+    summary = summary.withColumn("_carried_start", F.max("_last_start").over(earlier))
+
+    # Second pass: a row's session starts at the latest start at or before it in its bucket, counting
+    # the bucket's first row when it starts one, else at the start carried from earlier buckets.
+    tagged = rows.join(summary.select(*keys, "_bucket", "_first_time", "_first_starts", "_carried_start"),
+                       [*keys, "_bucket"])
+    start_flag = F.coalesce(F.col("_inner_start"),
+                            F.when(F.col("_first_starts") & (F.col(time_col) == F.col("_first_time")),
+                                   F.col(time_col)))
+    # A range frame over time includes every row with the same time (replays, simultaneous alarms),
+    # so the result does not depend on how a sort orders equal rows.
+    running = Window.partitionBy(*keys, "_bucket").orderBy(time_col).rangeBetween(Window.unboundedPreceding,
+                                                                                   Window.currentRow)
+    out = tagged.withColumn("session_start", F.coalesce(F.max(start_flag).over(running), F.col("_carried_start")))
+    return out.drop("_bucket", "_inner_start", "_first_time", "_first_starts", "_carried_start")
