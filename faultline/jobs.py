@@ -540,7 +540,10 @@ def failure_count_forecast(spark: SparkSession, data_dir: str, train_until=None)
 
 def press_reject_model(spark: SparkSession, data_dir: str, test_from=None) -> DataFrame:
     """Train a reject classifier on earlier press results; score the held-out later ones."""
-    return reject_model.press_reject_model(load_tables(spark, data_dir), test_from=test_from)
+    tables = load_tables(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    examples = reject_model.press_examples(tables).checkpoint(eager=True)
+    return reject_model.press_reject_model(tables, test_from=test_from, examples=examples)
 
 
 def configured_source_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

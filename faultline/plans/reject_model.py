@@ -74,9 +74,14 @@ def time_cut(examples: DataFrame, train_fraction: float = 0.8):
     return lo + (hi - lo) * train_fraction
 
 
-def press_reject_model(tables: Mapping[str, DataFrame], test_from=None, train_fraction: float = 0.8) -> DataFrame:
-    """Held-out press results after ``test_from`` with the trained model's reject probability."""
-    examples = press_examples(tables)
+def press_reject_model(tables: Mapping[str, DataFrame], test_from=None, train_fraction: float = 0.8,
+                       examples: DataFrame | None = None) -> DataFrame:
+    """Held-out press results after ``test_from`` with the trained model's reject probability.
+
+    ``examples`` may carry ``press_examples`` already materialised, so the
+    feature joins are not recomputed by each fitting pass.
+    """
+    examples = examples if examples is not None else press_examples(tables)
     cut = test_from if test_from is not None else time_cut(examples, train_fraction)
     train = examples.where(F.col("last_modified_at") < ntz(cut))
     test = examples.where(F.col("last_modified_at") >= ntz(cut))
