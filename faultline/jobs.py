@@ -417,14 +417,14 @@ def alarm_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     with a reason.  Returns the loaded rows.
     """
     base = output or run_dir(spark, "alarm_ingest")
-    return _ingest_alarm_files(spark, table_path(data_dir, "scada_alarms"), base)
+    return _ingest_alarm_files(spark, table_path(data_dir, "scada_alarms", spark), base)
 
 
 def stream_alarm_ingest(spark: SparkSession, data_dir: str, output: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously load arriving alarm files, quarantining rows without source or activation time."""
     base = output or run_dir(spark, "stream_alarm_ingest")
-    return _ingest_alarm_files(spark, table_path(data_dir, "scada_alarms"), base, max_files_per_trigger)
+    return _ingest_alarm_files(spark, table_path(data_dir, "scada_alarms", spark), base, max_files_per_trigger)
 
 
 def _load_keyed(spark: SparkSession, data_dir: str, output: str | None, table: str, key: str, required,

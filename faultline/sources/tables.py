@@ -74,17 +74,28 @@ ROW_ID = {"scada_alarms": "alarm_id", "press_files": "file_id", "unit_failures":
 EVENT_DATE = {"scada_alarms": "activated_date", "press_files": "modified_date", "unit_failures": "failed_date"}
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``data_dir``: ``name.parquet`` (file or folder) or ``name/``."""
+def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of table ``name`` under ``data_dir``: ``name.parquet`` (file or folder) or ``name/``.
+
+    With a session the check uses the cluster's file system (HDFS, object
+    stores); without one, the local file system.
+    """
+    if spark is not None:
+        from faultline.session import path_exists
+
+        def exists(p: str) -> bool:
+            return path_exists(spark, p)
+    else:
+        exists = os.path.exists
     for candidate in (os.path.join(data_dir, f"{name}.parquet"), os.path.join(data_dir, name)):
-        if os.path.exists(candidate):
+        if exists(candidate):
             return candidate
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one plant table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name, spark))
 
 
 class Tables(dict):
