@@ -30,7 +30,7 @@ from faultline.plans import (
     snapshot,
     units,
 )
-from faultline.session import ensure_checkpoint_dir, run_dir
+from faultline.session import materialize, run_dir
 from faultline.sources import ingest
 from faultline.sources.sinks import write_partitioned
 from faultline.sources.tables import EVENT_DATE, load_tables, table_path
@@ -161,13 +161,12 @@ def report_history_backfill(spark: SparkSession, data_dir: str, output: str | No
     or of a time range, leaves exactly one copy of each window.
     """
     output = output or os.path.join(run_dir(spark, "report_history"), "reports")
-    ensure_checkpoint_dir(spark)
     tables = load_tables(spark, data_dir)
     start, end = history.history_scan_bounds(first_end, last_end)
     # One scan of each table: every report branch reads these checkpointed hourly counts.
-    hourly = history.hourly_failure_counts(tables, start=start, end=end).checkpoint(eager=True)
+    hourly = materialize(history.hourly_failure_counts(tables, start=start, end=end), spark, "hourly_counts")
     rows = history.report_history(tables, first_end=first_end, last_end=last_end, hourly=hourly)
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows, spark, "reports")
     write_partitioned(rows, output, ["window_end"])
     return rows
 
@@ -340,9 +339,8 @@ RUN_REPORT_COLUMNS = ("window_end", "report", "rank", "fail_count", "station_nam
 
 def _run_rows(spark: SparkSession, tables, as_of) -> DataFrame:
     """One run's report rows, from one scan, checkpointed so rendering and writing read them once."""
-    ensure_checkpoint_dir(spark)
-    counts = snapshot.run_window_counts(tables, as_of).checkpoint(eager=True)
-    return messages.run_report_rows(tables, as_of, counts=counts).checkpoint(eager=True)
+    counts = materialize(snapshot.run_window_counts(tables, as_of), spark, "run_counts")
+    return materialize(messages.run_report_rows(tables, as_of, counts=counts), spark, "run_reports")
 
 
 def report_text_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -364,11 +362,10 @@ def report_publish(spark: SparkSession, data_dir: str, output: str | None = None
     replaces only that window's message.
     """
     output = output or os.path.join(run_dir(spark, "report_publish"), "messages")
-    ensure_checkpoint_dir(spark)
     tables = load_tables(spark, data_dir)
-    hourly = history.hourly_failure_counts(tables).checkpoint(eager=True)
-    reports = history.report_history(tables, hourly=hourly).checkpoint(eager=True)
-    rows = messages.history_messages(tables, reports=reports).checkpoint(eager=True)
+    hourly = materialize(history.hourly_failure_counts(tables), spark, "hourly_counts")
+    reports = materialize(history.report_history(tables, hourly=hourly), spark, "reports")
+    rows = materialize(messages.history_messages(tables, reports=reports), spark, "messages")
     write_partitioned(rows, output, ["window_end"])
     return rows
 
@@ -382,7 +379,6 @@ def hourly_report_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, o
     window.
     """
     output = output or run_dir(spark, "hourly_report_run")
-    ensure_checkpoint_dir(spark)
     tables = load_tables(spark, data_dir)
     rows = _run_rows(spark, tables, as_of)
     write_partitioned(rows, os.path.join(output, "reports"), ["window_end"])
@@ -541,8 +537,7 @@ def failure_count_forecast(spark: SparkSession, data_dir: str, train_until=None)
 def press_reject_model(spark: SparkSession, data_dir: str, test_from=None) -> DataFrame:
     """Train a reject classifier on earlier press results; score the held-out later ones."""
     tables = load_tables(spark, data_dir)
-    ensure_checkpoint_dir(spark)
-    examples = reject_model.press_examples(tables).checkpoint(eager=True)
+    examples = materialize(reject_model.press_examples(tables), spark, "reject_examples")
     return reject_model.press_reject_model(tables, test_from=test_from, examples=examples)
 
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Private folders handed to local-mode sessions that name no shared folder.
 _LOCAL_DIRS: dict[str, str] = {}
@@ -98,3 +98,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (not a folder) on the cluster's file system."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but columnar Parquet is
+    faster to write and read than serialised rows, and the copy lives in the
+    shared folder, so it survives the loss of an executor.
+    """
+    path = os.path.join(run_dir(spark, "intermediate"), name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
