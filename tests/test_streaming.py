@@ -116,3 +116,12 @@ def test_alarm_state_merge_in_any_order_and_twice_gives_the_same_table(spark, sm
     alarm_state.merge_into_state(spark, state, early_half)
     assert_same_rows(alarm_state.read_state(spark, state), duck(small_dir).execute(
         alarm_state.ALARM_STATE_UPSERT_SQL).fetchall())
+
+
+def test_stream_reports_on_odd_tables(spark, odd_dir):
+    from faultline import jobs
+
+    assert_same_rows(jobs.report_stream_run(spark, odd_dir),
+                     duck(odd_dir).execute(stream_reports.REPORT_STREAM_RUN_SQL).fetchall())
+    assert_same_rows(jobs.shift_stream(spark, odd_dir),
+                     duck(odd_dir).execute(stream_reports.SHIFT_STREAM_SQL).fetchall())

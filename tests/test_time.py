@@ -60,3 +60,13 @@ def test_labels_use_plant_time(spark, session_zone):
 def test_plant_date_crosses_midnight_in_plant_time(spark, session_zone):
     df = _ntz(spark, ["2025-03-06 05:59:59", "2025-03-06 06:00:00"])
     assert [r[0] for r in df.select(plant_date(F.col("t"))).collect()] == [dt.date(2025, 3, 5), dt.date(2025, 3, 6)]
+
+
+def test_calendar_has_a_23_hour_plant_day_at_the_spring_change(spark, small_dir):
+    from faultline import jobs
+
+    calendar = jobs.report_window_calendar(spark, small_dir)
+    day = calendar.where(F.col("hourly_label").startswith("2025-03-09 ")).count()
+    assert day == 23
+    gates = calendar.where(F.col("is_shift_end") & F.col("hourly_label").startswith("2025-03-09 ")).collect()
+    assert sorted(r.plant_hour for r in gates) == [5, 15]
