@@ -6,10 +6,12 @@ Label: the result's path contains ``NOK`` (case-sensitive).  Features:
 * plant-local hour of day and day of week (one-hot),
 * the number of counted alarms (critical/high, with a description) raised at
   the same station token in each of the two whole UTC hours before the
-  press result's hour, as ``log1p`` values.
+  press result's hour, as ``log1p`` values,
+* the station's reject rate and result count in the hour before (rejects
+  cluster in bad hours).
 
-Alarm counts are aggregated per (station, hour) first and joined on that
-key, so each press row meets at most one count row per feature.  The model
+Alarm and press counts are aggregated per (station, hour) first and joined
+on that key, so each press row meets at most one count row per feature.  The model
 is a Spark MLlib logistic regression trained on results before a time cut
 and evaluated on the results after it (held out by time, as it would be
 used).  The result is the held-out rows with their reject probability.
@@ -31,7 +33,8 @@ from faultline.functions.time import add_hours, floor_hour, ntz, plant_local
 from faultline.operators.counts import alarm_source
 from faultline.operators.filters import reject_match
 
-FEATURE_COLUMNS = ("station_vec", "hour_vec", "weekday_vec", "alarms_prev_1h", "alarms_prev_2h")
+FEATURE_COLUMNS = ("station_vec", "hour_vec", "weekday_vec", "alarms_prev_1h", "alarms_prev_2h",
+                   "reject_rate_prev_1h", "files_prev_1h")
 
 
 def press_examples(tables: Mapping[str, DataFrame], marker: str = REJECT_MARKER, tz: str = PLANT_TZ) -> DataFrame:
@@ -55,6 +58,16 @@ def press_examples(tables: Mapping[str, DataFrame], marker: str = REJECT_MARKER,
         examples = examples.join(counts, (examples["station_name"].eqNullSafe(counts["_station"]))
                                  & (examples["hour_start"] == counts["_hour"]), "left").drop("_station", "_hour")
         examples = examples.fillna({f"alarms_prev_{lag}h": 0.0})
+    # The station's own reject rate in the previous hour: rejects come in bad hours.
+    results = press.groupBy(F.col("station_name").alias("_station"),
+                            floor_hour(F.col("last_modified_at")).alias("_result_hour")).agg(
+        F.count(F.lit(1)).alias("_files"), F.count_if(reject_match(marker)).alias("_rejects"))
+    previous = results.select("_station", add_hours(F.col("_result_hour"), 1).alias("_hour"),
+                              (F.col("_rejects") / F.col("_files")).alias("reject_rate_prev_1h"),
+                              F.log1p("_files").alias("files_prev_1h"))
+    examples = examples.join(previous, (examples["station_name"].eqNullSafe(previous["_station"]))
+                             & (examples["hour_start"] == previous["_hour"]), "left").drop("_station", "_hour")
+    examples = examples.fillna({"reject_rate_prev_1h": 0.0, "files_prev_1h": 0.0})
     return examples.withColumn("label", F.col("is_reject").cast("double"))
 
 
