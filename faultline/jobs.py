@@ -556,3 +556,8 @@ def chattering_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 def standing_alarms(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Alarms active at ``as_of`` for longer than a shift."""
     return alarm_state.standing_alarms(load_tables(spark, data_dir), as_of)
+
+
+def station_mtbf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes between counted failures per station and plant-local day."""
+    return history.station_mtbf(load_tables(spark, data_dir))

@@ -34,6 +34,7 @@ from faultline.functions.time import (
     hour_window_end,
     hourly_label,
     is_shift_end,
+    micros_between,
     ntz,
     plant_date,
     plant_hour,
@@ -438,3 +439,31 @@ SELECT window_end, window_end - INTERVAL 1 HOUR AS hourly_start, window_end - IN
            AS shift_label
 FROM local
 """
+
+
+def station_mtbf(tables: Mapping[str, DataFrame], tz: str = PLANT_TZ) -> DataFrame:
+    """Mean time between counted failures per station and plant-local day, for maintenance planning.
+
+    The mean gap between consecutive failures of a day is ``(last - first) /
+    (failures - 1)``, so it comes from one aggregation (no ordering of a
+    station's rows); it is null for a day with a single failure.
+    """
+    rows = counted_failures(tables).withColumn("plant_date", plant_date(F.col("event_time"), tz))
+    daily = rows.groupBy("plant_date", "station_name").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.min("event_time").alias("first_failure_at"),
+        F.max("event_time").alias("last_failure_at"),
+    )
+    span_minutes = micros_between(F.col("first_failure_at"), F.col("last_failure_at")) / F.lit(60_000_000.0)
+    return daily.withColumn("mtbf_minutes", F.when(F.col("failures") >= 2,
+                                                   span_minutes / (F.col("failures") - 1)))
+
+
+STATION_MTBF_SQL = _ALL_FAILURE_ROWS_SQL + """
+SELECT plant_date, station_name, CAST(count(*) AS BIGINT) AS failures, min(event_time) AS first_failure_at,
+       max(event_time) AS last_failure_at,
+       CASE WHEN count(*) >= 2
+            THEN (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 60000000.0 / (count(*) - 1) END
+           AS mtbf_minutes
+FROM counted GROUP BY ALL
+"""

@@ -66,6 +66,7 @@ BATCH_CASES = [
     ("configured_source_counts", jobs.configured_source_counts, configured.CONFIGURED_SOURCE_COUNTS_SQL),
     ("chattering_alarms", jobs.chattering_alarms, floods.CHATTERING_ALARMS_SQL),
     ("standing_alarms", jobs.standing_alarms, alarm_state.STANDING_ALARMS_SQL),
+    ("station_mtbf", jobs.station_mtbf, history.STATION_MTBF_SQL),
 ]
 
 STREAM_CASES = [
