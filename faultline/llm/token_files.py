@@ -39,11 +39,12 @@ _BLOCK_HEAD = struct.Struct("<IBH")
 def pack_block(ids: np.ndarray) -> bytes:
     """One block of up to ``BLOCK`` ids."""
     low = int(ids.min())
-    gaps = ids.astype(np.int64) - low
-    width = max(1, int(np.percentile(gaps, PERCENTILE, method="higher")).bit_length())
+    gaps = ids.astype("<u4") - np.uint32(low)
+    at = -(-(len(gaps) - 1) * PERCENTILE // 100)
+    width = max(1, int(np.partition(gaps, at)[at]).bit_length())
     out = np.flatnonzero(gaps >> width)
-    bits = (gaps[:, None] >> np.arange(width)) & 1
-    packed = np.packbits(bits.astype(np.uint8), axis=None, bitorder="little").tobytes()
+    bits = np.unpackbits(gaps.view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
+    packed = np.packbits(bits, axis=None, bitorder="little").tobytes()
     return (_BLOCK_HEAD.pack(low, width, len(out)) + packed + out.astype("<u2").tobytes()
             + ids[out].astype("<u4").tobytes())
 
@@ -53,7 +54,9 @@ def unpack_block(data: memoryview, n: int) -> np.ndarray:
     low, width, outliers = _BLOCK_HEAD.unpack_from(data)
     at, size = _BLOCK_HEAD.size, -(-n * width // 8)
     bits = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=n * width, bitorder="little")
-    ids = (bits.reshape(n, width) @ (1 << np.arange(width, dtype=np.int64)) + low).astype(np.uint32)
+    wide = np.zeros((n, 32), np.uint8)
+    wide[:, :width] = bits.reshape(n, width)
+    ids = np.packbits(wide, axis=1, bitorder="little").view("<u4")[:, 0] + np.uint32(low)
     where = np.frombuffer(data, "<u2", outliers, at + size)
     ids[where] = np.frombuffer(data, "<u4", outliers, at + size + 2 * outliers)
     return ids
