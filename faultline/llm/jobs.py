@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faultline.llm import exact_dedup, packing, token_files
+from faultline.llm import exact_dedup, language_id, packing, pooled_model, quality, token_files
 
 
 def _tokenizer(name: str) -> str:
@@ -35,3 +36,37 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document piece in sequences of 2,048 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def _fold(parts: int):
+    """Folds of documents by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def language_model(spark: SparkSession, data_dir: str) -> language_id.LanguageModel:
+    """Learned from the languages recorded for two thirds of the documents."""
+    docs = _table(spark, data_dir, "documents")
+    labels = docs.where(_fold(3) != 1).select("doc_id", F.col("lang").alias("label"))
+    return language_id.train(docs, labels)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, and whether it was kept out of training."""
+    model = language_model(spark, data_dir)
+    found = pooled_model.score_documents(_table(spark, data_dir, "documents"), model.score,
+                                         "lang_pred string, score double, accepted boolean")
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """Learned from three quarters of the quality labels."""
+    labels = _table(spark, data_dir, "labels").where(_fold(4) != 2)
+    return quality.train(_table(spark, data_dir, "documents"), labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, and whether its label was kept out of training."""
+    model = quality_model(spark, data_dir)
+    found = pooled_model.score_documents(_table(spark, data_dir, "documents"), model.score,
+                                         "score double, predicted int")
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
