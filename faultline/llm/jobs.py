@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import exact_dedup, language_id, packing, pooled_model, quality, token_files
+from faultline.llm import exact_dedup, language_id, packing, pooled_model, quality, shingle_join, token_files
 
 
 def _tokenizer(name: str) -> str:
@@ -70,3 +70,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pooled_model.score_documents(_table(spark, data_dir, "documents"), model.score,
                                          "score double, predicted int")
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: word 5-shingles with a Jaccard similarity of at least 0.8."""
+    return shingle_join.near_copies(_table(spark, data_dir, "documents"))
