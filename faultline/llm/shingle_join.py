@@ -13,9 +13,12 @@ cells must agree, a set need not send all of them: if both sides leave out the
 same commonest signatures first, one shared signature is still among those
 sent.  So passages that many documents share do not bring these together.
 
-Sets that share a signature form blocks, which hold every linked pair.  A
+Sets that share a signature are compared by a short sketch: how many of their
+shingles lie in each of 64 slices of the domain.  These numbers differ by no
+more than the sets do, so most chance pairs go without a look at their texts and
+no linked pair does.  What is left forms blocks, which hold every linked pair.  A
 block's sets are then compared exactly, in parts of bounded size, and the links
-found give the groups.  Only links that join something new are passed on, never
+found give the groups.  Only pairs that join something new are passed on, never
 all pairs of a group.
 """
 
@@ -36,6 +39,8 @@ from faultline.session import materialize
 WORDS = 5
 _ROWS = 500  # documents hashed at a time
 _COUNTERS = 1 << 20
+_SLICES = 64
+_SKETCHES = 4000  # sketches compared at a time
 _PART = 400  # sets compared at a time
 _SEED = np.uint64(0xA0761D6478BD642F)
 
@@ -110,14 +115,19 @@ def signatures(items: np.ndarray, bounds: np.ndarray, percent: int, common: np.n
 
 
 def _describe(docs: DataFrame, percent: int) -> DataFrame:
-    """Rows ``doc_id, n_shingles, set_hash`` of all documents, and rows ``counter, n`` of common signatures."""
+    """Rows ``doc_id, n_shingles, set_hash, sketch`` of all documents, and rows ``counter, n`` of common signatures."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = np.zeros(_COUNTERS, np.int64), np.empty(0, np.uint64)
 
-        def rows(ids, sizes, hashes, counters, ns):
-            return pa.RecordBatch.from_arrays([ids, sizes, hashes, counters, ns],
-                                              ["doc_id", "n_shingles", "set_hash", "counter", "n"])
+        def rows(*columns):
+            return pa.RecordBatch.from_arrays(list(columns),
+                                              ["doc_id", "n_shingles", "set_hash", "sketch", "counter", "n"])
+
+        def fixed(values):
+            ends = values[0].nbytes * np.arange(len(values) + 1)
+            return pa.Array.from_buffers(pa.binary(), len(values), [
+                None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
 
         for batch in batches:
             for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
@@ -135,17 +145,19 @@ def _describe(docs: DataFrame, percent: int) -> DataFrame:
                 of, found = signatures(items, bounds, percent, None)
                 counts += np.bincount((found[np.isin(of, new)] % np.uint64(_COUNTERS)).astype(np.int64),
                                       minlength=_COUNTERS)
-                hashes = pa.Array.from_buffers(pa.binary(), len(sizes), [
-                    None, pa.py_buffer((16 * np.arange(len(sizes) + 1)).astype(np.int32)), pa.py_buffer(halves)])
+                slices = np.repeat(np.arange(len(sizes)), sizes) * _SLICES + (items >> np.uint64(58)).astype(np.int64)
+                sketches = np.bincount(slices, minlength=_SLICES * len(sizes)).reshape(-1, _SLICES)
                 none = pa.nulls(len(sizes), pa.int64())
-                yield rows(part.column(0), pa.array(sizes.astype(np.int64)), hashes, none, none)
+                yield rows(part.column(0), pa.array(sizes.astype(np.int64)), fixed(halves),
+                           fixed(np.minimum(sketches, 255).astype(np.uint8)), none, none)
         # Only counters well above the task's mean tell of anything but chance.
         mean = counts.mean()
         high = np.flatnonzero(counts > mean + 6 * np.sqrt(mean) + 2)
         none = pa.nulls(len(high), pa.int64())
-        yield rows(none, none, pa.nulls(len(high), pa.binary()), pa.array(high), pa.array(counts[high]))
+        empty = pa.nulls(len(high), pa.binary())
+        yield rows(none, none, empty, empty, pa.array(high), pa.array(counts[high]))
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_hash binary, counter long, n long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_hash binary, sketch binary, counter long, n long")
 
 
 def _send(docs: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
@@ -172,6 +184,73 @@ def _send(docs: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "signature long, doc_id long")
 
 
+def _pairs_of_parts(part: str, parts: str):
+    """Every pair of parts that a row of ``part`` takes part in, as ``i`` and ``j``."""
+    return F.explode(F.transform(F.sequence(F.lit(0), F.col(parts) - 1), lambda p: F.struct(
+        F.least(p, F.col(part)).alias("i"), F.greatest(p, F.col(part)).alias("j"))))
+
+
+def _candidates(sharing: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that connect all sets which share a signature and whose sketches allow a link.
+
+    ``sharing`` holds ``signature, n`` (how many share it), ``doc_id, n_shingles, sketch``.
+    """
+    parts = F.ceil(F.col("n") / _SKETCHES).cast("int")
+    rows = sharing.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    rows = rows.withColumn("p", _pairs_of_parts("part", "parts")).select(
+        "signature", "p.i", "p.j", "doc_id", "n_shingles", "sketch")
+    rows = rows.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[int, int] = {}  # what the task has connected already, by any signature
+
+        def group(x: int) -> int:
+            while groups.setdefault(x, x) != x:
+                groups[x] = groups[groups[x]]
+                x = groups[x]
+            return x
+
+        def connect(table: pa.Table) -> list[tuple[int, int]]:
+            ids = table.column("doc_id").to_numpy()
+            ids, at = np.unique(ids, return_index=True)
+            of, found = np.array([group(x) for x in ids.tolist()], np.int64), []
+            if (of == of[0]).all():
+                return found
+            sizes = table.column("n_shingles").to_numpy()[at]
+            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8)
+            sketches = sketches.reshape(-1, _SLICES)[at].astype(np.int16)
+            for a in range(len(ids) - 1):
+                rest = np.flatnonzero(of[a + 1:] != of[a]) + a + 1
+                apart = np.abs(sketches[rest] - sketches[a]).sum(axis=1)
+                near = (100 + percent) * apart <= (100 - percent) * (sizes[rest] + sizes[a])
+                for b in rest[near].tolist():
+                    if of[b] != of[a]:
+                        found.append((ids[a], ids[b]))
+                        groups[int(of[b])] = int(of[a])
+                        of[of == of[b]] = of[a]
+            return found
+
+        left = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([left, table]) if left else table
+            keys = np.stack([table.column(k).to_numpy() for k in ("signature", "i", "j")])
+            ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            starts = np.concatenate([[0], ends])
+            found = [pair for a, b in zip(starts, ends) if b > a + 1 for pair in connect(table.slice(a, b - a))]
+            left = table.slice(starts[-1])
+            yield _as_links(found)
+        if left:
+            yield _as_links(connect(left))
+
+    return rows.mapInArrow(run, "a long, b long")
+
+
+def _as_links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
 def link_sets(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray] | None,
               percent: int) -> list[tuple[int, int]]:
     """Links between sets that join all groups of linked ones; sets of ``right`` are numbered after ``left``'s.
@@ -212,9 +291,7 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
 
     Each pair of a block's parts is one group of bounded size.
     """
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
-        F.least(p, F.col("part")).alias("i"), F.greatest(p, F.col("part")).alias("j")))
-    rows = members.select("block", "part", "doc_id", "text", F.explode(pairs).alias("p")).select(
+    rows = members.withColumn("p", _pairs_of_parts("part", "parts")).select(
         "block", "p.i", "p.j", "part", "doc_id", "text")
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -247,21 +324,18 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     common = np.zeros(_COUNTERS, np.int64)
     for row in described.where("doc_id is null").groupBy("counter").agg(F.sum("n").alias("n")).collect():
         common[row["counter"]] = row["n"]
-    sets = described.where("doc_id is not null").select("doc_id", "n_shingles", "set_hash")
+    sets = described.where("doc_id is not null").select("doc_id", "n_shingles", "set_hash", "sketch")
 
     # Equal sets are linked through the smallest id that has them.
     first = sets.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
     stands = materialize(sets.join(first, "set_hash", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), spark, "equal_sets")
+        "doc_id", "n_shingles", "sketch", F.coalesce("first_id", "doc_id").alias("first_id")), spark, "equal_sets")
 
     sent = _send(texts, percent, common)
-    smallest = F.min("doc_id").over(Window.partitionBy("signature").orderBy("doc_id"))
-    shared = sent.select("doc_id", smallest.alias("other")).where("doc_id <> other").distinct()
-    shared = materialize(shared, spark, "shared_signatures")
-    names = stands.select("doc_id", "first_id")
-    shared = shared.join(names, "doc_id").select(F.col("first_id").alias("a"), F.col("other").alias("doc_id"))
-    shared = shared.join(names, "doc_id").select("a", F.col("first_id").alias("b"))
-    blocks = materialize(components(shared), spark, "blocks")
+    sharing = sent.withColumn("n", F.count("*").over(Window.partitionBy("signature"))).where("n > 1")
+    sharing = sharing.join(stands, "doc_id").select(
+        "signature", "n", F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
+    blocks = materialize(components(_candidates(sharing, percent)), spark, "blocks")
 
     sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / _PART).cast("int").alias("parts"))
     members = blocks.join(sizes, "component").select(
