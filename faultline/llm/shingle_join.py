@@ -14,8 +14,8 @@ same commonest signatures first, one shared signature is still among those
 sent.  So passages that many documents share do not bring these together.
 
 Sets that share a signature are compared by a short sketch: how many of their
-shingles lie in each of 64 slices of the domain.  These numbers differ by no
-more than the sets do, so most chance pairs go without a look at their texts and
+shingles lie in each slice of the domain, with more slices for larger sets.
+These numbers differ by no more than the sets do, so most chance pairs go without a look at their texts and
 no linked pair does.  What is left forms blocks, which hold every linked pair.  A
 block's sets are then compared exactly, in parts of bounded size, and the links
 found give the groups.  Only pairs that join something new are passed on, never
@@ -39,9 +39,8 @@ from faultline.session import materialize
 WORDS = 5
 _ROWS = 500  # documents hashed at a time
 _COUNTERS = 1 << 20
-_SLICES = 64
 _SKETCHES = 4000  # sketches compared at a time
-_PART = 400  # sets compared at a time
+_PART = 1 << 20  # shingles compared at a time
 _SEED = np.uint64(0xA0761D6478BD642F)
 
 
@@ -114,6 +113,20 @@ def signatures(items: np.ndarray, bounds: np.ndarray, percent: int, common: np.n
     return rows[of[sent]], content[order][sent]
 
 
+def _levels(sizes: np.ndarray) -> np.ndarray:
+    """Sketches of sets have 2 ** level slices: one for at most eight shingles, and 64 at least."""
+    return np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1) / 8)).astype(np.int64))
+
+
+def _sketches(items: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """How many shingles of each set lie in each slice, up to 255."""
+    levels = _levels(sizes)
+    ends = np.concatenate([[0], np.cumsum(1 << levels)])
+    slices = (items >> np.repeat(64 - levels, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(ends[:-1], sizes)
+    counts = np.minimum(np.bincount(slices, minlength=ends[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(counts)])
+
+
 def _describe(docs: DataFrame, percent: int) -> DataFrame:
     """Rows ``doc_id, n_shingles, set_hash, sketch`` of all documents, and rows ``counter, n`` of common signatures."""
 
@@ -145,11 +158,9 @@ def _describe(docs: DataFrame, percent: int) -> DataFrame:
                 of, found = signatures(items, bounds, percent, None)
                 counts += np.bincount((found[np.isin(of, new)] % np.uint64(_COUNTERS)).astype(np.int64),
                                       minlength=_COUNTERS)
-                slices = np.repeat(np.arange(len(sizes)), sizes) * _SLICES + (items >> np.uint64(58)).astype(np.int64)
-                sketches = np.bincount(slices, minlength=_SLICES * len(sizes)).reshape(-1, _SLICES)
                 none = pa.nulls(len(sizes), pa.int64())
                 yield rows(part.column(0), pa.array(sizes.astype(np.int64)), fixed(halves),
-                           fixed(np.minimum(sketches, 255).astype(np.uint8)), none, none)
+                           _sketches(items, sizes), none, none)
         # Only counters well above the task's mean tell of anything but chance.
         mean = counts.mean()
         high = np.flatnonzero(counts > mean + 6 * np.sqrt(mean) + 2)
@@ -193,13 +204,13 @@ def _pairs_of_parts(part: str, parts: str):
 def _candidates(sharing: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` that connect all sets which share a signature and whose sketches allow a link.
 
-    ``sharing`` holds ``signature, n`` (how many share it), ``doc_id, n_shingles, sketch``.
+    ``sharing`` holds ``sharers, n`` (a group of sets and its size), ``doc_id, n_shingles, sketch``.
     """
     parts = F.ceil(F.col("n") / _SKETCHES).cast("int")
     rows = sharing.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
     rows = rows.withColumn("p", _pairs_of_parts("part", "parts")).select(
-        "signature", "p.i", "p.j", "doc_id", "n_shingles", "sketch")
-    rows = rows.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")
+        "sharers", "p.i", "p.j", "doc_id", "n_shingles", "sketch")
+    rows = rows.repartition("sharers", "i", "j").sortWithinPartitions("sharers", "i", "j")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[int, int] = {}  # what the task has connected already, by any signature
@@ -217,24 +228,32 @@ def _candidates(sharing: DataFrame, percent: int) -> DataFrame:
             if (of == of[0]).all():
                 return found
             sizes = table.column("n_shingles").to_numpy()[at]
-            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8)
-            sketches = sketches.reshape(-1, _SLICES)[at].astype(np.int16)
-            for a in range(len(ids) - 1):
-                rest = np.flatnonzero(of[a + 1:] != of[a]) + a + 1
-                apart = np.abs(sketches[rest] - sketches[a]).sum(axis=1)
-                near = (100 + percent) * apart <= (100 - percent) * (sizes[rest] + sizes[a])
-                for b in rest[near].tolist():
-                    if of[b] != of[a]:
-                        found.append((ids[a], ids[b]))
-                        groups[int(of[b])] = int(of[a])
-                        of[of == of[b]] = of[a]
+            sketches = table.column("sketch").to_pylist()
+            sketches = [np.frombuffer(sketches[i], np.uint8).astype(np.int16) for i in at.tolist()]
+            levels = _levels(sizes)
+            for level in np.unique(levels).tolist():
+                # Linked sets are at most one level apart; then the finer sketch is folded to the coarser.
+                rows = np.flatnonzero((levels == level) | (levels == level + 1))
+                own = levels[rows] == level
+                folded = np.array([sketches[i].reshape(1 << level, -1).sum(axis=1, dtype=np.int16) for i in rows.tolist()])
+                for a in range(len(rows) - 1):
+                    rest = np.flatnonzero((of[rows[a + 1:]] != of[rows[a]]) & (own[a] | own[a + 1:])) + a + 1
+                    n, m = sizes[rows[rest]], sizes[rows[a]]
+                    rest = rest[100 * np.minimum(n, m) >= percent * np.maximum(n, m)]
+                    apart = np.abs(folded[rest] - folded[a]).sum(axis=1, dtype=np.int64)
+                    near = (100 + percent) * apart <= (100 - percent) * (sizes[rows[rest]] + m)
+                    for b in rows[rest[near]].tolist():
+                        if of[b] != of[rows[a]]:
+                            found.append((ids[rows[a]], ids[b]))
+                            groups[int(of[b])] = int(of[rows[a]])
+                            of[of == of[b]] = of[rows[a]]
             return found
 
         left = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([left, table]) if left else table
-            keys = np.stack([table.column(k).to_numpy() for k in ("signature", "i", "j")])
+            keys = np.stack([table.column(k).to_numpy() for k in ("sharers", "i", "j")])
             ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
             starts = np.concatenate([[0], ends])
             found = [pair for a, b in zip(starts, ends) if b > a + 1 for pair in connect(table.slice(a, b - a))]
@@ -332,12 +351,17 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
         "doc_id", "n_shingles", "sketch", F.coalesce("first_id", "doc_id").alias("first_id")), spark, "equal_sets")
 
     sent = _send(texts, percent, common)
-    sharing = sent.withColumn("n", F.count("*").over(Window.partitionBy("signature"))).where("n > 1")
+    # Near copies share many signatures; each group of sharers is looked at once.
+    same = Window.partitionBy("signature")
+    sharing = sent.withColumns({"n": F.count("*").over(same), "sharers": F.bit_xor(F.xxhash64("doc_id")).over(same)})
+    sharing = sharing.where("n > 1").select("sharers", "n", "doc_id").distinct()
     sharing = sharing.join(stands, "doc_id").select(
-        "signature", "n", F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
+        "sharers", "n", F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
     blocks = materialize(components(_candidates(sharing, percent)), spark, "blocks")
 
-    sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / _PART).cast("int").alias("parts"))
+    blocks = blocks.join(stands.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    sizes = blocks.groupBy("component").agg(F.ceil(F.greatest(
+        F.sum("n_shingles") / _PART, F.count("*") / _SKETCHES)).cast("int").alias("parts"))
     members = blocks.join(sizes, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("block"), "parts",
         F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
