@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import exact_dedup, language_id, packing, pooled_model, quality, shingle_join, token_files
+from faultline.llm import (
+    exact_dedup,
+    language_id,
+    licenses,
+    packing,
+    pooled_model,
+    quality,
+    sentencepiece_codec,
+    shingle_join,
+    token_files,
+)
 
 
 def _tokenizer(name: str) -> str:
@@ -75,3 +85,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: word 5-shingles with a Jaccard similarity of at least 0.8."""
     return shingle_join.near_copies(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice found in the documents."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def sentencepiece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and checksum of every document's SentencePiece ids, and whether they decode to the text."""
+    found = sentencepiece_codec.encode_documents(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "round_trip")

@@ -38,14 +38,13 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return at[~(space | wide)]
 
 
-class WordEncoder:
-    """Encodes texts to ids, keeping the ids of at most about ``max_pieces`` distinct pieces between calls."""
+class PieceEncoder:
+    """Encodes texts to ids, keeping the ids of at most about ``max_pieces`` distinct pieces between calls.
 
-    def __init__(self, path: str, max_pieces: int = 1_500_000):
-        from tokenizers import Tokenizer
+    Subclasses say how new pieces are encoded.
+    """
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    def __init__(self, max_pieces: int = 1_500_000):
         self._max_pieces = max_pieces
         self._forget()
 
@@ -54,25 +53,14 @@ class WordEncoder:
         self._ids = np.empty(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``pieces`` in order, and how many each has."""
+        raise NotImplementedError
+
     def _learn(self, new: pa.Array) -> None:
-        pieces = [piece.decode() for piece in new.to_pylist()]
-        # Pieces that begin with white space and end without it can be encoded side by side, a hundred in one text.
-        joined = [i for i, x in enumerate(pieces) if x[0] == " " and not x[-1].isspace()]
-        others = sorted(set(range(len(pieces))).difference(joined))
-        groups = [joined[i:i + 100] for i in range(0, len(joined), 100)]
-        texts = ["".join(pieces[i] for i in group) for group in groups]
-        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        alone = self._tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
-        begins = np.cumsum([0] + [len(pieces[i]) for i in joined])
-        shifts = np.repeat(np.cumsum([0] + [len(x) for x in texts])[:-1], [len(e.ids) for e in encoded])
-        at = np.array([start for e in encoded for start, _ in e.offsets], np.int64) + shifts.astype(np.int64)
-        of = np.array(joined, np.int64)[np.searchsorted(begins, at, "right") - 1]
-        piece_of = np.concatenate([of, np.repeat(others, [len(e.ids) for e in alone])])
-        ids = np.array([i for e in encoded + alone for i in e.ids], np.uint32)
-        piece_of = piece_of.astype(np.int64)
-        self._ids = np.concatenate([self._ids, ids[np.argsort(piece_of, kind="stable")]])
-        ends = self._ends[-1] + np.cumsum(np.bincount(piece_of, minlength=len(pieces)))
-        self._ends = np.concatenate([self._ends, ends])
+        ids, counts = self.encode_pieces([piece.decode() for piece in new.to_pylist()])
+        self._ids = np.concatenate([self._ids, ids])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
         self._known = pa.concat_arrays([self._known, new])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +93,34 @@ class WordEncoder:
         return ids, ends[np.searchsorted(starts, offsets)]
 
 
+class WordEncoder(PieceEncoder):
+    """The ids of a ``tokenizers`` file."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Pieces that begin with white space and end without it can be encoded side by side, a hundred in one text.
+        joined = [i for i, x in enumerate(pieces) if x[0] == " " and not x[-1].isspace()]
+        others = sorted(set(range(len(pieces))).difference(joined))
+        groups = [joined[i:i + 100] for i in range(0, len(joined), 100)]
+        texts = ["".join(pieces[i] for i in group) for group in groups]
+        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        alone = self._tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
+        begins = np.cumsum([0] + [len(pieces[i]) for i in joined])
+        shifts = np.repeat(np.cumsum([0] + [len(x) for x in texts])[:-1], [len(e.ids) for e in encoded])
+        at = np.array([start for e in encoded for start, _ in e.offsets], np.int64) + shifts.astype(np.int64)
+        of = np.array(joined, np.int64)[np.searchsorted(begins, at, "right") - 1]
+        piece_of = np.concatenate([of, np.repeat(others, [len(e.ids) for e in alone])])
+        ids = np.array([i for e in encoded + alone for i in e.ids], np.uint32)
+        piece_of = piece_of.astype(np.int64)
+        return ids[np.argsort(piece_of, kind="stable")], np.bincount(piece_of, minlength=len(pieces))
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
     """The encoder of ``path``, kept by the Python worker for its next task."""
