@@ -34,8 +34,8 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     values = _BYTE_VALUES[data[np.repeat(starts, lengths) + inside]] * _POWERS[inside & 0xFFFF]
     # Beyond 65,536 bytes the powers repeat; the distance keeps such places apart.
-    if len(inside) and inside.max() > 0xFFFF:
-        values = mix(values + (inside >> 16).astype(np.uint64))
+    far = np.flatnonzero(inside > 0xFFFF)
+    values[far] = mix(values[far] + (inside[far] >> 16).astype(np.uint64))
     sums = np.add.reduceat(values, np.cumsum(lengths) - lengths)
     return mix(sums + lengths.astype(np.uint64))
 
