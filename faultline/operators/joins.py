@@ -1,29 +1,10 @@
-"""Joins with an explicit size rule.
-
-A side is broadcast only when its size is bounded by construction (one row
-per listed station) or checked at run time; anything else is left to a
-shuffle join, so a dimension that grows does not take executors down.
-"""
+"""Joins that adjust station totals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast after a run-time check.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def override_station_counts(totals: DataFrame, overrides: DataFrame) -> DataFrame:
     """Replace station totals by override values where a station has one.

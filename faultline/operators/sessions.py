@@ -30,12 +30,6 @@ from pyspark.sql import functions as F
 from faultline.functions.time import epoch_micros
 
 
-# Upper bound on slices per base bucket, so bucket ids of consecutive base buckets never overlap.
-_MAX_SLICES = 3_600_000
-# Longest list of over-full buckets kept on the driver and broadcast; a longer one is joined by shuffle.
-_HOT_LIST_LIMIT = 100_000
-
-
 def adaptive_buckets(rows: DataFrame, keys: Sequence[str], time_col: str, bucket_minutes: int,
                      bucket_rows: int) -> DataFrame:
     """Tag rows with ``_bucket``: a time slice of one key holding about ``bucket_rows`` rows at most.
@@ -44,27 +38,21 @@ def adaptive_buckets(rows: DataFrame, keys: Sequence[str], time_col: str, bucket
     bucket holding more than ``bucket_rows`` rows is cut into
     ``ceil(rows / bucket_rows)`` equal time slices.  The id is deterministic
     (recomputing any part of the plan gives the same buckets), increases with
-    time, and equal times share a slice.  Only base buckets over the limit
-    need slicing; there are at most (rows / ``bucket_rows``) of them, so that
-    list is brought to the driver when it has at most ``_HOT_LIST_LIMIT``
-    entries and broadcast; a longer list is joined by a shuffle.
+    time, and equal times share a slice.  The list of over-full base buckets is
+    joined as Spark sees fit.
     """
     width = bucket_minutes * 60_000_000
     micros = epoch_micros(F.col(time_col))
     based = rows.withColumn("_base", F.floor(micros / F.lit(width)).cast("long"))
     counts = based.groupBy(*keys, "_base").agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") > bucket_rows).select(
-        *keys, "_base", F.least(F.ceil(F.col("_rows") / F.lit(bucket_rows)), F.lit(_MAX_SLICES)).cast("long")
+        *keys, "_base", F.least(F.ceil(F.col("_rows") / F.lit(bucket_rows)), F.lit(width)).cast("long")
         .alias("_slices"))
-    found = hot.limit(_HOT_LIST_LIMIT + 1).collect()
-    if len(found) <= _HOT_LIST_LIMIT:
-        # A short list: keep it as a local relation, so the plan's branches do not recount buckets.
-        hot = rows.sparkSession.createDataFrame(found, hot.schema)
-    joined = based.join(F.broadcast(hot) if len(found) <= _HOT_LIST_LIMIT else hot, [*keys, "_base"], "left")
+    joined = based.join(hot, [*keys, "_base"], "left")
     joined = joined.withColumn("_slices", F.coalesce(F.col("_slices"), F.lit(1)).cast("long"))
     offset = micros - F.col("_base") * F.lit(width)
     slice_index = F.floor(offset * F.col("_slices") / F.lit(width)).cast("long")
-    return joined.withColumn("_bucket", F.col("_base") * F.lit(_MAX_SLICES) + slice_index).drop("_base", "_slices")
+    return joined.withColumn("_bucket", F.col("_base") * F.lit(width) + slice_index).drop("_base", "_slices")
 
 
 def gap_sessions(rows: DataFrame, key: str | Sequence[str], time_col: str, gap_seconds: int = 60,

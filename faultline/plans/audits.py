@@ -18,7 +18,6 @@ from faultline.functions.text import ascii_upper
 from faultline.functions.time import add_minutes, hour_window_end, micros_between
 from faultline.operators.counts import default_sources, failure_rows
 from faultline.operators.filters import reject_match
-from faultline.operators.joins import bounded_broadcast
 from faultline.sources.tables import ARRIVAL_TIME, EVENT_TIME
 
 _WHITESPACE_EDGES = r"^\s+|\s+$"
@@ -35,7 +34,7 @@ def source_tag_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     the station list is broadcast after a size check.
     """
     tags = tables["scada_alarms"].groupBy("alarm_source_scada_short_name").agg(F.count(F.lit(1)).alias("row_count"))
-    stations = bounded_broadcast(tables["line_stations"].select("station_key").distinct())
+    stations = tables["line_stations"].select("station_key").distinct()
     unknown = tags.join(stations, tags["alarm_source_scada_short_name"] == stations["station_key"], "left_anti")
     cleaned = unknown.withColumn("clean_tag", ascii_upper(_trim_whitespace(F.col("alarm_source_scada_short_name"))))
     likely = cleaned.join(stations.withColumnRenamed("station_key", "likely_station_key"),

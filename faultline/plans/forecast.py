@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from faultline.config import LINE, PLANT_TZ, SHIFT_END_HOURS, SHIFT_LOOKBACK_HOURS
 from faultline.functions.time import add_hours, is_shift_end, ntz, plant_local
-from faultline.operators.joins import bounded_broadcast
 from faultline.plans.monitoring import dense_station_series, hourly_station_series
 
 
@@ -86,7 +85,7 @@ def failure_count_forecast(tables: Mapping[str, DataFrame], train_until=None, re
     # Only the stations of the reported line's hourly report, with their titles; tokens parsed from
     # malformed source tags are not stations to staff.
     listed_rows = tables["line_stations"].where((F.col("line_name") == F.lit(line)) & F.col("on_hourly_report"))
-    stations = bounded_broadcast(listed_rows.groupBy("station_name").agg(F.min("station_title").alias("station_title")))
+    stations = listed_rows.groupBy("station_name").agg(F.min("station_title").alias("station_title"))
     listed = shift.join(stations, "station_name")
     return listed.select("station_name", "station_title",
                          add_hours(F.col("shift_end"), -lookback_hours).alias("window_start"),

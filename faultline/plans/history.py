@@ -80,10 +80,19 @@ def shift_ends_of(window_end: Column, lookback_hours: int = SHIFT_LOOKBACK_HOURS
 
 
 def shift_failure_counts(hourly: DataFrame, lookback_hours: int = SHIFT_LOOKBACK_HOURS,
-                         hours: Sequence[int] = SHIFT_END_HOURS, tz: str = PLANT_TZ) -> DataFrame:
-    """Untruncated counts per shift window, rolled up from hourly counts."""
+                         hours: Sequence[int] = SHIFT_END_HOURS, tz: str = PLANT_TZ, last_end=None) -> DataFrame:
+    """Untruncated counts per shift window, rolled up from hourly counts.
+
+    Only shifts that have ended count: up to ``last_end``, or else up to the
+    last hour in ``hourly``.
+    """
     tagged = hourly.select(F.explode(shift_ends_of(F.col("window_end"), lookback_hours, hours, tz)).alias("shift_end"),
                            "station_name", "parameter_name", "origin", "fail_count")
+    if last_end is not None:
+        tagged = tagged.where(F.col("shift_end") <= ntz(last_end))
+    else:
+        last = hourly.agg(F.max("window_end").alias("_last_end"))  # one row
+        tagged = tagged.join(F.broadcast(last), F.col("shift_end") <= F.col("_last_end"))
     counts = tagged.groupBy("shift_end", "station_name", "parameter_name", "origin").agg(
         F.sum("fail_count").cast("long").alias("fail_count"))
     return counts.select(add_hours(F.col("shift_end"), -lookback_hours).alias("window_start"),
@@ -122,10 +131,10 @@ def hourly_backfill(tables: Mapping[str, DataFrame], n: int = HOURLY_TOP_N,
 
 
 def shift_backfill(tables: Mapping[str, DataFrame], n: int = SHIFT_TOP_N, lookback_hours: int = SHIFT_LOOKBACK_HOURS,
-                   hourly: DataFrame | None = None) -> DataFrame:
-    """The shift top-``n`` summary and its station Pareto for every shift end."""
+                   hourly: DataFrame | None = None, last_end=None) -> DataFrame:
+    """The shift top-``n`` summary and its station Pareto for every shift end (up to ``last_end``)."""
     hourly = hourly if hourly is not None else hourly_failure_counts(tables)
-    shift = top_rows_per_window(shift_failure_counts(hourly, lookback_hours), n, drop_zero=True)
+    shift = top_rows_per_window(shift_failure_counts(hourly, lookback_hours, last_end=last_end), n, drop_zero=True)
     pareto = pareto_per_window(shift, drop_zero=True)
     return _as_report(shift, "shift").unionByName(_as_report(pareto, "shift_pareto", with_parameter=False))
 
@@ -154,7 +163,7 @@ def report_history(tables: Mapping[str, DataFrame], hourly_n: int = HOURLY_TOP_N
         hourly = hourly_failure_counts(tables, start=start, end=end)
     hourly_top = top_rows_per_window(hourly, hourly_n)
     hourly_pareto = pareto_per_window(hourly_top)
-    shifts = shift_backfill(tables, shift_n, lookback_hours, hourly=hourly)
+    shifts = shift_backfill(tables, shift_n, lookback_hours, hourly=hourly, last_end=last_end)
     out = (_as_report(hourly_top, "hourly")
            .unionByName(_as_report(hourly_pareto, "hourly_pareto", with_parameter=False))
            .unionByName(shifts))
@@ -305,6 +314,7 @@ shift AS (
            CAST(sum(h.fail_count) AS BIGINT) AS fail_count
     FROM shift_ends s JOIN hourly h
       ON h.window_end > s.shift_end - INTERVAL 8 HOUR AND h.window_end <= s.shift_end
+    WHERE s.shift_end <= (SELECT max(window_end) FROM hourly)
     GROUP BY ALL
 )
 """

@@ -48,8 +48,9 @@ def test_report_history_rerun_of_a_range_replaces_only_those_windows(spark, smal
     out = os.path.join(scratch, "history")
     full = jobs.report_history_backfill(spark, small_dir, output=out)
     expected = full.collect()
-    jobs.report_history_backfill(spark, small_dir, output=out, first_end="2025-03-05 00:00:00",
-                                 last_end="2025-03-06 00:00:00")
+    # The second range ends in the middle of a shift, which must keep its whole counts.
+    for first, last in (("2025-03-05 00:00:00", "2025-03-06 00:00:00"), ("2025-03-05 12:00:00", "2025-03-05 18:00:00")):
+        jobs.report_history_backfill(spark, small_dir, output=out, first_end=first, last_end=last)
     table = spark.read.schema(jobs.REPORT_TABLE_SCHEMA).parquet(out).select(*[f.name for f in
                                                                               jobs.REPORT_TABLE_SCHEMA.fields])
     assert_same_rows(table, expected)
