@@ -561,3 +561,20 @@ def standing_alarms(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 def station_mtbf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean minutes between counted failures per station and plant-local day."""
     return history.station_mtbf(load_tables(spark, data_dir))
+
+
+# --- further lines and yields ----------------------------------------------
+
+def hourly_report_other_line(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
+    """The hourly report and station Pareto of a second production line."""
+    return snapshot.hourly_report_other_line(load_tables(spark, data_dir), as_of, **kw)
+
+
+def hourly_override_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station Pareto of every hour, counting distinct failed units at stations with many retests."""
+    return history.hourly_override_station_counts(load_tables(spark, data_dir))
+
+
+def first_pass_yield_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of units that passed each station at their first attempt."""
+    return units.first_pass_yield_daily(load_tables(spark, data_dir))

@@ -28,6 +28,7 @@ from faultline.config import (
     SHIFT_END_HOURS,
     SHIFT_LOOKBACK_HOURS,
     SHIFT_TOP_N,
+    UNIQUE_SERIAL_STATIONS,
 )
 from faultline.functions.time import (
     add_hours,
@@ -477,3 +478,39 @@ SELECT plant_date, station_name, CAST(count(*) AS BIGINT) AS failures, min(event
            AS mtbf_minutes
 FROM counted GROUP BY ALL
 """
+
+
+def hourly_override_station_counts(tables: Mapping[str, DataFrame], n: int = HOURLY_TOP_N,
+                                   stations: Sequence[str] = UNIQUE_SERIAL_STATIONS) -> DataFrame:
+    """Station Pareto of every hour; the listed stations' totals become the hour's distinct failed units."""
+    top = top_rows_per_window(hourly_failure_counts(tables), n)
+    totals = top.groupBy("window_end", "station_name").agg(F.sum("fail_count").cast("long").alias("fail_count"))
+    failed = tables["unit_failures"].where(F.col("station_name").isin(*stations) & F.col("failed_at").isNotNull()
+                                           & F.col("product_serial").isNotNull())
+    units = failed.groupBy(hour_window_end(F.col("failed_at")).alias("window_end"), "station_name").agg(
+        F.count_distinct("product_serial").alias("units"))
+    merged = totals.join(units, ["window_end", "station_name"], "left").select(
+        "window_end", "station_name", F.coalesce("units", "fail_count").alias("fail_count"))
+    return top_n_per_window(merged, None, ["window_end"], pareto_order()).select(
+        "window_end", "rank", "station_name", "fail_count")
+
+
+HOURLY_OVERRIDE_STATION_COUNTS_SQL = _ALL_FAILURE_ROWS_SQL + f"""
+, top AS (
+    SELECT window_end, station_name, fail_count FROM hourly
+    QUALIFY row_number() OVER (PARTITION BY window_end ORDER BY {_RANK_SQL}) <= 20
+), units AS (
+    SELECT date_trunc('hour', failed_at - INTERVAL 1 MICROSECOND) + INTERVAL 1 HOUR AS window_end,
+           count(DISTINCT product_serial) AS n
+    FROM unit_failures WHERE station_name = '210' AND failed_at IS NOT NULL AND product_serial IS NOT NULL GROUP BY ALL
+), totals AS (
+    SELECT window_end, station_name, sum(fail_count) AS n FROM top GROUP BY ALL
+), merged AS (
+    SELECT t.window_end, t.station_name,
+           CAST(CASE WHEN t.station_name = '210' THEN coalesce(u.n, t.n) ELSE t.n END AS BIGINT) AS fail_count
+    FROM totals t LEFT JOIN units u ON u.window_end = t.window_end
+)
+SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY fail_count DESC, station_name), station_name,
+       fail_count
+FROM merged
+"""

@@ -51,6 +51,7 @@ from faultline.operators.counts import (
     count_failures,
     default_sources,
     failure_rows,
+    press_source,
     station_totals,
 )
 from faultline.operators.filters import line_match, location_match, priority_match, reject_match, time_window
@@ -440,3 +441,12 @@ WHERE contains(translate(alarm_source_scada_short_name, 'ABCDEFGHIJKLMNOPQRSTUVW
   AND alarm_description IS NOT NULL
 GROUP BY ALL
 """
+
+
+def hourly_report_other_line(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, line: str = "ROTR02",
+                             n: int = HOURLY_TOP_N) -> DataFrame:
+    """The hourly report of another production line and its station Pareto, under the reported line's rules."""
+    report = hourly_fail_report(tables, as_of, n, (alarm_source(line), press_source(line=line)))
+    pareto = pareto_of(report).withColumn("parameter_name", F.lit(None).cast("string"))
+    both = report.withColumn("report", F.lit("hourly")).unionByName(pareto.withColumn("report", F.lit("hourly_pareto")))
+    return both.select("report", *REPORT_COLUMNS)

@@ -270,3 +270,38 @@ overrides AS (
 SELECT CAST(row_number() OVER (ORDER BY fail_count DESC, station_name) AS BIGINT) AS rank, station_name, fail_count
 FROM merged WHERE fail_count > 0
 """
+
+
+def first_pass_yield_daily(tables: Mapping[str, DataFrame], shop: str = PRESS_SHOP, line: str = PRESS_LINE,
+                           tz: str = PLANT_TZ) -> DataFrame:
+    """Share of units that passed each station at their first attempt, by the plant-local day of that attempt.
+
+    If several files share a unit's first time, one reject among them rejects the attempt.
+    """
+    files = tables["press_files"].where(
+        (F.col("shop_name") == shop) & (F.col("line_name") == line) & F.col("station_name").isNotNull()
+        & F.col("product_serial").isNotNull() & F.col("relative_path").isNotNull() & F.col("last_modified_at").isNotNull())
+    # The least pair of time and "not rejected" is the first attempt, a reject first.
+    attempt = F.min(F.struct("last_modified_at", (~F.col("relative_path").contains(REJECT_MARKER)).alias("passed")))
+    first = files.groupBy("station_name", "product_serial").agg(attempt.alias("first"))
+    days = first.groupBy(plant_date(F.col("first.last_modified_at"), tz).alias("plant_date"), "station_name").agg(
+        F.count("*").alias("units"), F.count_if("first.passed").alias("passed"))
+    return days.withColumn("first_pass_yield", F.col("passed") / F.col("units"))
+
+
+FIRST_PASS_YIELD_DAILY_SQL = """
+WITH files AS (
+    SELECT station_name, product_serial, last_modified_at, contains(relative_path, 'NOK') AS rejected,
+           min(last_modified_at) OVER (PARTITION BY station_name, product_serial) AS first_at
+    FROM press_files
+    WHERE shop_name = 'DU02' AND line_name = 'ROTR01' AND station_name IS NOT NULL AND product_serial IS NOT NULL
+      AND relative_path IS NOT NULL AND last_modified_at IS NOT NULL
+), attempts AS (
+    SELECT station_name, product_serial, first_at, bool_or(rejected) AS rejected
+    FROM files WHERE last_modified_at = first_at GROUP BY ALL
+)
+SELECT CAST((first_at AT TIME ZONE 'UTC') AT TIME ZONE 'America/Chicago' AS DATE) AS plant_date, station_name,
+       count(*) AS units, count(*) FILTER (NOT rejected) AS passed,
+       count(*) FILTER (NOT rejected) / count(*) AS first_pass_yield
+FROM attempts GROUP BY ALL
+"""

@@ -67,6 +67,8 @@ BATCH_CASES = [
     ("chattering_alarms", jobs.chattering_alarms, floods.CHATTERING_ALARMS_SQL),
     ("standing_alarms", jobs.standing_alarms, alarm_state.STANDING_ALARMS_SQL),
     ("station_mtbf", jobs.station_mtbf, history.STATION_MTBF_SQL),
+    ("hourly_override_station_counts", jobs.hourly_override_station_counts, history.HOURLY_OVERRIDE_STATION_COUNTS_SQL),
+    ("first_pass_yield_daily", jobs.first_pass_yield_daily, units.FIRST_PASS_YIELD_DAILY_SQL),
 ]
 
 STREAM_CASES = [
@@ -102,3 +104,11 @@ def test_result_columns_are_declared(spark, small_dir):
         ("rank", "bigint"), ("fail_count", "bigint"), ("station_name", "string"), ("parameter_name", "string")]
     df = jobs.alarm_counts_sql_upper(spark, small_dir)
     assert df.columns == ["COUNT", "STATION_NAME", "PARAMETER_NAME"]
+
+
+def test_another_line_follows_the_reported_lines_rules(spark, small_dir):
+    rows = jobs.hourly_report_other_line(spark, small_dir, line="ROTR01")
+    report = rows.where("report = 'hourly'").select("rank", "fail_count", "station_name", "parameter_name")
+    assert_same_rows(report, jobs.hourly_fail_report(spark, small_dir).collect())
+    pareto = jobs.hourly_station_pareto(spark, small_dir)
+    assert_same_rows(rows.where("report = 'hourly_pareto'").select(*pareto.columns), pareto.collect())
