@@ -447,76 +447,82 @@ def unit_failure_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 # --- streams ----------------------------------------------------------------
 
-def _table_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> dict:
-    return {t: read_table_stream(spark, data_dir, t, max_files_per_trigger) for t in ("scada_alarms", "press_files")}
+# Most files of one table in a micro-batch: a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
 
 
-def _run_report_stream(spark: SparkSession, data_dir: str, job: str, **options) -> DataFrame:
-    base = run_dir(spark, job)
-    query = stream_reports.start_report_stream(_table_streams(spark, data_dir), os.path.join(base, "reports"),
-                                               os.path.join(base, "checkpoint"), **options)
-    query.awaitTermination()
-    return stream_reports.read_reports(spark, os.path.join(base, "reports"))
+def _table_streams(spark: SparkSession, data_dir: str, files_per_batch: int) -> dict:
+    return {t: read_table_stream(spark, data_dir, t, files_per_batch) for t in ("scada_alarms", "press_files")}
+
+
+def _run_report_stream(spark: SparkSession, data_dir: str, job: str, output: str | None, files_per_batch: int,
+                       **options) -> DataFrame:
+    base = output or run_dir(spark, job)
+    reports = os.path.join(base, "reports")
+    stream_reports.run_report_stream(_table_streams(spark, data_dir, files_per_batch), reports,
+                                     os.path.join(base, "checkpoint"), late_output=os.path.join(base, "late_rows"),
+                                     **options)
+    return stream_reports.read_reports(spark, reports)
+
 
+def hourly_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Continuous hourly top-20: each hour emitted once, when arrivals pass its end plus ten minutes.
 
-def hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous hourly top-20: each hour emitted once, when arrivals pass its end plus ten minutes."""
-    rows = _run_report_stream(spark, data_dir, "hourly_stream", with_pareto=False)
+    Like every stream job, it keeps reports, late rows and checkpoint under
+    ``output``; called again with the same ``output``, it reads only new files.
+    """
+    rows = _run_report_stream(spark, data_dir, "hourly_stream", output, files_per_batch, with_pareto=False)
     return rows.select("window_start", "window_end", "rank", "fail_count", "station_name", "parameter_name")
 
 
-def stream_station_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_pareto(spark: SparkSession, data_dir: str, output: str | None = None,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Continuous hourly station Pareto from each closed hour's top-20 rows."""
-    rows = _run_report_stream(spark, data_dir, "stream_station_pareto")
+    rows = _run_report_stream(spark, data_dir, "stream_station_pareto", output, files_per_batch)
     return rows.where(F.col("report") == "hourly_pareto").select("window_end", "rank", "station_name", "fail_count")
 
 
-def shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Continuous end-of-shift top-10 non-zero rows, each shift emitted once when it closes."""
-    rows = _run_report_stream(spark, data_dir, "shift_stream", **stream_reports.SHIFT_STREAM_DEFAULTS)
+    rows = _run_report_stream(spark, data_dir, "shift_stream", output, files_per_batch,
+                              **stream_reports.SHIFT_STREAM_DEFAULTS)
     return rows.select("window_start", "window_end", "rank", "fail_count", "station_name", "parameter_name")
 
 
-def report_stream_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The continuous hourly report with its Pareto, plus the late-row table; returns the report rows."""
-    base = output or run_dir(spark, "report_stream_run")
-    streams = _table_streams(spark, data_dir)
-    report = stream_reports.start_report_stream(streams, os.path.join(base, "reports"),
-                                                os.path.join(base, "checkpoint", "reports"))
-    late_rows = stream_reports.start_late_rows(_table_streams(spark, data_dir), os.path.join(base, "late_rows"),
-                                               os.path.join(base, "checkpoint", "late_rows"))
-    report.awaitTermination()
-    late_rows.awaitTermination()
-    return stream_reports.read_reports(spark, os.path.join(base, "reports"))
+def report_stream_run(spark: SparkSession, data_dir: str, output: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The continuous hourly report with its Pareto; rows that missed their hour go to ``output/late_rows``."""
+    return _run_report_stream(spark, data_dir, "report_stream_run", output, files_per_batch)
 
 
-def stream_late_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_late_quarantine(spark: SparkSession, data_dir: str, output: str | None = None,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Countable alarm and press rows that arrived too late for their hourly report."""
     base = output or run_dir(spark, "stream_late_quarantine")
-    query = stream_reports.start_late_rows(_table_streams(spark, data_dir), os.path.join(base, "late_rows"),
-                                           os.path.join(base, "checkpoint"))
+    query = stream_reports.start_late_rows(_table_streams(spark, data_dir, files_per_batch),
+                                           os.path.join(base, "late_rows"), os.path.join(base, "checkpoint"))
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(base, "late_rows")).select(
-        "source_table", "row_id", "event_time", "arrival_time", "window_end")
+    return spark.read.parquet(os.path.join(base, "late_rows")).select(*stream_reports.LATE_COLUMNS)
 
 
-def stream_press_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_press_rejects(spark: SparkSession, data_dir: str, output: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Continuous hourly press reject count at the press station, with later-arriving rejects per hour."""
     base = output or run_dir(spark, "stream_press_rejects")
-    press = read_table_stream(spark, data_dir, "press_files")
-    hours, late_rows = stream_reports.start_press_reject_stream(
-        press, os.path.join(base, "hours"), os.path.join(base, "late_rows"), os.path.join(base, "checkpoint"))
-    hours.awaitTermination()
-    late_rows.awaitTermination()
-    return stream_reports.press_reject_hours(spark, os.path.join(base, "hours"), os.path.join(base, "late_rows"))
+    press = read_table_stream(spark, data_dir, "press_files", files_per_batch)
+    hours, late_rows = os.path.join(base, "hours"), os.path.join(base, "late_rows")
+    stream_reports.run_press_reject_stream(press, hours, late_rows, os.path.join(base, "checkpoint"))
+    return stream_reports.press_reject_hours(spark, hours, late_rows)
 
 
-def stream_alarm_state(spark: SparkSession, data_dir: str, state_path: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_alarm_state(spark: SparkSession, data_dir: str, output: str | None = None,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the current state of every alarm from the alarm stream; returns the state table."""
-    base = run_dir(spark, "stream_alarm_state")
-    state_path = state_path or os.path.join(base, "state")
-    stream = read_table_stream(spark, data_dir, "scada_alarms", max_files_per_trigger)
+    base = output or run_dir(spark, "stream_alarm_state")
+    state_path = os.path.join(base, "state")
+    stream = read_table_stream(spark, data_dir, "scada_alarms", files_per_batch)
     query = stream_state.start_alarm_state(stream, state_path, os.path.join(base, "checkpoint"))
     query.awaitTermination()
     return alarm_state.read_state(spark, state_path)

@@ -1,46 +1,47 @@
 """Continuous hourly and end-of-shift reports with Structured Streaming.
 
 Semantics: a row counts toward its window only if it arrived by the
-window's end plus the allowance (10 minutes), and a window is final once
-the greatest arrival time seen in either table reaches that deadline.  Each
-window is emitted once; rows arriving later go to a late-row table.
+window's end plus the allowance (10 minutes).  Each window is emitted once;
+a qualifying row that comes too late for its window goes to a late-row table.
+
+One table may be delivered ahead of the other, so a window is held until the
+arrivals of *every* table have passed its deadline.  A quiet table cannot hold
+windows for ever: a continuous stream waits at most ``longest_wait_hours`` of
+arrival time for it, and a run over everything delivered so far ends by
+closing the windows that the greatest arrival of any table has passed.
 
 Plan: both tables are read as file streams in arrival order, projected to
 one row shape and unioned, and every micro-batch is handled by
 ``foreachBatch`` with ordinary DataFrame operations, so no row ever leaves
 the JVM:
 
-* the batch's on-time qualifying rows are counted per (window, station,
-  parameter, origin) with one partial/final aggregation (a hot station or
-  window is reduced map-side);
-* the batch's greatest arrival time, with that of all earlier batches,
-  decides which windows close in this batch; their counts (this batch's
-  plus the pending counts of earlier batches, read with partition pruning
-  on the window) are ranked and written to the report table, overwriting
-  exactly those windows' partitions;
-* counts of windows still open are stored in a pending table partitioned by
-  window and batch id, and the batch's greatest arrival in a progress table
-  partitioned by batch id.
-
-Every write is keyed by the batch id (or by windows whose content depends
-only on earlier batches), so a batch retried after a failure rewrites the
-same files: with the streaming checkpoint this gives each window exactly
-once, without duplicates or loss across restarts.
+* one aggregation of the batch gives the on-time counts per (window, station,
+  parameter, origin) and each table's greatest arrival (reduced map-side);
+* the counts of windows that close now are ranked and written to the report
+  table, overwriting exactly those windows' partitions;
+* the counts of windows still open are written under the batch's id, with the
+  greatest arrivals; the next batch reads only that folder.
+
+Every write is keyed by the batch id or by windows whose content depends only
+on earlier batches, so a batch retried after a failure rewrites the same
+files: with the streaming checkpoint this gives each window exactly once,
+without duplicates or loss across restarts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.config import (
     HOURLY_TOP_N,
     LATE_ALLOWANCE_MINUTES,
+    ORIGIN_ALARM,
     PLANT_TZ,
     SHIFT_END_HOURS,
     SHIFT_LOOKBACK_HOURS,
@@ -49,7 +50,7 @@ from faultline.config import (
 from faultline.functions.time import add_hours, add_minutes, hour_window_end, ntz
 from faultline.operators.counts import FailureSource, default_sources, press_source
 from faultline.plans.history import pareto_per_window, shift_ends_of, top_rows_per_window
-from faultline.session import path_exists
+from faultline.session import list_names, path_exists, remove_made_folder
 from faultline.sources.sinks import write_partitioned
 
 GROUP_COLUMNS = ("window_end", "station_name", "parameter_name", "origin")
@@ -75,18 +76,10 @@ def stream_failure_rows(streams: dict[str, DataFrame], sources: tuple[FailureSou
     return rows
 
 
-def windowed(rows: DataFrame, lookback_hours: int | None, shift_hours=SHIFT_END_HOURS, tz: str = PLANT_TZ) -> DataFrame:
-    """Qualifying rows with a known event time, tagged with their hour or with each shift end whose window holds them."""
+def hourly_rows(rows: DataFrame) -> DataFrame:
+    """Qualifying rows with a known event time, tagged with their hour."""
     rows = rows.where(F.col("qualifies") & F.col("event_time").isNotNull())
-    hour_end = hour_window_end(F.col("event_time"))
-    if lookback_hours is None:
-        return rows.withColumn("window_end", hour_end)
-    return rows.withColumn("window_end", F.explode(shift_ends_of(hour_end, lookback_hours, shift_hours, tz)))
-
-
-def on_time(rows: DataFrame, allowance_minutes: int = LATE_ALLOWANCE_MINUTES) -> DataFrame:
-    """Rows that arrived by their window's deadline."""
-    return rows.where(F.col("arrival_time") <= add_minutes(F.col("window_end"), allowance_minutes))
+    return rows.withColumn("window_end", hour_window_end(F.col("event_time")))
 
 
 def late(rows: DataFrame, allowance_minutes: int = LATE_ALLOWANCE_MINUTES) -> DataFrame:
@@ -94,20 +87,30 @@ def late(rows: DataFrame, allowance_minutes: int = LATE_ALLOWANCE_MINUTES) -> Da
     return rows.where(F.col("arrival_time") > add_minutes(F.col("window_end"), allowance_minutes))
 
 
-PENDING_SCHEMA = T.StructType([
+OPEN_COUNTS_SCHEMA = T.StructType([
+    T.StructField("window_end", T.TimestampNTZType()),
     T.StructField("station_name", T.StringType()),
     T.StructField("parameter_name", T.StringType()),
     T.StructField("origin", T.StringType()),
     T.StructField("fail_count", T.LongType()),
-    T.StructField("window_end", T.TimestampNTZType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 PROGRESS_SCHEMA = T.StructType([
-    T.StructField("max_arrival", T.TimestampNTZType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("arrivals", T.MapType(T.StringType(), T.TimestampNTZType())),
+    T.StructField("closed_by", T.TimestampNTZType()),
 ])
 
+LATE_COLUMNS = ("source_table", "row_id", "event_time", "arrival_time", "window_end")
+
+# How long a continuous stream holds a window for a table that has gone quiet.
+LONGEST_WAIT_HOURS = 1
+
+
+def late_row_columns(rows: DataFrame) -> DataFrame:
+    """Rows in the shape of the late-row table."""
+    table = F.when(F.col("origin") == ORIGIN_ALARM, F.lit("scada_alarms")).otherwise(F.lit("press_files"))
+    return rows.withColumn("source_table", table).select(*LATE_COLUMNS)
+
 
 class ClosingWindows:
     """``foreachBatch`` step that counts on-time rows and emits each window once it closes.
@@ -115,78 +118,129 @@ class ClosingWindows:
     ``emit(counts)`` receives the final per-group counts of the windows that
     closed in the batch (columns ``window_end``, ``station_name``,
     ``parameter_name``, ``origin``, ``fail_count``) and writes them.
+    ``origins`` names the sources whose arrivals a window waits for;
+    ``longest_wait_hours`` bounds that wait (None: no bound).  Qualifying rows
+    that miss their window are written to ``late_output`` when it is given.
     """
 
-    def __init__(self, state_dir: str, emit: Callable[[DataFrame], None], lookback_hours: int | None = None,
-                 allowance_minutes: int = LATE_ALLOWANCE_MINUTES, shift_hours=SHIFT_END_HOURS, tz: str = PLANT_TZ):
-        self.pending = os.path.join(state_dir, "pending")
-        self.progress = os.path.join(state_dir, "progress")
+    def __init__(self, state_dir: str, emit: Callable[[DataFrame], None], origins: Sequence[str],
+                 lookback_hours: int | None = None, allowance_minutes: int = LATE_ALLOWANCE_MINUTES,
+                 longest_wait_hours: float | None = None, late_output: str | None = None,
+                 shift_hours=SHIFT_END_HOURS, tz: str = PLANT_TZ):
+        self.state_dir = state_dir
         self.emit = emit
+        self.origins = tuple(origins)
         self.lookback_hours = lookback_hours
         self.allowance = allowance_minutes
+        self.longest_wait_hours = longest_wait_hours
+        self.late_output = late_output
         self.shift_hours = shift_hours
         self.tz = tz
-
-    def _previous_max(self, spark: SparkSession, batch_id: int):
-        """Greatest arrival seen before this batch.
-
-        Each batch's marker already holds the running maximum, so normally only
-        the previous batch's marker is read; the whole progress table is read
-        only when that marker is missing.
-        """
-        last = os.path.join(self.progress, f"batch_id={batch_id - 1}")
-        if batch_id > 0 and path_exists(spark, os.path.join(last, "_SUCCESS")):
-            return spark.read.schema("max_arrival timestamp_ntz").parquet(last).first()[0]
-        if not path_exists(spark, self.progress):
-            return None
-        done = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress).where(F.col("batch_id") < batch_id)
-        return done.agg(F.max("max_arrival")).first()[0]
-
-    def _mark(self, spark: SparkSession, batch_id: int, current) -> None:
-        marker = spark.createDataFrame([(current,)], "max_arrival timestamp_ntz")
-        marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.progress, f"batch_id={batch_id}"))
+        self._made: set[int] = set()
+
+    def _folder(self, batch_id: int, part: str) -> str:
+        return os.path.join(self.state_dir, str(batch_id), part)
+
+    def _progress(self, spark: SparkSession, batch_id: int) -> tuple[dict[str, dt.datetime], dt.datetime | None]:
+        """Each source's greatest arrival and the end of the last closed window range, after ``batch_id``."""
+        if batch_id < 0:
+            return {}, None
+        ended = self._folder(batch_id, "run_end")
+        done = path_exists(spark, os.path.join(ended, "_SUCCESS"))
+        row = spark.read.schema(PROGRESS_SCHEMA).parquet(ended if done else self._folder(batch_id, "progress")).first()
+        return dict(row.arrivals), row.closed_by
+
+    def _write_progress(self, spark: SparkSession, batch_id: int, part: str, arrivals, closed_by) -> None:
+        marker = spark.createDataFrame([(arrivals, closed_by)], PROGRESS_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").parquet(self._folder(batch_id, part))
+
+    def _open_counts(self, spark: SparkSession, batch_id: int, closed_by: dt.datetime | None) -> DataFrame:
+        """Counts of the windows that were open after ``batch_id``."""
+        if batch_id < 0:
+            return spark.createDataFrame([], OPEN_COUNTS_SCHEMA)
+        counts = spark.read.schema(OPEN_COUNTS_SCHEMA).parquet(self._folder(batch_id, "open"))
+        return counts.where(self._after(closed_by))
+
+    @staticmethod
+    def _after(closed_by: dt.datetime | None) -> Column:
+        return F.lit(True) if closed_by is None else F.col("window_end") > ntz(closed_by)
+
+    def _closes_by(self, arrivals: dict[str, dt.datetime], closed_by: dt.datetime | None) -> dt.datetime | None:
+        """Windows ending by this instant are final: every source has passed their deadline, or was waited for."""
+        allowance = dt.timedelta(minutes=self.allowance)
+        reached = [closed_by] if closed_by else []
+        if all(o in arrivals for o in self.origins):
+            reached.append(min(arrivals[o] for o in self.origins) - allowance)
+        if arrivals and self.longest_wait_hours is not None:
+            reached.append(max(arrivals.values()) - allowance - dt.timedelta(hours=self.longest_wait_hours))
+        return max(reached, default=None)
+
+    def _windows(self, batch: DataFrame) -> DataFrame:
+        """All rows of the batch with their window; rows that no window counts have a null one."""
+        hour_end = F.when(F.col("qualifies"), hour_window_end(F.col("event_time")))
+        if self.lookback_hours is None:
+            rows = batch.withColumn("window_end", hour_end)
+        else:
+            ends = shift_ends_of(hour_end, self.lookback_hours, self.shift_hours, self.tz)
+            rows = batch.withColumn("window_end", F.explode_outer(F.when(hour_end.isNotNull(), ends)))
+        deadline = add_minutes(F.col("window_end"), self.allowance)
+        return rows.withColumn("on_time", F.coalesce(F.col("arrival_time") <= deadline, F.lit(False)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            self._process(spark, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        batch_max = batch.agg(F.max("arrival_time")).first()[0]
-        previous = self._previous_max(spark, batch_id)
-        if batch_max is None:
-            self._mark(spark, batch_id, previous)
-            return
-        current = batch_max if previous is None or batch_max > previous else previous
-        allowance = dt.timedelta(minutes=self.allowance)
-        # Windows whose deadline is at or before ``current`` are final; those at or
-        # before ``previous`` were emitted by an earlier batch.
-        closes_by = current - allowance
-        emitted_by = None if previous is None else previous - allowance
-
-        rows = on_time(windowed(batch, self.lookback_hours, self.shift_hours, self.tz), self.allowance)
-        if emitted_by is not None:
-            rows = rows.where(F.col("window_end") > ntz(emitted_by))
-        counts = rows.groupBy(*GROUP_COLUMNS).agg(F.count_if(F.col("counted")).alias("fail_count")).persist()
+        arrivals, closed_by = self._progress(spark, batch_id - 1)
+        rows = self._windows(batch)
+        # Rows outside every window matter only for their arrival: they share one group per source.
+        group = [F.when(F.col("on_time"), F.col(c)).alias(c) for c in ("window_end", "station_name", "parameter_name")]
+        counts = rows.groupBy(*group, "origin").agg(
+            F.count_if(F.col("counted")).alias("fail_count"), F.max("arrival_time").alias("latest")).persist()
         try:
-            still_open = counts.where(F.col("window_end") > ntz(closes_by))
-            if not still_open.isEmpty():
-                write_partitioned(still_open.withColumn("batch_id", F.lit(batch_id).cast("long")), self.pending,
-                                  ["window_end", "batch_id"])
-            closing = counts.where(F.col("window_end") <= ntz(closes_by))
-            if path_exists(spark, self.pending):
-                earlier = spark.read.schema(PENDING_SCHEMA).parquet(self.pending).where(
-                    (F.col("batch_id") < batch_id) & (F.col("window_end") <= ntz(closes_by))
-                    & (F.col("window_end") > ntz(emitted_by) if emitted_by is not None else F.lit(True)))
-                closing = closing.unionByName(earlier.select(*GROUP_COLUMNS, "fail_count"))
-            final = closing.groupBy(*GROUP_COLUMNS).agg(F.sum("fail_count").cast("long").alias("fail_count"))
-            self.emit(final)
+            for r in counts.groupBy("origin").agg(F.max("latest").alias("latest")).collect():
+                if r.latest is not None:
+                    arrivals[r.origin] = max(r.latest, arrivals.get(r.origin, r.latest))
+            closes_by = self._closes_by(arrivals, closed_by)
+            fresh = counts.where(F.col("window_end").isNotNull() & self._after(closed_by))
+            held = self._open_counts(spark, batch_id - 1, closed_by).unionByName(fresh.drop("latest"))
+            totals = held.groupBy(*GROUP_COLUMNS).agg(F.sum("fail_count").alias("fail_count"))
+            if closes_by != closed_by:
+                self.emit(totals.where(F.col("window_end") <= ntz(closes_by)))
+            totals.where(self._after(closes_by)).write.mode("overwrite").parquet(self._folder(batch_id, "open"))
         finally:
             counts.unpersist()
-        self._mark(spark, batch_id, current)
+        if self.late_output:
+            missed = ~F.col("on_time") & F.col("arrival_time").isNotNull()
+            if closed_by is not None:
+                missed = missed | (F.col("window_end") <= ntz(closed_by))
+            late_rows = late_row_columns(rows.where(F.col("window_end").isNotNull() & missed))
+            late_rows.write.mode("overwrite").parquet(os.path.join(self.late_output, f"batch_id={batch_id}"))
+        self._write_progress(spark, batch_id, "progress", arrivals, closes_by)
+        self._forget(spark, batch_id)
+
+    def _forget(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove this run's state from before the previous batch: a retry of ``batch_id`` reads only that one."""
+        self._made.add(batch_id)
+        for old in [b for b in self._made if b < batch_id - 1]:
+            remove_made_folder(spark, os.path.join(self.state_dir, str(old)))
+            self._made.discard(old)
+
+    def close_delivered(self, spark: SparkSession) -> None:
+        """End a run over everything delivered: close the windows that any source's greatest arrival has passed.
+
+        A stop in here leaves those windows open; the next run emits them whole.
+        """
+        batches = [int(name) for name in list_names(spark, self.state_dir) if name.isdigit()]
+        if not batches:
+            return
+        # A batch whose progress was not written belongs to a run that stopped; its retry comes first.
+        last = max(batches)
+        arrivals, closed_by = self._progress(spark, last)
+        if not arrivals:
+            return
+        closes_by = max(arrivals.values()) - dt.timedelta(minutes=self.allowance)
+        if closed_by is not None and closes_by <= closed_by:
+            return
+        self.emit(self._open_counts(spark, last, closed_by).where(F.col("window_end") <= ntz(closes_by)))
+        self._write_progress(spark, last, "run_end", arrivals, closes_by)
 
 
 def _report_rows(counts: DataFrame, report: str, n: int, lookback_hours: int, drop_zero: bool,
@@ -226,26 +280,39 @@ def _start(stream: DataFrame, checkpoint: str, step, available_now: bool):
     return writer.start()
 
 
-def start_report_stream(streams: dict[str, DataFrame], output: str, checkpoint: str, *, report: str = "hourly",
-                        n: int = HOURLY_TOP_N, lookback_hours: int | None = None, drop_zero: bool = False,
-                        with_pareto: bool = True, sources: tuple[FailureSource, ...] | None = None,
-                        allowance_minutes: int = LATE_ALLOWANCE_MINUTES, available_now: bool = True):
+def _report_step(output: str, checkpoint: str, report: str = "hourly", n: int = HOURLY_TOP_N,
+                 lookback_hours: int | None = None, drop_zero: bool = False, with_pareto: bool = True,
+                 sources: tuple[FailureSource, ...] | None = None, **options) -> ClosingWindows:
+    emit = report_emitter(output, report, n, lookback_hours or 1, drop_zero, with_pareto)
+    origins = [s.origin for s in sources or default_sources()]
+    return ClosingWindows(os.path.join(checkpoint, "windows"), emit, origins, lookback_hours, **options)
+
+
+def start_report_stream(streams: dict[str, DataFrame], output: str, checkpoint: str, *,
+                        sources: tuple[FailureSource, ...] | None = None,
+                        longest_wait_hours: float | None = LONGEST_WAIT_HOURS, **options):
     """Start the continuous report; returns the running ``StreamingQuery``.
 
     Window state lives next to the checkpoint (``<checkpoint>/windows``).
     """
-    emit = report_emitter(output, report, n, lookback_hours or 1, drop_zero, with_pareto)
-    step = ClosingWindows(os.path.join(checkpoint, "windows"), emit, lookback_hours, allowance_minutes)
-    return _start(stream_failure_rows(streams, sources), os.path.join(checkpoint, "stream"), step, available_now)
+    step = _report_step(output, checkpoint, sources=sources, longest_wait_hours=longest_wait_hours, **options)
+    return _start(stream_failure_rows(streams, sources), os.path.join(checkpoint, "stream"), step, False)
+
+
+def run_report_stream(streams: dict[str, DataFrame], output: str, checkpoint: str, *,
+                      sources: tuple[FailureSource, ...] | None = None, **options) -> None:
+    """Report everything delivered since the checkpoint, then stop; a later run goes on from there."""
+    rows = stream_failure_rows(streams, sources)
+    step = _report_step(output, checkpoint, sources=sources, **options)
+    _start(rows, os.path.join(checkpoint, "stream"), step, True).awaitTermination()
+    step.close_delivered(rows.sparkSession)
 
 
 def start_late_rows(streams: dict[str, DataFrame], output: str, checkpoint: str,
                     allowance_minutes: int = LATE_ALLOWANCE_MINUTES, available_now: bool = True):
     """Append countable rows that arrived after their hour closed to the late-row table (file sink)."""
-    rows = windowed(stream_failure_rows(streams), None)
-    late_rows = late(rows, allowance_minutes).select(
-        F.when(F.col("origin") == "alarm", F.lit("scada_alarms")).otherwise(F.lit("press_files")).alias("source_table"),
-        "row_id", "event_time", "arrival_time", "window_end")
+    rows = hourly_rows(stream_failure_rows(streams))
+    late_rows = late_row_columns(late(rows, allowance_minutes))
     writer = late_rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(output)
@@ -266,32 +333,20 @@ PRESS_HOUR_SCHEMA = T.StructType([
 ])
 
 
-def start_press_reject_stream(press: DataFrame, output: str, late_output: str, checkpoint: str,
-                              allowance_minutes: int = LATE_ALLOWANCE_MINUTES, available_now: bool = True):
-    """Hourly counted press rejects, each hour emitted once; late rejects appended separately.
-
-    Returns the two started queries (hourly counts, late rows).
-    """
-    streams = {"press_files": press}
+def run_press_reject_stream(press: DataFrame, output: str, late_output: str, checkpoint: str,
+                            allowance_minutes: int = LATE_ALLOWANCE_MINUTES) -> None:
+    """Hourly counted press rejects of everything delivered, each hour emitted once; late rejects apart."""
     source = (press_source(),)
 
     def emit(final: DataFrame) -> None:
-        hours = final.groupBy("window_end").agg(F.sum("fail_count").cast("long").alias("fail_count")).persist()
-        try:
-            if hours.count() > 0:
-                write_partitioned(hours, output, ["window_end"])
-        finally:
-            hours.unpersist()
-
-    step = ClosingWindows(os.path.join(checkpoint, "hours", "windows"), emit, None, allowance_minutes)
-    hours = _start(stream_failure_rows(streams, source), os.path.join(checkpoint, "hours", "stream"), step,
-                   available_now)
-    rows = windowed(stream_failure_rows({"press_files": press}, source), None)
-    late_rows = late(rows, allowance_minutes).select("window_end", "row_id", "arrival_time")
-    w2 = late_rows.writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", os.path.join(checkpoint, "late"))
-    w2 = w2.trigger(availableNow=True) if available_now else w2.trigger(processingTime="1 minute")
-    return hours, w2.start(late_output)
+        hours = final.groupBy("window_end").agg(F.sum("fail_count").cast("long").alias("fail_count"))
+        write_partitioned(hours, output, ["window_end"])
+
+    step = ClosingWindows(os.path.join(checkpoint, "windows"), emit, [s.origin for s in source],
+                          allowance_minutes=allowance_minutes, late_output=late_output)
+    rows = stream_failure_rows({"press_files": press}, source)
+    _start(rows, os.path.join(checkpoint, "stream"), step, True).awaitTermination()
+    step.close_delivered(rows.sparkSession)
 
 
 def press_reject_hours(spark: SparkSession, output: str, late_output: str) -> DataFrame:

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from faultline.operators.counts import press_source
 from faultline.plans import alarm_state
 from faultline.sources import ingest
+from faultline.sources.tables import SCHEMAS
 from faultline.streaming import reports as stream_reports
 from faultline.streaming import state as stream_state
 from faultline.streaming.sources import read_stream
@@ -29,10 +33,9 @@ def _deliver(small_dir, landing, first, last):
 def test_report_stream_one_file_per_batch_equals_final_result(spark, small_dir, scratch):
     landing = os.path.join(scratch, "landing")
     _deliver(small_dir, landing, 0, None)
-    query = stream_reports.start_report_stream(_streams(spark, landing), os.path.join(scratch, "out"),
-                                               os.path.join(scratch, "ck"))
-    query.awaitTermination()
-    assert len(query.recentProgress) > 3
+    stream_reports.run_report_stream(_streams(spark, landing), os.path.join(scratch, "out"),
+                                     os.path.join(scratch, "ck"))
+    assert len(os.listdir(os.path.join(scratch, "ck", "stream", "commits"))) > 3
     got = stream_reports.read_reports(spark, os.path.join(scratch, "out")).select(*REPORT_COLUMNS)
     assert_same_rows(got, duck(small_dir).execute(stream_reports.REPORT_STREAM_RUN_SQL).fetchall())
 
@@ -41,22 +44,63 @@ def test_report_stream_restart_neither_loses_nor_repeats_windows(spark, small_di
     landing = os.path.join(scratch, "landing")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     _deliver(small_dir, landing, 0, 9)
-    stream_reports.start_report_stream(_streams(spark, landing), out, ck).awaitTermination()
+    stream_reports.run_report_stream(_streams(spark, landing), out, ck)
     first = stream_reports.read_reports(spark, out).count()
     _deliver(small_dir, landing, 10, None)
-    stream_reports.start_report_stream(_streams(spark, landing), out, ck).awaitTermination()
+    stream_reports.run_report_stream(_streams(spark, landing), out, ck)
     got = stream_reports.read_reports(spark, out).select(*REPORT_COLUMNS)
     expected = duck(small_dir).execute(stream_reports.REPORT_STREAM_RUN_SQL).fetchall()
     assert 0 < first < len(expected)
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("ahead", ["scada_alarms", "press_files"])
+def test_table_delivered_days_ahead_loses_no_row(spark, small_dir, scratch, ahead):
+    """One table's files arrive several batches before the other's files of the same days."""
+    landing, out, late = (os.path.join(scratch, n) for n in ("landing", "out", "late"))
+    _deliver(small_dir, landing, 0, None)
+    streams = {t: read_stream(spark, os.path.join(landing, t), t, max_files_per_trigger=9 if t == ahead else 3)
+               for t in ("scada_alarms", "press_files")}
+    stream_reports.run_report_stream(streams, out, os.path.join(scratch, "ck"), late_output=late)
+    con = duck(small_dir)
+    assert_same_rows(stream_reports.read_reports(spark, out).select(*REPORT_COLUMNS),
+                     con.execute(stream_reports.REPORT_STREAM_RUN_SQL).fetchall())
+    assert_same_rows(spark.read.parquet(late).select(*stream_reports.LATE_COLUMNS),
+                     con.execute(stream_reports.STREAM_LATE_QUARANTINE_SQL).fetchall())
+
+
+def test_rows_of_emitted_hours_go_to_the_late_table(spark, small_dir, scratch):
+    """Press files that come a run after their hours were reported are set aside, not lost."""
+    landing, out, late, ck = (os.path.join(scratch, n) for n in ("landing", "out", "late", "ck"))
+    source = {t: os.path.join(small_dir, f"{t}.parquet") for t in ("scada_alarms", "press_files")}
+    deliver_by_day(source["scada_alarms"], "scada_alarms", os.path.join(landing, "scada_alarms"))
+    os.makedirs(os.path.join(landing, "press_files"))
+    stream_reports.run_report_stream(_streams(spark, landing), out, ck, late_output=late)
+    before = stream_reports.read_reports(spark, out).collect()
+    deliver_by_day(source["press_files"], "press_files", os.path.join(landing, "press_files"), 0, 5)
+    stream_reports.run_report_stream(_streams(spark, landing), out, ck, late_output=late)
+    assert sorted(map(str, stream_reports.read_reports(spark, out).collect())) == sorted(map(str, before))
+    delivered = spark.read.schema(SCHEMAS["press_files"]).parquet(os.path.join(landing, "press_files"))
+    qualifying = press_source().rows({"press_files": delivered}).where("event_time is not null").count()
+    assert qualifying > 0
+    assert spark.read.parquet(late).where("source_table = 'press_files'").count() == qualifying
+
+
+def test_stream_job_called_again_adds_nothing(spark, small_dir, scratch):
+    from faultline import jobs
+
+    first = jobs.report_stream_run(spark, small_dir, output=scratch).collect()
+    late = spark.read.parquet(os.path.join(scratch, "late_rows")).count()
+    assert sorted(map(str, jobs.report_stream_run(spark, small_dir, output=scratch).collect())) == sorted(map(str, first))
+    assert spark.read.parquet(os.path.join(scratch, "late_rows")).count() == late
+
+
 def test_shift_stream_batched_equals_final_result(spark, small_dir, scratch):
     landing = os.path.join(scratch, "landing")
     _deliver(small_dir, landing, 0, None)
     out = os.path.join(scratch, "out")
-    stream_reports.start_report_stream(_streams(spark, landing), out, os.path.join(scratch, "ck"),
-                                       **stream_reports.SHIFT_STREAM_DEFAULTS).awaitTermination()
+    stream_reports.run_report_stream(_streams(spark, landing), out, os.path.join(scratch, "ck"),
+                                     **stream_reports.SHIFT_STREAM_DEFAULTS)
     got = stream_reports.read_reports(spark, out).select(
         "window_start", "window_end", "rank", "fail_count", "station_name", "parameter_name")
     assert_same_rows(got, duck(small_dir).execute(stream_reports.SHIFT_STREAM_SQL).fetchall())
