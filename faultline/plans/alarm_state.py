@@ -9,28 +9,27 @@ nothing.
 The latest message per alarm is a ``max_by`` aggregation, reduced map-side,
 so an alarm with many messages never gathers them in one task.
 
-On files, the state table is partitioned by a hash bucket of ``alarm_id``.
-A merge reads only the buckets its messages fall in, computes their new
-content and overwrites exactly those bucket partitions (dynamic partition
-overwrite); untouched buckets are never rewritten.  Because the
-merge is idempotent, a merge interrupted part-way (some buckets replaced,
-others not) is completed by running it again, and a streaming retry of the
-same micro-batch leaves the same table.
+On files, the state is kept as versions and changes: every merge writes only
+its own messages, as a new numbered folder of ``changes``, and every
+``COMPACT_EVERY`` merges the latest messages so far are written as a new
+numbered folder of ``versions``.  Readers take the newest complete version
+and the complete changes after it.  Nothing is overwritten, so a stop at any
+step loses nothing: an unfinished folder lacks its success marker and is
+ignored, and messages merged again by a retry change nothing.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faultline.config import DEFAULT_AS_OF
 from faultline.functions.text import station_from_source
 from faultline.functions.time import add_hours, micros_between, ntz
-from faultline.session import path_exists
-from faultline.sources.sinks import write_partitioned
+from faultline.session import list_names, path_exists
 from faultline.sources.tables import SCADA_ALARMS
 
 STATE_COLUMNS = tuple(f.name for f in SCADA_ALARMS.fields)
@@ -65,41 +64,45 @@ def active_alarms_at(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> Da
                          "alarm_description", "alarm_priority_desc", "activated_at")
 
 
-# Hash buckets of the state table: a merge rewrites only the buckets its messages touch.
-STATE_BUCKETS = 64
+# Merges between two versions of the state table.
+COMPACT_EVERY = 50
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(F.col("alarm_id")), F.lit(STATE_BUCKETS)).cast("int")
+def _numbered(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """The numbered folders under ``folder`` and whether each is complete."""
+    return {int(name): path_exists(spark, os.path.join(folder, name, "_SUCCESS"))
+            for name in list_names(spark, folder) if name.isdigit()}
+
+
+def _state_files(spark: SparkSession, state_path: str) -> tuple[int, list[str]]:
+    """Number of the newest complete version (-1: none) and the folders that make up the state."""
+    versions, changes = os.path.join(state_path, "versions"), os.path.join(state_path, "changes")
+    version = max((n for n, complete in _numbered(spark, versions).items() if complete), default=-1)
+    folders = [os.path.join(versions, str(version))] if version >= 0 else []
+    later = (n for n, complete in _numbered(spark, changes).items() if complete and n > version)
+    return version, folders + [os.path.join(changes, str(n)) for n in sorted(later)]
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
     """The state table, or None while nothing has been merged."""
-    if not path_exists(spark, state_path):
-        return None
-    schema = T.StructType(list(SCADA_ALARMS.fields) + [T.StructField("bucket", T.IntegerType())])
-    return spark.read.schema(schema).parquet(state_path).select(*STATE_COLUMNS)
-
-
-def merge_into_state(spark: SparkSession, state_path: str, messages: DataFrame) -> None:
-    """Merge ``messages`` into the state table at ``state_path``, rewriting only the touched buckets."""
-    incoming = messages.select(*STATE_COLUMNS).where(F.col("alarm_id").isNotNull()).withColumn("bucket", _bucket())
-    incoming = incoming.persist()
-    try:
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        combined = incoming.drop("bucket")
-        if path_exists(spark, state_path):
-            schema = T.StructType(list(SCADA_ALARMS.fields) + [T.StructField("bucket", T.IntegerType())])
-            current = spark.read.schema(schema).parquet(state_path).where(F.col("bucket").isin(touched))
-            combined = current.select(*STATE_COLUMNS).unionByName(combined)
-        # A dynamic partition overwrite stages its output and replaces the touched buckets only when
-        # the job commits, after every task has read them, so reading and overwriting one table is safe.
-        merged = latest_messages(combined).withColumn("bucket", _bucket())
-        write_partitioned(merged, state_path, ["bucket"], rebalance=True)
-    finally:
-        incoming.unpersist()
+    _, folders = _state_files(spark, state_path)
+    return latest_messages(spark.read.schema(SCADA_ALARMS).parquet(*folders)) if folders else None
+
+
+def merge_into_state(spark: SparkSession, state_path: str, messages: DataFrame,
+                     compact_every: int = COMPACT_EVERY) -> None:
+    """Merge ``messages`` into the state table at ``state_path``; one writer at a time.
+
+    A new version numbered ``n`` holds all changes up to ``n``.
+    """
+    changes = os.path.join(state_path, "changes")
+    number = max(_numbered(spark, changes), default=-1) + 1
+    incoming = messages.select(*STATE_COLUMNS).where(F.col("alarm_id").isNotNull())
+    incoming.write.parquet(os.path.join(changes, str(number)))
+    version, _ = _state_files(spark, state_path)
+    if number - version >= compact_every:
+        # A version whose writing was stopped is written anew.
+        read_state(spark, state_path).write.mode("overwrite").parquet(os.path.join(state_path, "versions", str(number)))
 
 
 # ---------------------------------------------------------------------------

@@ -1,10 +1,9 @@
 """Continuous alarm state: merge each micro-batch of alarm messages into the state table.
 
-Each batch is merged into the bucketed state table (latest message per
-alarm wins; only the buckets the batch touches are rewritten).  The merge
-is idempotent, so a batch retried after a failure, before the streaming
-checkpoint committed it, leaves the same table: a restart neither loses nor
-double-applies a batch.
+Each batch is added to the state table as its own change (latest message per
+alarm wins).  The merge is idempotent, so a batch retried after a failure,
+before the streaming checkpoint committed it, leaves the same state: a restart
+neither loses nor double-applies a batch.
 """
 
 from __future__ import annotations

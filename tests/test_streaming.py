@@ -162,6 +162,31 @@ def test_alarm_state_merge_in_any_order_and_twice_gives_the_same_table(spark, sm
         alarm_state.ALARM_STATE_UPSERT_SQL).fetchall())
 
 
+def test_alarm_state_survives_a_stop_at_any_step(spark, small_dir, scratch):
+    """A stop leaves a change or version folder without its success marker; the rows come again with the retry."""
+    from pyspark.sql import functions as F
+
+    from faultline.sources.tables import load_tables
+
+    messages = load_tables(spark, small_dir)["scada_alarms"]
+    state = os.path.join(scratch, "state")
+    for part in range(3):
+        share = messages.where(F.pmod("alarm_id", F.lit(3)) == part)
+        alarm_state.merge_into_state(spark, state, share, compact_every=2)
+    assert os.listdir(os.path.join(state, "versions")) == ["1"]
+    files_before = set(os.listdir(os.path.join(state, "changes", "0")))
+    expected = duck(small_dir).execute(alarm_state.ALARM_STATE_UPSERT_SQL).fetchall()
+    assert_same_rows(alarm_state.read_state(spark, state), expected)
+
+    os.remove(os.path.join(state, "versions", "1", "_SUCCESS"))
+    assert_same_rows(alarm_state.read_state(spark, state), expected)
+    os.remove(os.path.join(state, "changes", "2", "_SUCCESS"))
+    assert alarm_state.read_state(spark, state).count() < len(expected)
+    alarm_state.merge_into_state(spark, state, messages.where(F.pmod("alarm_id", F.lit(3)) == 2), compact_every=2)
+    assert_same_rows(alarm_state.read_state(spark, state), expected)
+    assert set(os.listdir(os.path.join(state, "changes", "0"))) == files_before
+
+
 def test_stream_reports_on_odd_tables(spark, odd_dir):
     from faultline import jobs
 
