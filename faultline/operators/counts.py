@@ -29,14 +29,12 @@ from faultline.config import (
 )
 from faultline.functions.text import station_from_source
 from faultline.operators.filters import (
-    date_window,
     line_match,
     location_match,
     priority_match,
     reject_match,
-    time_window,
+    within,
 )
-from faultline.sources.tables import EVENT_DATE
 
 @dataclass(frozen=True)
 class FailureSource:
@@ -62,10 +60,7 @@ class FailureSource:
         df = tables[self.table]
         cond = self.predicate()
         if start is not None or end is not None:
-            cond = cond & time_window(self.event_time, start, end)
-            date_col = EVENT_DATE.get(self.table)
-            if date_col in df.columns:
-                cond = cond & date_window(date_col, start, end)
+            cond = cond & within(self.table, df.columns, start, end)
         return df.where(cond).select(
             F.col(self.event_time).alias("event_time"),
             F.col(self.arrival_time).alias("arrival_time"),

@@ -8,13 +8,15 @@ scan as pushed filters; the case-folded line match runs right after the scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from faultline.config import LINE, PRESS_LINE, PRESS_SHOP, PRESS_STATION, PRIORITY_LEVELS, REJECT_MARKER
 from faultline.functions.text import contains_ignore_ascii_case
 from faultline.functions.time import ntz, to_datetime
+from faultline.sources.tables import EVENT_DATE, EVENT_TIME
 
 
 def line_match(line: str = LINE, column: str = "alarm_source_scada_short_name") -> Column:
@@ -57,22 +59,8 @@ def date_window(column: str, start: str | dt.datetime | None, end: str | dt.date
     return cond
 
 
-def filter_line(df: DataFrame, line: str = LINE) -> DataFrame:
-    return df.where(line_match(line))
-
-
-def filter_priority(df: DataFrame, levels: tuple[str, ...] = PRIORITY_LEVELS) -> DataFrame:
-    return df.where(priority_match(levels))
-
-
-def filter_location(df: DataFrame, shop: str = PRESS_SHOP, line: str = PRESS_LINE, station: str = PRESS_STATION) -> DataFrame:
-    return df.where(location_match(shop, line, station))
-
-
-def filter_rejects(df: DataFrame, marker: str = REJECT_MARKER) -> DataFrame:
-    return df.where(reject_match(marker))
-
-
-def filter_since(df: DataFrame, column: str, start, end=None) -> DataFrame:
-    """Rows strictly after ``start`` and, when given, at or before ``end``."""
-    return df.where(time_window(column, start, end))
+def within(table: str, columns: Sequence[str], start: str | dt.datetime | None,
+           end: str | dt.datetime | None) -> Column:
+    """``start < event time <= end`` for a plant table, with its date partitions pruned where it has them."""
+    cond = time_window(EVENT_TIME[table], start, end)
+    return cond & date_window(EVENT_DATE[table], start, end) if EVENT_DATE[table] in columns else cond

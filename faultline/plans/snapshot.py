@@ -54,7 +54,7 @@ from faultline.operators.counts import (
     press_source,
     station_totals,
 )
-from faultline.operators.filters import line_match, location_match, priority_match, reject_match, time_window
+from faultline.operators.filters import line_match, location_match, priority_match, reject_match, within
 from faultline.operators.frames import drop_zero_counts
 from faultline.operators.ranking import failure_order, pareto_order, rank_all, top_n, top_n_per_window
 
@@ -171,8 +171,9 @@ def run_reports(counts: DataFrame, as_of=DEFAULT_AS_OF, hourly_n: int = HOURLY_T
 def line_priority_alarms(tables: Mapping[str, DataFrame], start=DEFAULT_WINDOW_START, end=DEFAULT_AS_OF,
                          line: str = LINE, levels: tuple[str, ...] = PRIORITY_LEVELS) -> DataFrame:
     """The individual alarm rows behind the hourly alarm counts, for drill-down."""
-    cond = line_match(line) & priority_match(levels) & time_window("activated_at", start, end)
-    return tables["scada_alarms"].where(cond).select(
+    alarms = tables["scada_alarms"]
+    cond = line_match(line) & priority_match(levels) & within("scada_alarms", alarms.columns, start, end)
+    return alarms.where(cond).select(
         "alarm_id", "alarm_source_scada_short_name",
         station_from_source(F.col("alarm_source_scada_short_name")).alias("station_name"),
         "alarm_description", "alarm_priority_desc", "activated_at")
@@ -182,8 +183,9 @@ def press_reject_files(tables: Mapping[str, DataFrame], start=DEFAULT_WINDOW_STA
                        shop: str = PRESS_SHOP, line: str = PRESS_LINE, station: str = PRESS_STATION,
                        marker: str = REJECT_MARKER) -> DataFrame:
     """The individual rejected press files behind the press reject count, for drill-down."""
-    cond = location_match(shop, line, station) & reject_match(marker) & time_window("last_modified_at", start, end)
-    return tables["press_files"].where(cond).select(
+    files = tables["press_files"]
+    in_window = within("press_files", files.columns, start, end)
+    return files.where(location_match(shop, line, station) & reject_match(marker) & in_window).select(
         "file_id", "relative_path", "file_name", "product_serial", "last_modified_at")
 
 
@@ -216,7 +218,9 @@ def alarm_counts_sql_upper(spark, tables: Mapping[str, DataFrame], cutoff=DEFAUL
     lowered = line.translate(str.maketrans(ASCII_UPPER, ASCII_LOWER))
     escaped = "".join("!" + ch if ch in "%_!" else ch for ch in lowered)
     args = {"cutoff": to_datetime(cutoff).isoformat(sep=" "), "line_pattern": f"%{escaped}%"}
-    return run_sql(spark, ALARM_COUNT_QUERY, args, alarms=tables["scada_alarms"]).select(
+    alarms = tables["scada_alarms"]
+    alarms = alarms.where(within("scada_alarms", alarms.columns, cutoff, None))
+    return run_sql(spark, ALARM_COUNT_QUERY, args, alarms=alarms).select(
         F.col("COUNT").cast("long").alias("COUNT"), "STATION_NAME", "PARAMETER_NAME")
 
 
@@ -225,8 +229,9 @@ def hourly_report_all_lines(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF
     """The hourly top-``n`` alarm report for every line at once, line taken from the source tag."""
     start, end = lookback_window(as_of, HOURLY_LOOKBACK_HOURS)
     src = F.col("alarm_source_scada_short_name")
-    rows = tables["scada_alarms"].where(
-        priority_match(levels) & time_window("activated_at", start, end) & (tag_part_count(src) >= 3)
+    alarms = tables["scada_alarms"]
+    rows = alarms.where(
+        priority_match(levels) & within("scada_alarms", alarms.columns, start, end) & (tag_part_count(src) >= 3)
     ).select(
         ascii_upper(tag_part(src, 2)).alias("line_name"),
         station_from_source(src).alias("station_name"),

@@ -36,7 +36,7 @@ from faultline.functions.time import (
     plant_date,
 )
 from faultline.operators import joins
-from faultline.operators.filters import reject_match, time_window
+from faultline.operators.filters import reject_match, within
 from faultline.operators.frames import to_number
 from faultline.operators.ranking import pareto_order, rank_all
 from faultline.plans import snapshot
@@ -44,7 +44,9 @@ from faultline.plans import snapshot
 
 def _failures_in(tables: Mapping[str, DataFrame], as_of, lookback_hours: int, stations: Sequence[str]) -> DataFrame:
     start, end = lookback_window(as_of, lookback_hours)
-    return tables["unit_failures"].where(F.col("station_name").isin(*stations) & time_window("failed_at", start, end))
+    failures = tables["unit_failures"]
+    in_window = within("unit_failures", failures.columns, start, end)
+    return failures.where(F.col("station_name").isin(*stations) & in_window)
 
 
 def unique_serial_counts(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF,

@@ -12,8 +12,8 @@ Two loading disciplines:
   stop reads each file once; each micro-batch overwrites only its own
   ``ingest_batch`` partitions, so a retried batch never adds a copy;
 * rows keyed by an id (press files, unit failures): a load anti-joins the
-  incoming rows with the ids already in the table (on date and id, so only
-  the dates being loaded are read), so loading the same rows again adds
+  incoming rows with the ids already in the table, reading only the range of
+  dates being loaded, so loading the same rows again adds
   nothing and a rerun after a partial load completes it.
 """
 
@@ -62,8 +62,9 @@ def batch_writer(table: str, required: Sequence[str], event_col: str, date_col:
             valid, quarantined = split_valid(batch, required)
             tag = F.lit(batch_id).cast("long")
             write_partitioned(_with_date(valid, event_col, date_col).withColumn("ingest_batch", tag), valid_path,
-                              [date_col, "ingest_batch"])
-            write_partitioned(quarantined.withColumn("ingest_batch", tag), quarantine_path, ["ingest_batch"])
+                              [date_col, "ingest_batch"], rebalance=True)
+            write_partitioned(quarantined.withColumn("ingest_batch", tag), quarantine_path, ["ingest_batch"],
+                              rebalance=True)
         finally:
             batch.unpersist()
 
@@ -106,11 +107,11 @@ def load_keyed(spark: SparkSession, incoming: DataFrame, table: str, key: str, r
     valid, quarantined = split_valid(incoming.select(*[f.name for f in SCHEMAS[table].fields]), required)
     valid = _with_date(valid, event_col, date_col).dropDuplicates([key])
     if path_exists(spark, table_path):
+        first, last = incoming.agg(*[F.to_date(f(event_col)) for f in (F.min, F.max)]).first()
         existing = spark.read.schema(table_schema(table, T.StructField(date_col, T.DateType()))).parquet(
-            table_path).select(date_col, key)
+            table_path).where(F.col(date_col).between(F.lit(first), F.lit(last))).select(date_col, key)
         valid = valid.join(existing, [date_col, key], "left_anti")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    valid.repartition(tasks, date_col).write.mode("append").partitionBy(date_col).parquet(table_path)
+    write_partitioned(valid, table_path, [date_col], mode="append", rebalance=True)
 
     quarantined = quarantined.dropDuplicates([key])
     if path_exists(spark, quarantine_path):

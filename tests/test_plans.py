@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from faultline import jobs
+from faultline.plans import snapshot
 
 
 def _plan(df) -> str:
@@ -48,9 +51,7 @@ def test_history_reports_read_only_the_materialised_hourly_counts(spark, small_d
 
 
 def test_reports_over_date_partitioned_tables_prune_partitions(spark, small_dir, scratch):
-    import os
 
-    from faultline.plans import snapshot
     from faultline.sources.tables import EVENT_DATE, load_tables, read_table
 
     plant = os.path.join(scratch, "plant")
@@ -65,3 +66,28 @@ def test_reports_over_date_partitioned_tables_prune_partitions(spark, small_dir,
     plan = _formatted(partitioned)
     assert "PartitionFilters: [isnotnull(activated_date" in plan and "activated_date" in plan
     assert "PartitionFilters: [isnotnull(modified_date" in plan
+
+
+def test_windowed_reports_prune_date_partitions(spark, small_dir, scratch):
+    """Tables stored by event date are read only for the days of the window."""
+    from faultline.plans import units
+    from faultline.sources.tables import EVENT_DATE, EVENT_TIME, load_tables, read_table
+
+    plant = os.path.join(scratch, "plant")
+    for table, event in EVENT_TIME.items():
+        df = read_table(spark, small_dir, table)
+        df.withColumn(EVENT_DATE[table], df[event].cast("date")).write.partitionBy(EVENT_DATE[table]).parquet(
+            os.path.join(plant, table))
+    tables = load_tables(spark, plant)
+    for report, table in (
+        (snapshot.line_priority_alarms(tables), "scada_alarms"),
+        (snapshot.press_reject_files(tables), "press_files"),
+        (snapshot.hourly_report_all_lines(tables), "scada_alarms"),
+        (snapshot.alarm_counts_sql_upper(spark, tables), "scada_alarms"),
+        (units.unique_serial_counts(tables), "unit_failures"),
+        (units.override_station_counts(tables), "unit_failures"),
+        (units.origin_counts(tables), "unit_failures"),
+        (units.origin_report(tables), "unit_failures"),
+        (units.origin_report_shift(tables), "unit_failures"),
+    ):
+        assert f"PartitionFilters: [isnotnull({EVENT_DATE[table]}" in _formatted(report)
