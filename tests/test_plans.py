@@ -51,7 +51,6 @@ def test_history_reports_read_only_the_materialised_hourly_counts(spark, small_d
 
 
 def test_reports_over_date_partitioned_tables_prune_partitions(spark, small_dir, scratch):
-
     from faultline.sources.tables import EVENT_DATE, load_tables, read_table
 
     plant = os.path.join(scratch, "plant")
