@@ -90,6 +90,8 @@ class PieceEncoder:
         lengths = self._ends[where + 1] - begins
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self._ids[np.repeat(begins - ends[:-1], lengths) + np.arange(ends[-1])]
+        # The look-up's tables are large and short-lived; a worker that kept them would crowd its executor.
+        pa.default_memory_pool().release_unused()
         return ids, ends[np.searchsorted(starts, offsets)]
 
 
