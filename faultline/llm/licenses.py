@@ -5,58 +5,90 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence notices as they appear in texts, by SPDX identifier.
-TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-            "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-            "conditions:"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-)
-
-
-def word_pairs(texts: Column) -> Column:
-    """For each text of an array, the distinct hashes of adjacent words, ignoring case and punctuation."""
-    words = F.transform(texts, lambda t: F.split(F.trim(F.regexp_replace(F.lower(t), r"[^\p{L}\p{N}]+", " ")), " "))
-    return F.transform(words, lambda ws: F.array_distinct(F.transform(
-        F.slice(ws, 2, F.size(ws)), lambda w, i: F.xxhash64(F.get(ws, i), w))))
+from faultline.llm.license_texts import TEMPLATES
+
+
+def _words(text: Column) -> Column:
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def word_pairs(text: Column) -> Column:
+    """Hashes of a text's adjacent words in their order, ignoring case and punctuation."""
+    return F.transform(F.array(text), lambda t: F.transform(F.array(_words(t)), lambda ws: F.transform(
+        F.slice(ws, 2, F.size(ws)), lambda w, i: F.xxhash64(F.get(ws, i), w)))[0])[0]
+
+
+def _runs(pairs: Column, template: Column, least: float) -> Column:
+    """The runs of ``pairs`` that reach ``least`` with a template, as ``apart, shared, license, start, end``.
+
+    A pair that the template holds never lowers the coefficient of a run
+    beside it.  So runs need to begin and end only where the template's pairs
+    do, or where their order in the template breaks off.
+    """
+    own, reach = template["pairs"], template["reach"]
+
+    def of_places(places: Column) -> Column:
+        def place(i):
+            return F.coalesce(F.get(places, i), F.lit(0))
+
+        def held(part):
+            return F.size(F.array_intersect(part, own))
+
+        def from_start(s: Column) -> Column:
+            ends = F.filter(F.sequence(s, F.least(s + reach, F.size(pairs)) - 1),
+                            lambda e: (place(e) > 0) & ((place(e + 1) == 0) | (place(e + 1) <= place(e))))
+
+            def run(e):
+                part = F.slice(pairs, s + 1, e - s + 1)
+                dice = 2 * held(part) / (F.size(F.array_distinct(part)) + F.size(own))
+                return F.struct((-dice).alias("apart"), (-held(part)).alias("shared"),
+                                template["license"].alias("license"), s.alias("start"), e.alias("end"))
+            return F.filter(F.transform(ends, run), lambda r: r["apart"] <= -least)
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda s: (place(s) > 0) & (
+            (s == 0) | (place(s - 1) == 0) | (place(s - 1) >= place(s))))
+        # A run has no fewer pairs than it shares.
+        starts = F.filter(starts, lambda s: held(F.slice(pairs, s + 1, reach)) >= template["needed"])
+        return F.flatten(F.transform(starts, from_start))
+
+    places = F.transform(pairs, lambda p: F.array_position(own, p).cast("int"))
+    return F.transform(F.array(places), of_places)[0]
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
-    """``doc_id, line, license, dice`` for each line that is a licence notice; line 0 is the whole text.
+    """``doc_id, line, license, dice`` for each licence notice; ``line`` is the one it begins in, from 1.
 
-    Two sets of sizes a and b reach ``least`` only if b lies between
-    ``a * least / (2 - least)`` and its inverse, so other templates are not
-    compared.  A line gets its likest template, the first by name among equals.
+    A notice is a run of words, within a line or over several, whose distinct
+    word pairs reach ``least`` with those of a template.  Of runs that overlap,
+    the likest stays, then the one that shares more, then the first by name.
     Documents without notices, and null or empty texts, give no rows.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(list(dict.fromkeys(templates)), "license string, template string")
-    known = known.withColumn("pairs", word_pairs(F.array("template"))[0])
-    known = known.select("license", "template", F.size("pairs").alias("b"), F.explode("pairs").alias("pair"))
-    low, high = least / (2 - least), (2 - least) / least
-    largest = max(len(text.split()) for _, text in templates) * 2 * high
-
-    lines = F.split("text", "\n")
-    lines = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(lines)
-    # A line with far more characters than the longest template is no notice.
-    lines = F.transform(lines, lambda t: F.when(F.char_length(t) <= int(largest * 20), t).otherwise(""))
-    found = docs.where("text is not null").select("doc_id", F.posexplode(F.arrays_zip(
-        lines.alias("text"), word_pairs(lines).alias("pairs"))).alias("line", "l"))
-    found = found.select("doc_id", "line", F.size("l.pairs").alias("a"), F.explode("l.pairs").alias("pair"))
-    # The templates are a few hundred pairs, whatever the corpus.
-    shared = found.join(F.broadcast(known), "pair").where((F.col("b") >= F.col("a") * low) & (F.col("b") <= F.col("a") * high))
-    dice = 2 * F.count("*") / (F.first("a") + F.first("b"))
-    alike = shared.groupBy("doc_id", "line", "license", "template").agg(dice.alias("dice")).where(F.col("dice") >= least)
-    best = alike.groupBy("doc_id", "line").agg(F.min(F.struct((-F.col("dice")).alias("d"), "license")).alias("m"))
-    return best.select("doc_id", "line", F.col("m.license").alias("license"), (-F.col("m.d")).alias("dice"))
+    known = known.select("license", word_pairs(F.col("template")).alias("pairs"))
+    # A run of up to one and a half times the template's words may be widened by the template's pairs on either side.
+    known = known.select(F.struct(
+        "license", F.array_distinct("pairs").alias("pairs"), (4 * F.size("pairs")).alias("reach"),
+        F.ceil(F.size(F.array_distinct("pairs")) * least / (2 - least) - 1e-9).cast("int").alias("needed")).alias("t"))
+    known = known.agg(F.collect_list("t").alias("templates"))
+    known = known.withColumn("every", F.array_distinct(F.flatten("templates.pairs")))
+
+    # Everything happens within a document's row, so neither its size nor its id matters to others.
+    found = docs.where("text is not null").select("doc_id", "text", word_pairs(F.col("text")).alias("pairs"))
+    found = found.crossJoin(F.broadcast(known))
+    found = found.select("doc_id", "text", "pairs", "templates", F.array_intersect("pairs", "every").alias("some"))
+    found = found.select("doc_id", "text", "pairs", F.filter("templates", lambda t: (F.size("some") >= t["needed"]) & (
+        F.size(F.array_intersect("some", t["pairs"])) >= t["needed"])).alias("alike"))
+    found = found.select("doc_id", "text", F.array_sort(F.flatten(F.transform(
+        "alike", lambda t: _runs(F.col("pairs"), t, least)))).alias("runs"))
+    apart = F.aggregate("runs", F.slice("runs", 1, 0), lambda kept, r: F.when(
+        F.exists(kept, lambda k: (k["start"] <= r["end"]) & (k["end"] >= r["start"])), kept).otherwise(
+        F.concat(kept, F.array(r))))
+    found = found.select("doc_id", "text", apart.alias("runs"))
+    line_of_word = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.array_repeat(
+        i + 1, F.size(F.array_remove(_words(line), "")))))
+    found = found.select("doc_id", F.when(F.size("runs") > 0, F.transform(F.array(line_of_word), lambda lines: F.transform(
+        "runs", lambda r: F.struct(F.get(lines, r["start"]).alias("line"), r["license"].alias("license"),
+                                   (-r["apart"]).alias("dice"))))[0]).alias("notices"))
+    # An outer explode keeps the optimizer from computing the notices a second time in a filter of its own.
+    return found.select("doc_id", F.explode_outer("notices").alias("n")).where("n is not null").select("doc_id", "n.*")

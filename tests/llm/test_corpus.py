@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -128,6 +129,18 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "Apache-2.0")}
 
 
+def test_license_notices_over_several_lines(spark):
+    # Made-up documents around the usual wording of licences.
+    mit = textwrap.fill(max((t for name, t in licenses.TEMPLATES if name == "MIT"), key=len), 78)
+    rows = [(1, f"MIT License\n\nCopyright (c) 2020 A. Nobody\n\n{mit}\n"),
+            (2, "import os\n# " + mit.replace("\n", "\n# ") + "\nprint(os.name)\n" * 3000),
+            (3, "Some words first. Released under\nthe MIT License. Licensed under the Apache\nLicense, Version 2.0."),
+            (None, "one\ntwo, licensed\nunder CC BY 4.0"), (5, "the license of this software\nis for the authors to choose")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.line, r.license, r.dice) for r in found) == [
+        (0, 2, "CC-BY-4.0", 1.0), (1, 5, "MIT", 1.0), (2, 2, "MIT", 1.0), (3, 1, "MIT", 1.0), (3, 2, "Apache-2.0", 1.0)]
+
+
 def test_classifiers_learn_and_handle_odd_texts(spark, docs):
     # Made-up texts in two "languages", half of them shouted.
     rng = np.random.default_rng(3)
