@@ -141,6 +141,20 @@ def test_license_notices_over_several_lines(spark):
         (0, 2, "CC-BY-4.0", 1.0), (1, 5, "MIT", 1.0), (2, 2, "MIT", 1.0), (3, 1, "MIT", 1.0), (3, 2, "Apache-2.0", 1.0)]
 
 
+@pytest.mark.parametrize("name, text", [
+    ("LicenseRef-All-rights-reserved", "(c) 2020 A. Nobody. All rights reserved."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL "
+                "was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007")])
+def test_each_common_license_is_known(spark, name, text):
+    docs = spark.createDataFrame([(1, f"Made up for the test.\n{text}\nMore text.")], "doc_id long, text string")
+    assert [(r.line, r.license) for r in licenses.find_licenses(docs).collect()] == [(2, name)]
+
+
 def test_classifiers_learn_and_handle_odd_texts(spark, docs):
     # Made-up texts in two "languages", half of them shouted.
     rng = np.random.default_rng(3)
