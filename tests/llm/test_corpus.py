@@ -155,6 +155,13 @@ def test_each_common_license_is_known(spark, name, text):
     assert [(r.line, r.license) for r in licenses.find_licenses(docs).collect()] == [(2, name)]
 
 
+def test_license_notices_in_very_long_lines(spark):
+    notice = "Released under the MIT License. "
+    rows = [(1, notice * 300), (2, notice + "=" * 20_000), (3, "word " * 9_000 + notice + "word " * 9_000)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("doc_id", "license").count()
+    assert {tuple(r) for r in found.collect()} == {(1, "MIT", 300), (2, "MIT", 1), (3, "MIT", 1)}
+
+
 def test_classifiers_learn_and_handle_odd_texts(spark, docs):
     # Made-up texts in two "languages", half of them shouted.
     rng = np.random.default_rng(3)
