@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.llm import exact_dedup, jobs, pooled_model, shingle_join
+from faultline.llm.document_ids import own_ids
 from faultline.session import materialize
 
 
@@ -21,13 +22,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text stays."""
-    return exact_dedup.drop_copies(docs)
+    """One document of each text stays; documents without an id get one."""
+    return exact_dedup.drop_copies(own_ids(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies stays."""
-    return shingle_join.drop_near_copies(docs)
+    return shingle_join.drop_near_copies(own_ids(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.llm.document_ids import own_ids
 from faultline.session import materialize
 
 
@@ -53,8 +54,10 @@ def copy_groups(docs: DataFrame, hash_of: Callable[[Column], Column] = md5_hash)
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns: of equal texts the one with the largest ``doc_id``.
 
-    Of rows that repeat a ``doc_id``, one stays.
+    Of rows that repeat both ``doc_id`` and text, one stays; different texts
+    that share an id all stay, under ids of their own.
     """
+    docs = own_ids(docs.where("doc_id is not null"))
     kept = copy_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
     return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi").dropDuplicates(["doc_id"])
 

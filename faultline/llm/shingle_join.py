@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.components import components
+from faultline.llm.document_ids import own_ids
 from faultline.llm.text_hashing import lower_ascii, mix, run_hashes, words
 from faultline.llm.word_encoder import text_buffer
 from faultline.session import materialize
@@ -374,7 +375,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents that stay, with all their columns: of each group the one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id``, one stays.
+    Of rows that repeat both ``doc_id`` and text, one stays; different texts
+    that share an id are compared under ids of their own.
     """
+    docs = own_ids(docs.where("doc_id is not null"))
     kept = near_copies(docs, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id"))
     return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi").dropDuplicates(["doc_id"])

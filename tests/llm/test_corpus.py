@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from faultline.llm import (chat_format, exact_dedup, fingerprints, language_id, licenses, packing, pooled_model, quality,
                            sentencepiece_codec, shingle_join, token_files)
 from faultline.llm.word_encoder import WordEncoder
@@ -52,6 +53,20 @@ def test_copy_groups_with_and_without_hash_collisions(docs, hash_of):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i in want if want[i][2]}
 
 
+def test_texts_with_shared_or_missing_ids_stay(spark):
+    rows = [(1, "one text"), (1, "one text"), (1, "another text"), (1, None), (2, "a third"), (None, "a fourth"),
+            (None, "a fifth"), (3, "a fifth")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for drop in exact_dedup.drop_copies, shingle_join.drop_near_copies:
+        named = drop(docs).collect()
+        assert sorted(r.text or "" for r in named) == ["", "a fifth", "a third", "another text", "one text"]
+        assert len({r.doc_id for r in named}) == 5
+    for stage in corpus_pipeline.remove_exact_copies, corpus_pipeline.remove_near_copies:
+        named = stage(spark, docs, "").collect()
+        assert sorted(r.text or "" for r in named) == ["", "a fifth", "a fourth", "a third", "another text", "one text"]
+        assert len({r.doc_id for r in named}) == 6
+
+
 def test_near_copies_match_brute_force(docs):
     sets = {}
     for i, t in enumerate(TEXTS):
