@@ -88,6 +88,11 @@ def test_ewma_matches_the_recurrence(spark, small_dir):
             assert count == x and math.isclose(ewma, level, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_ewma_runs_without_python(spark, small_dir):
+    smoothed = monitoring.station_failure_ewma(load_tables(spark, small_dir))
+    assert "Pandas" not in smoothed._jdf.queryExecution().toString()
+
+
 def _within_rank(values, value, q):
     ordered = sorted(values)
     n = len(ordered)
