@@ -1,6 +1,6 @@
 """Token ids in compact binary files, in document order.
 
-Each file is one segment and stands alone:
+Each file holds one or more segments.  A segment stands alone:
 
 * header of little-endian integers: magic, segment number, documents, ids, blocks;
 * per document its id and its number of ids;
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,12 @@ def pack_block(ids: np.ndarray) -> bytes:
             + ids[out].astype("<u4").tobytes())
 
 
+def block_size(data: memoryview, n: int) -> int:
+    """Bytes taken by the block of ``n`` ids at the start of ``data``."""
+    _, width, outliers = _BLOCK_HEAD.unpack_from(data)
+    return _BLOCK_HEAD.size + -(-n * width // 8) + 6 * outliers
+
+
 def unpack_block(data: memoryview, n: int) -> np.ndarray:
     """The ``n`` ids of the block at the start of ``data``."""
     low, width, outliers = _BLOCK_HEAD.unpack_from(data)
@@ -70,8 +77,8 @@ def write_segment(number: int, doc_ids: np.ndarray, counts: np.ndarray, ids: np.
                      counts.astype("<u8").tobytes(), starts.astype("<u8").tobytes(), *blocks])
 
 
-def read_segment(data: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Segment number, document ids, numbers of ids, and all ids."""
+def read_segment(data: memoryview) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, int]:
+    """Segment number, document ids, numbers of ids, and all ids of the segment that ``data`` begins with, and its size."""
     magic, number, n_docs, n_ids, n_blocks = _HEADER.unpack_from(data)
     if magic != _MAGIC:
         raise ValueError("not a token segment")
@@ -80,15 +87,28 @@ def read_segment(data: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     counts = np.frombuffer(data, "<u8", n_docs, at + 8 * n_docs).astype(np.int64)
     at += 16 * n_docs
     starts = np.frombuffer(data, "<u8", n_blocks, at).tolist()
-    view = memoryview(data)[at + 8 * n_blocks:]
+    view = data[at + 8 * n_blocks:]
     blocks = [unpack_block(view[s:], min(BLOCK, n_ids - i * BLOCK)) for i, s in enumerate(starts)]
-    return number, doc_ids, counts, np.concatenate(blocks) if blocks else np.empty(0, np.uint32)
+    size = at + 8 * n_blocks
+    if blocks:
+        size += starts[-1] + block_size(view[starts[-1]:], n_ids - (n_blocks - 1) * BLOCK)
+    return number, doc_ids, counts, np.concatenate(blocks) if blocks else np.empty(0, np.uint32), size
+
+
+def read_segments(data: memoryview) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each segment of a file in turn."""
+    while len(data):
+        *segment, size = read_segment(data)
+        yield tuple(segment)
+        data = data[size + 1:]  # a line feed follows
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, segment_docs: int = 1000) -> None:
+def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, segment_docs: int = 1000,
+                      file_segments: int = 64) -> None:
     """Write all documents' ids, each followed by ``end_id``, to segments in ascending ``doc_id`` order.
 
-    A segment holds up to ``segment_docs`` whole documents.  A null text is
+    A segment holds up to ``segment_docs`` whole documents, and a file up to
+    ``file_segments`` segments of one task: about 100 MB of prose by default.  A null text is
     empty.  Rows without ``doc_id`` have no place in the order and are left out.
     """
 
@@ -106,7 +126,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, s
     ordered = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = ordered.mapInArrow(segments, "value binary").select(F.col("value").cast("string"))
-    written.write.option("maxRecordsPerFile", 1).text(path)
+    written.write.option("maxRecordsPerFile", file_segments).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -114,8 +134,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column(0):
-                number, doc_ids, counts, ids = read_segment(content.as_py())
+            contents = (memoryview(content.as_buffer()) for content in batch.column(0))
+            for number, doc_ids, counts, ids in chain.from_iterable(map(read_segments, contents)):
                 ends = np.concatenate([[0], np.cumsum(counts)])
                 data = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer((4 * ends).astype(np.int32)),
                                                                         pa.py_buffer(ids)])

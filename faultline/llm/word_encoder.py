@@ -1,9 +1,10 @@
 """Token ids of whole texts from a ``tokenizers`` file, encoding each distinct word once.
 
 The supported vocabularies split a text before merging, and never across the
-start of a run of white space.  So texts are cut there, each distinct piece is
-encoded by the library once, and the ids are put together from that store.  On
-prose this takes a fraction of the time of encoding every text anew.
+start of a run of white space, nor between a letter and a punctuation mark.  So
+texts are cut there, each distinct piece is encoded by the library once, and the
+ids are put together from that store.  On prose this takes a fraction of the
+time of encoding every text anew.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_MARKS = np.zeros(256, bool)
+_MARKS[list(b".,;:!?")] = True
+
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and its n + 1 offsets into them; a null text is empty."""
@@ -24,13 +28,13 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """Places of spaces that start a run of white space.
+def _white_space_starts(data: np.ndarray, kinds: tuple[int, ...] = (32,)) -> np.ndarray:
+    """Places of ``kinds`` (ASCII codes of white space) that start a run of white space.
 
-    Wide white space in front of a space is looked for by its UTF-8 bytes;
+    Wide white space in front of them is looked for by its UTF-8 bytes;
     where in doubt there is no cut, which only makes a piece longer.
     """
-    at = np.flatnonzero(data == 32)
+    at = np.flatnonzero(np.isin(data, kinds))
     at = at[at > 2]
     one, two, three = data[at - 1], data[at - 2], data[at - 3]
     space = (one == 32) | ((one >= 9) & (one <= 13)) | ((two == 0xC2) & ((one == 0x85) | (one == 0xA0)))
@@ -38,30 +42,52 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return at[~(space | wide)]
 
 
+def _punctuation_after_letters(data: np.ndarray) -> np.ndarray:
+    """Places of common punctuation marks that follow a letter from a to z or one of Latin-1."""
+    at = np.flatnonzero(_MARKS[data])
+    at = at[at > 2]
+    one, two = data[at - 1], data[at - 2]
+    ascii_letter = (one < 128) & ((one | 32) >= 97) & ((one | 32) <= 122)
+    latin_letter = (two == 0xC3) & (one != 0x97) & (one != 0xB7)  # but for the signs of times and divided by
+    return at[ascii_letter | latin_letter]
+
+
 class PieceEncoder:
-    """Encodes texts to ids, keeping the ids of at most about ``max_pieces`` distinct pieces between calls.
+    """Encodes texts to ids, keeping the ids of distinct pieces between calls.
+
+    The pieces kept are those of the last ``max_pieces`` to twice as many that
+    were looked up: what is not met again while ``max_pieces`` others are is
+    dropped, so frequent words stay and chance strings go.  A look-up costs
+    the same however many pieces are known.
 
     Subclasses say how new pieces are encoded.
     """
 
-    def __init__(self, max_pieces: int = 1_500_000):
+    def __init__(self, max_pieces: int = 250_000):
         self._max_pieces = max_pieces
-        self._forget()
+        self._recent: dict[bytes, bytes] = {}
+        self._earlier: dict[bytes, bytes] = {}
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
-        self._ids = np.empty(0, np.uint32)
-        self._ends = np.zeros(1, np.int64)
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Places in UTF-8 bytes that no id spans."""
+        return _white_space_starts(data)
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``pieces`` in order, and how many each has."""
         raise NotImplementedError
 
-    def _learn(self, new: pa.Array) -> None:
-        ids, counts = self.encode_pieces([piece.decode() for piece in new.to_pylist()])
-        self._ids = np.concatenate([self._ids, ids])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
-        self._known = pa.concat_arrays([self._known, new])
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of distinct ``pieces`` as little-endian 32-bit integers."""
+        if len(self._recent) >= self._max_pieces:
+            self._recent, self._earlier = {}, self._recent
+        others = [x for x in pieces if x not in self._recent]
+        new = [x for x in others if x not in self._earlier]
+        self._recent.update([(x, self._earlier[x]) for x in others if x in self._earlier])
+        if new:
+            ids, counts = self.encode_pieces([x.decode() for x in new])
+            data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+            self._recent.update(zip(new, [data[i:j] for i, j in zip([0, *ends], ends)]))
+        return list(map(self._recent.__getitem__, pieces))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column in order, and the n + 1 places where its texts begin and end among them."""
@@ -69,27 +95,19 @@ class PieceEncoder:
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
         cut = np.zeros(len(data) + 1, bool)
-        cut[_cuts(data)] = cut[offsets] = True
+        cut[self.cuts(data)] = cut[offsets] = True
         starts = np.flatnonzero(cut)  # the last one closes the last piece
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1,
                                        [None, pa.py_buffer(starts), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        if len(self._known) + len(coded.dictionary) > self._max_pieces:
-            self._forget()
-        place = pc.index_in(coded.dictionary, value_set=self._known)
-        if place.null_count:
-            missing = pc.is_null(place)
-            first = len(self._known)
-            self._learn(coded.dictionary.filter(missing))
-            place = place.to_numpy(zero_copy_only=False)
-            place[missing.to_numpy(zero_copy_only=False)] = np.arange(first, len(self._known))
-        else:
-            place = place.to_numpy()
-        where = place.astype(np.int64)[coded.indices.to_numpy()]
-        begins = self._ends[where]
-        lengths = self._ends[where + 1] - begins
+        found = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        known = np.frombuffer(b"".join(found), "<u4")
+        stops = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)])
+        where = coded.indices.to_numpy()
+        begins = stops[where]
+        lengths = stops[where + 1] - begins
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self._ids[np.repeat(begins - ends[:-1], lengths) + np.arange(ends[-1])]
+        ids = known[np.repeat(begins - ends[:-1], lengths) + np.arange(ends[-1])]
         # The look-up's tables are large and short-lived; a worker that kept them would crowd its executor.
         pa.default_memory_pool().release_unused()
         return ids, ends[np.searchsorted(starts, offsets)]
@@ -105,9 +123,12 @@ class WordEncoder(PieceEncoder):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        return np.concatenate([_white_space_starts(data, (10, 32)), _punctuation_after_letters(data)])
+
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Pieces that begin with white space and end without it can be encoded side by side, a hundred in one text.
-        joined = [i for i, x in enumerate(pieces) if x[0] == " " and not x[-1].isspace()]
+        joined = [i for i, x in enumerate(pieces) if x[0] in " \n" and not x[-1].isspace()]
         others = sorted(set(range(len(pieces))).difference(joined))
         groups = [joined[i:i + 100] for i in range(0, len(joined), 100)]
         texts = ["".join(pieces[i] for i in group) for group in groups]
