@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import (
+    byte_bpe,
     exact_dedup,
+    hard_negatives,
     language_id,
     licenses,
     packing,
@@ -17,6 +19,7 @@ from faultline.llm import (
     sentencepiece_codec,
     shingle_join,
     token_files,
+    vector_codes,
 )
 
 
@@ -96,3 +99,16 @@ def sentencepiece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and checksum of every document's SentencePiece ids, and whether they decode to the text."""
     found = sentencepiece_codec.encode_documents(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
     return found.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "round_trip")
+
+
+def byte_bpe_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and digest of every document's byte-level BPE ids, and the digest of the text decoded from them."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    found = byte_bpe.decode_documents(byte_bpe.encode_documents(_table(spark, data_dir, "documents"), ranks), ranks)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-byte code of every embedding and its error."""
+    return vector_codes.compress(_table(spark, data_dir, "embeddings"))
