@@ -21,6 +21,8 @@ from faultline.plans import (
     alarm_state,
     audits,
     configured,
+    corrections,
+    exclusions,
     floods,
     forecast,
     history,
@@ -28,6 +30,8 @@ from faultline.plans import (
     monitoring,
     reject_model,
     snapshot,
+    stops,
+    traceability,
     units,
 )
 from faultline.session import materialize, run_dir
@@ -253,6 +257,18 @@ def failures_after_nok_press(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.failures_after_nok_press(load_tables(spark, data_dir))
 
 
+def unit_trace(spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = 64) -> DataFrame:
+    """Write the traceability table, one row a unit, in buckets by serial; return its rows.
+
+    Looking up a serial reads its bucket only.  A rerun replaces the buckets.
+    """
+    output = output or os.path.join(run_dir(spark, "unit_trace"), "units")
+    found = traceability.unit_trace(load_tables(spark, data_dir))
+    bucket = F.pmod(F.xxhash64("product_serial"), F.lit(buckets)).cast("int")
+    write_partitioned(found.withColumn("serial_bucket", bucket), output, ["serial_bucket"])
+    return spark.read.schema(traceability.UNIT_TRACE_SCHEMA).parquet(output).select(*traceability.UNIT_TRACE_SCHEMA.names)
+
+
 # --- audits -----------------------------------------------------------------
 
 def source_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +301,37 @@ def late_row_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_row_restatement(load_tables(spark, data_dir))
 
 
+def report_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each table that the reports count, or leave out by each rule."""
+    return exclusions.report_exclusion_audit(load_tables(spark, data_dir))
+
+
+def report_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the hourly reports that late rows have changed to a table of corrections; return its rows.
+
+    Published reports stay as they were.  A rerun replaces the corrections of the hours that it finds.
+    """
+    output = output or os.path.join(run_dir(spark, "report_corrections"), "corrections")
+    counts = corrections.counts_then_and_now(history.timed_failure_rows(load_tables(spark, data_dir)))
+    counts = materialize(counts, spark, "counts_then_and_now")
+    write_partitioned(corrections.report_corrections(counts), output, ["window_end"])
+    return spark.read.schema(corrections.CORRECTION_SCHEMA).parquet(output).select(*corrections.CORRECTION_SCHEMA.names)
+
+
+# --- station stops ----------------------------------------------------------
+
+def station_downtime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds each station was stopped by alarms on each plant-local day."""
+    spans = stops.daily_stop_spans(stops.station_alarms(load_tables(spark, data_dir)))
+    return stops.station_downtime_daily(materialize(spans, spark, "stop_spans"))
+
+
+def station_fault_cascades(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
+    """How often a station's alarms are soon followed by alarms at each other station of its line."""
+    alarms = materialize(stops.station_alarms(load_tables(spark, data_dir)), spark, "station_alarms")
+    return stops.station_fault_cascades(alarms, within_seconds)
+
+
 # --- alarm state ------------------------------------------------------------
 
 def alarm_state_upsert(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
@@ -428,9 +475,8 @@ def _load_keyed(spark: SparkSession, data_dir: str, output: str | None, table: s
     base = output or run_dir(spark, job)
     paths = ingest.ingest_paths(base)
     incoming = load_tables(spark, data_dir)[table]
-    ingest.load_keyed(spark, incoming, table, key, required, event_col, date_col, paths["table"],
-                      paths["quarantine"])
-    return ingest.read_keyed(spark, table, paths["table"], date_col)
+    ingest.load_keyed(spark, incoming, table, key, required, event_col, date_col, paths)
+    return ingest.read_keyed(spark, table, paths, date_col)
 
 
 def press_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

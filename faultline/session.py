@@ -94,6 +94,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder on the cluster's file system."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def remove_made_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself made in this run."""
     fs, hpath = _fs_and_path(spark, path)

@@ -11,10 +11,10 @@ Two loading disciplines:
   trigger remembers which files it has read, so an incremental run after a
   stop reads each file once; each micro-batch overwrites only its own
   ``ingest_batch`` partitions, so a retried batch never adds a copy;
-* rows keyed by an id (press files, unit failures): a load anti-joins the
-  incoming rows with the ids already in the table, reading only the range of
-  dates being loaded, so loading the same rows again adds
-  nothing and a rerun after a partial load completes it.
+* rows keyed by an id (press files, unit failures): a load adds only rows whose
+  id an index of the table lacks (``id_index``), so loading the same rows again
+  adds nothing, even if a row comes again with another date, and a rerun after
+  a partial load completes it.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.session import path_exists
+from faultline.sources import id_index
 from faultline.sources.sinks import write_partitioned
 from faultline.sources.tables import SCHEMAS
 
@@ -57,16 +58,13 @@ def batch_writer(table: str, required: Sequence[str], event_col: str, date_col:
     """``foreachBatch`` step: write a micro-batch's valid and quarantined rows under its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            valid, quarantined = split_valid(batch, required)
-            tag = F.lit(batch_id).cast("long")
-            write_partitioned(_with_date(valid, event_col, date_col).withColumn("ingest_batch", tag), valid_path,
-                              [date_col, "ingest_batch"], rebalance=True)
-            write_partitioned(quarantined.withColumn("ingest_batch", tag), quarantine_path, ["ingest_batch"],
-                              rebalance=True)
-        finally:
-            batch.unpersist()
+        # The files of a batch are read for each of the two tables; nothing is held in memory.
+        valid, quarantined = split_valid(batch, required)
+        tag = F.lit(batch_id).cast("long")
+        write_partitioned(_with_date(valid, event_col, date_col).withColumn("ingest_batch", tag), valid_path,
+                          [date_col, "ingest_batch"], rebalance=True)
+        write_partitioned(quarantined.withColumn("ingest_batch", tag), quarantine_path, ["ingest_batch"],
+                          rebalance=True)
 
     return write
 
@@ -80,53 +78,54 @@ def start_file_ingest(stream: DataFrame, table: str, required: Sequence[str], ev
     return writer.start()
 
 
-def read_loaded(spark: SparkSession, table: str, path: str, date_col: str, batch_partition: bool = True) -> DataFrame:
-    """The loaded rows of ``table`` with its declared columns only."""
-    extra = [T.StructField(date_col, T.DateType())]
-    if batch_partition:
-        extra.append(T.StructField("ingest_batch", T.LongType()))
-    columns = [f.name for f in SCHEMAS[table].fields]
+def read_loaded(spark: SparkSession, table: str, path: str, date_col: str, without: Sequence[int] = ()) -> DataFrame:
+    """The loaded rows of ``table`` with its declared columns only, but for those of the loads ``without``."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], SCHEMAS[table])
-    return spark.read.schema(table_schema(table, *extra)).parquet(path).select(*columns)
+    extra = [T.StructField(date_col, T.DateType()), T.StructField("ingest_batch", T.LongType())]
+    rows = spark.read.schema(table_schema(table, *extra)).parquet(path)
+    return rows.where(~F.col("ingest_batch").isin(*without)).select(*SCHEMAS[table].names)
 
 
-def read_quarantine(spark: SparkSession, table: str, path: str, batch_partition: bool = True) -> DataFrame:
-    extra = [T.StructField("reason", T.StringType())]
-    if batch_partition:
-        extra.append(T.StructField("ingest_batch", T.LongType()))
+def read_quarantine(spark: SparkSession, table: str, path: str, without: Sequence[int] = ()) -> DataFrame:
+    """Rows set aside, with the ``reason``."""
+    reason = T.StructField("reason", T.StringType())
     if not path_exists(spark, path):
-        return spark.createDataFrame([], table_schema(table, extra[0]))
-    return spark.read.schema(table_schema(table, *extra)).parquet(path).select(
-        *[f.name for f in SCHEMAS[table].fields], "reason")
+        return spark.createDataFrame([], table_schema(table, reason))
+    rows = spark.read.schema(table_schema(table, reason, T.StructField("ingest_batch", T.LongType()))).parquet(path)
+    return rows.where(~F.col("ingest_batch").isin(*without)).select(*SCHEMAS[table].names, "reason")
 
 
 def load_keyed(spark: SparkSession, incoming: DataFrame, table: str, key: str, required: Sequence[str],
-               event_col: str, date_col: str, table_path: str, quarantine_path: str) -> None:
-    """Append rows whose ``key`` is not yet in the table; quarantine invalid rows the same way."""
-    valid, quarantined = split_valid(incoming.select(*[f.name for f in SCHEMAS[table].fields]), required)
-    valid = _with_date(valid, event_col, date_col).dropDuplicates([key])
-    if path_exists(spark, table_path):
-        first, last = incoming.agg(*[F.to_date(f(event_col)) for f in (F.min, F.max)]).first()
-        existing = spark.read.schema(table_schema(table, T.StructField(date_col, T.DateType()))).parquet(
-            table_path).where(F.col(date_col).between(F.lit(first), F.lit(last))).select(date_col, key)
-        valid = valid.join(existing, [date_col, key], "left_anti")
-    write_partitioned(valid, table_path, [date_col], mode="append", rebalance=True)
+               event_col: str, date_col: str, paths: dict[str, str]) -> None:
+    """Append rows whose ``key`` is not yet in the table; quarantine invalid rows the same way.
 
-    quarantined = quarantined.dropDuplicates([key])
-    if path_exists(spark, quarantine_path):
-        seen = spark.read.schema(table_schema(table, T.StructField("reason", T.StringType()))).parquet(
-            quarantine_path).select(key)
-        quarantined = quarantined.join(seen, key, "left_anti")
-    quarantined.write.mode("append").parquet(quarantine_path)
+    The row that came first stays.  An id set aside as invalid is loaded when a
+    valid row brings it later.
+    """
+    valid, quarantined = split_valid(incoming.select(*SCHEMAS[table].names), required)
+    ids = [rows.select(F.col(key).alias("id"), F.lit(kind).alias("kind"))
+           for rows, kind in ((valid, "valid"), (quarantined, "quarantined"))]
+    number, new = id_index.add_new_ids(spark, ids[0].unionByName(ids[1]), paths["ids"])
 
+    def added(rows: DataFrame, kind: str) -> DataFrame:
+        of_kind = new.where(F.col("kind") == kind)
+        return rows.join(of_kind, rows[key] == of_kind["id"], "left_semi").dropDuplicates([key]).withColumn(
+            "ingest_batch", F.lit(number).cast("long"))
 
-def read_keyed(spark: SparkSession, table: str, table_path: str, date_col: str) -> DataFrame:
-    return read_loaded(spark, table, table_path, date_col, batch_partition=False)
+    write_partitioned(_with_date(added(valid, "valid"), event_col, date_col), paths["table"],
+                      [date_col, "ingest_batch"], rebalance=True)
+    write_partitioned(added(quarantined, "quarantined"), paths["quarantine"], ["ingest_batch"], rebalance=True)
+    id_index.finish_load(spark, paths["ids"], number)
+
+
+def read_keyed(spark: SparkSession, table: str, paths: dict[str, str], date_col: str) -> DataFrame:
+    """The rows that finished loads have added to a keyed table."""
+    return read_loaded(spark, table, paths["table"], date_col, id_index.unfinished_loads(spark, paths["ids"]))
 
 
 def ingest_paths(base: str) -> dict[str, str]:
-    return {name: os.path.join(base, name) for name in ("table", "quarantine", "checkpoint")}
+    return {name: os.path.join(base, name) for name in ("table", "quarantine", "checkpoint", "ids")}
 
 
 # ---------------------------------------------------------------------------

@@ -65,6 +65,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 

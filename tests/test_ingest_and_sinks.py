@@ -19,16 +19,14 @@ def test_press_file_ingest_twice_adds_no_copy(spark, small_dir, scratch):
     assert again.count() == first
     assert_same_rows(again, duck(small_dir).execute(ingest.PRESS_FILE_INGEST_SQL).fetchall())
     total = duck(small_dir).execute("SELECT count(*) FROM press_files").fetchone()[0]
-    quarantined = ingest.read_quarantine(spark, "press_files", ingest.ingest_paths(out)["quarantine"],
-                                         batch_partition=False)
+    quarantined = ingest.read_quarantine(spark, "press_files", ingest.ingest_paths(out)["quarantine"])
     assert first + quarantined.count() == total
 
 
 def test_unit_failure_ingest_quarantine_names_the_null_columns(spark, odd_dir, scratch):
     out = os.path.join(scratch, "units")
     jobs.unit_failure_ingest(spark, odd_dir, output=out)
-    quarantined = ingest.read_quarantine(spark, "unit_failures", ingest.ingest_paths(out)["quarantine"],
-                                         batch_partition=False)
+    quarantined = ingest.read_quarantine(spark, "unit_failures", ingest.ingest_paths(out)["quarantine"])
     for row in quarantined.collect():
         expected = ", ".join(f"{c} is null" for c in ("station_name", "failed_at") if getattr(row, c) is None)
         assert row.reason == expected

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from faultline import jobs
-from faultline.plans import alarm_state, audits, configured, floods, history, monitoring, snapshot, units
+from faultline.plans import (alarm_state, audits, configured, corrections, exclusions, floods, history, monitoring,
+                             snapshot, stops, traceability, units)
 from faultline.sources import ingest
 from faultline.streaming import reports as stream_reports
 
@@ -69,6 +70,11 @@ BATCH_CASES = [
     ("station_mtbf", jobs.station_mtbf, history.STATION_MTBF_SQL),
     ("hourly_override_station_counts", jobs.hourly_override_station_counts, history.HOURLY_OVERRIDE_STATION_COUNTS_SQL),
     ("first_pass_yield_daily", jobs.first_pass_yield_daily, units.FIRST_PASS_YIELD_DAILY_SQL),
+    ("station_downtime_daily", jobs.station_downtime_daily, stops.STATION_DOWNTIME_DAILY_SQL),
+    ("station_fault_cascades", jobs.station_fault_cascades, stops.STATION_FAULT_CASCADES_SQL),
+    ("report_corrections", jobs.report_corrections, corrections.REPORT_CORRECTIONS_SQL),
+    ("report_exclusion_audit", jobs.report_exclusion_audit, exclusions.REPORT_EXCLUSION_AUDIT_SQL),
+    ("unit_trace", jobs.unit_trace, traceability.UNIT_TRACE_SQL),
 ]
 
 STREAM_CASES = [
