@@ -82,8 +82,10 @@ def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _blocks(rows: DataFrame, size: int, width: int) -> DataFrame:
-    """``rows`` in blocks: ``label_group, block, ids, labels, vectors, limits``, each ordered by ``vec_id``.
+def _blocks(rows: DataFrame, size: int, width: int, name: str) -> tuple[DataFrame, dict[int, int]]:
+    """``rows`` written in blocks ``label_group, part, ids, labels, vectors, limits``, and how many parts each group has.
+
+    Within a block rows are ordered by ``vec_id``.
 
     Labels are dealt to a few groups and every group to as many blocks as its
     rows fill, so neither many small labels nor a large one make odd blocks.
@@ -91,50 +93,46 @@ def _blocks(rows: DataFrame, size: int, width: int) -> DataFrame:
     group = F.pmod(F.xxhash64("label"), F.lit(_GROUPS)).cast("int")
     rows = rows.withColumn("label_group", group)
     counts = {r["label_group"]: r["n"] for r in rows.groupBy("label_group").agg(F.count("*").alias("n")).collect()}
-    parts = F.element_at(F.create_map(*[F.lit(int(x)) for g, n in counts.items() for x in (g, -(-n // size))]),
-                         F.col("label_group")) if counts else F.lit(1)
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
+    parts = {group: -(-n // size) for group, n in counts.items()}
+    own = F.element_at(F.create_map(*[F.lit(x) for item in parts.items() for x in item]), F.col("label_group")) if parts else F.lit(1)
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), own).cast("int"))
 
     def build(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
-        limits = [x for x in table.column("limits").to_pylist()]
         return pa.table({
             "label_group": [key[0].as_py()], "part": [key[1].as_py()],
             "ids": [table.column("vec_id").to_numpy().tobytes()], "labels": [table.column("label").to_numpy().tobytes()],
-            "vectors": [_matrix(table.column("vector"), width).tobytes()], "limits": [limits]},
+            "vectors": [_matrix(table.column("vector"), width).tobytes()], "limits": [table.column("limits").to_pylist()]},
             schema=pa.schema([("label_group", pa.int32()), ("part", pa.int32()), ("ids", pa.binary()),
                               ("labels", pa.binary()), ("vectors", pa.binary()),
                               ("limits", pa.list_(pa.list_(pa.int64())))]))
 
-    schema = ("label_group int, part int, ids binary, labels binary, vectors binary, limits array<array<long>>")
-    return rows.select("label_group", "part", "vec_id", "label", "vector", "limits").groupBy(
+    schema = "label_group int, part int, ids binary, labels binary, vectors binary, limits array<array<long>>"
+    blocks = rows.select("label_group", "part", "vec_id", "label", "vector", "limits").groupBy(
         "label_group", "part").applyInArrow(build, schema)
+    return materialize(blocks, rows.sparkSession, name), parts
 
 
-def _paired(anchors: DataFrame, rows: DataFrame, same_group: bool) -> DataFrame:
-    """Every anchor block beside every row block (of its own label group only, if ``same_group``), spread over all tasks."""
-    tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = anchors.select("label_group", "part").distinct()
-    others = rows.select("label_group", "part").distinct()
-    sides = [F.struct(F.col("label_group").alias("g"), F.col("part").alias("p"))]
-    # Names of blocks alone are put together here: one for thousands of rows.
-    left = names.groupBy(*(["label_group"] if same_group else [])).agg(F.collect_list(sides[0]).alias("anchor_blocks"))
-    right = others.groupBy(*(["label_group"] if same_group else [])).agg(F.collect_list(sides[0]).alias("row_blocks"))
+def _beside(blocks: DataFrame, others: dict[int, int], same_group: bool, own: str, other: str) -> DataFrame:
+    """Each block once for every block of the other side (of its own label group only, if ``same_group``), named by both."""
+    groups = F.array(*[F.struct(F.lit(g).alias("group"), F.lit(n).alias("parts")) for g, n in others.items()])
+    groups = groups.cast("array<struct<group:int,parts:int>>")
+    rows = blocks.withColumn("other", F.explode(groups))
     if same_group:
-        a = anchors.join(right, "label_group")
-        b = rows.join(left, "label_group")
-    else:
-        a = anchors.withColumn("k", F.lit(1)).join(right.withColumn("k", F.lit(1)), "k")
-        b = rows.withColumn("k", F.lit(1)).join(left.withColumn("k", F.lit(1)), "k")
-    a = a.select(F.struct(F.col("label_group").alias("g"), F.col("part").alias("p")).alias("anchor_block"),
-                 F.explode("row_blocks").alias("row_block"), F.col("ids").alias("anchor_ids"),
-                 F.col("labels").alias("anchor_labels"), F.col("vectors").alias("anchor_vectors"), "limits")
-    b = b.select(F.explode("anchor_blocks").alias("anchor_block"),
-                 F.struct(F.col("label_group").alias("g"), F.col("part").alias("p")).alias("row_block"),
-                 "ids", "labels", "vectors")
-    keys = ["anchor_block", "row_block"]
-    return a.repartition(tasks, *keys).join(b.repartition(tasks, *keys), keys).select(
-        "anchor_ids", "anchor_labels", "anchor_vectors", "limits", "ids", "labels", "vectors")
+        rows = rows.where(F.col("other.group") == F.col("label_group"))
+    return rows.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col("other.parts") - 1))).withColumns(
+        {f"{other}_group": F.col("other.group"), f"{own}_group": F.col("label_group"), f"{own}_part": F.col("part")})
+
+
+def _paired(anchors: tuple[DataFrame, dict[int, int]], rows: tuple[DataFrame, dict[int, int]], same_group: bool) -> DataFrame:
+    """Every anchor block beside every row block (of its own label group only, if ``same_group``), spread over all tasks."""
+    tasks = int(rows[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["anchor_group", "anchor_part", "row_group", "row_part"]
+    a = _beside(anchors[0], rows[1], same_group, "anchor", "row").select(
+        *keys, F.col("ids").alias("anchor_ids"), F.col("labels").alias("anchor_labels"),
+        F.col("vectors").alias("anchor_vectors"), "limits")
+    b = _beside(rows[0], anchors[1], same_group, "row", "anchor").select(*keys, "ids", "labels", "vectors")
+    return a.repartition(tasks, *keys).join(b.repartition(tasks, *keys), keys).drop(*keys)
 
 
 def _search(pairs: DataFrame, width: int, same_label: bool, n: int) -> DataFrame:
@@ -207,10 +205,10 @@ def mine(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int
     table = materialize(usable_vectors(rows, scale), spark, "vectors")
     width = table.agg(F.max(F.size("vector"))).first()[0] or 1
     no_limits = F.lit(None).cast("array<long>").alias("limits")
-    blocks = materialize(_blocks(table.select("*", no_limits), _ROWS, width), spark, "vector_blocks")
+    blocks = _blocks(table.select("*", no_limits), _ROWS, width, "vector_blocks")
     anchors = table.where(is_anchor)
 
-    first = materialize(_blocks(anchors.select("*", no_limits), _ANCHORS, width), spark, "anchor_blocks")
+    first = _blocks(anchors.select("*", no_limits), _ANCHORS, width, "anchor_blocks")
     chosen = _search(_paired(first, blocks, same_group=True), width, True, positives)
     chosen = materialize(chosen.select("anchor_id", (F.col("rank") - 1).alias("place"), F.col("row_id").alias("positive_id"),
                                        F.col("score").alias("positive_score")), spark, "positives")
@@ -221,7 +219,7 @@ def mine(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int
     limits = chosen.groupBy("anchor_id").agg(F.flatten(F.transform(
         F.sort_array(F.collect_list(F.struct("place", bounds.alias("bounds")))), lambda x: x["bounds"])).alias("limits"))
     ranged = anchors.join(limits.withColumnRenamed("anchor_id", "vec_id"), "vec_id")
-    second = materialize(_blocks(ranged, _ANCHORS, width), spark, "anchor_blocks")
+    second = _blocks(ranged, _ANCHORS, width, "anchor_blocks")
     found = _search(_paired(second, blocks, same_group=False), width, False, negatives)
     return found.join(chosen, ["anchor_id", "place"]).select(
         "anchor_id", "positive_id", "rank", F.col("row_id").alias("negative_id"), "positive_score",
