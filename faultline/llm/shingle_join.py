@@ -336,8 +336,11 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     A text of fewer than five words is one shingle; without words it has none
     and links with nothing.  A null text has no words.  Rows without ``doc_id``
-    are left out; other columns are ignored.
+    are left out; other columns are ignored.  ``percent`` may be 75 to 100:
+    below that, sets fill too few cells for an exact join.
     """
+    if not 75 <= percent <= 100:
+        raise ValueError("percent must lie between 75 and 100")
     spark = docs.sparkSession
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = materialize(_describe(texts, percent), spark, "shingle_sets")
@@ -354,7 +357,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     sent = _send(texts, percent, common)
     # Near copies share many signatures; each group of sharers is looked at once.
     same = Window.partitionBy("signature")
-    sharing = sent.withColumns({"n": F.count("*").over(same), "sharers": F.bit_xor(F.xxhash64("doc_id")).over(same)})
+    # Rows that occur twice cancel out of the first figure of a group's name, but not out of the others.
+    name = F.xxhash64(F.bit_xor(F.xxhash64("doc_id")).over(same), F.min("doc_id").over(same), F.max("doc_id").over(same))
+    sharing = sent.withColumns({"n": F.count("*").over(same), "sharers": name})
     sharing = sharing.where("n > 1").select("sharers", "n", "doc_id").distinct()
     sharing = sharing.join(stands, "doc_id").select(
         "sharers", "n", F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
