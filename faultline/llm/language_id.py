@@ -97,13 +97,13 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = 3000, dimensions: int
     A fifth of the sample is held back for calibration.  Texts are rejected
     below the confidence that all but ``rejected_share`` of the rightly
     recognised ones among these reach, and never above one half.  Null labels
-    do not take part.  Without any labels there is nothing to learn, which is
-    an error.
+    do not take part.  Without any labels there is nothing to learn: the
+    language of every text is undetermined, and texts with a letter are accepted.
     """
     sample = pooled_model.labelled_sample(docs, labels.where("label is not null"), limit)
     names, x = pooled_model.sample_vectors(sample, frequencies)
     if not len(names):
-        raise ValueError("no labelled documents")
+        return LanguageModel((UNDETERMINED,), np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 0.0)
     languages, y = np.unique(names.astype(str), return_inverse=True)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))

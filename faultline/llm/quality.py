@@ -115,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = 6000, units: int = 32
     """Fit a model on a sample of up to ``limit`` documents; ``labels`` holds ``doc_id`` and ``label``, 0 or 1.
 
     A fifth of the sample is held back for calibration.  Null labels do not
-    take part; without any labels there is nothing to learn, which is an error.
+    take part.  Without any labels there is nothing to learn, and every text scores 1.
     An empty or null text has the zero vector and is scored like any other.
     """
     sample = pooled_model.labelled_sample(docs, labels.where("label is not null"), limit)
@@ -123,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = 6000, units: int = 32
     vectors = word_vectors(sample, seed)
     names, x = pooled_model.sample_vectors(sample, lambda texts: pooled_model.pool_texts(vectors, word_buckets, texts))
     if not len(names):
-        raise ValueError("no labelled documents")
+        none = np.zeros((DIMENSIONS, 1)), np.zeros(1)
+        return QualityModel(vectors, np.zeros(DIMENSIONS), np.ones(DIMENSIONS), none, (np.zeros((1, 2)), np.array([-99.0, 99.0])), 1.0)
     y = (names == "1").astype(int)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))

@@ -214,3 +214,28 @@ def test_empty_tables(no_docs):
     assert shingle_join.near_copies(no_docs).count() == 0
     assert fingerprints.fingerprints(no_docs, ["doc_id"]).count() == 0
     assert licenses.find_licenses(no_docs).count() == 0
+
+
+def test_classifiers_without_documents_or_labels(spark, docs, no_docs):
+    no_labels = spark.createDataFrame([], "doc_id long, label string")
+    for model in (quality.train(docs, no_labels), language_id.train(docs, no_labels)):
+        kept = {r.doc_id for r in pooled_model.keep_documents(docs, model.accepts).collect()}
+        assert {3, 8, 9} <= kept
+    assert pooled_model.score_documents(no_docs, quality.train(no_docs, no_labels).score, "score double, predicted int").count() == 0
+    found = pooled_model.score_documents(docs, language_id.train(docs, no_labels).score,
+                                         "lang_pred string, score double, accepted boolean")
+    assert {r.lang_pred for r in found.collect()} == {language_id.UNDETERMINED}
+
+
+def test_near_copies_of_repeated_rows_and_limits_of_percent(docs, no_docs):
+    want = {(r.doc_id, r.component_id) for r in shingle_join.near_copies(docs).collect()}
+    assert {(r.doc_id, r.component_id) for r in shingle_join.near_copies(docs.unionAll(docs)).collect()} == want
+    assert shingle_join.near_copies(no_docs).count() == 0
+    with pytest.raises(ValueError, match="between 75 and 100"):
+        shingle_join.near_copies(docs, 70)
+
+
+def test_whole_pipeline_on_empty_tables(spark, no_docs, tmp_path):
+    no_docs.select("doc_id", "text", F.lit("en").alias("lang"), "source").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
