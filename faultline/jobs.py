@@ -8,6 +8,7 @@ report; pass keywords to run another instant, line or window.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.config import DEFAULT_AS_OF, DEFAULT_WINDOW_START
-from faultline.functions.time import ntz
+from faultline.functions.time import ntz, to_datetime
 from faultline.operators import counts
 from faultline.plans import (
     alarm_state,
@@ -26,15 +27,18 @@ from faultline.plans import (
     floods,
     forecast,
     history,
+    incremental,
+    line_tables,
     messages,
     monitoring,
     reject_model,
     snapshot,
     stops,
+    summaries,
     traceability,
     units,
 )
-from faultline.session import materialize, run_dir
+from faultline.session import list_names, make_folder, materialize, path_exists, run_dir
 from faultline.sources import ingest
 from faultline.sources.sinks import write_partitioned
 from faultline.sources.tables import EVENT_DATE, load_tables, table_path
@@ -318,6 +322,40 @@ def report_corrections(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.schema(corrections.CORRECTION_SCHEMA).parquet(output).select(*corrections.CORRECTION_SCHEMA.names)
 
 
+def incremental_hourly_counts(spark: SparkSession, data_dir: str, output: str | None = None, last_date=None) -> DataFrame:
+    """Add the rows that have arrived since the last load to the stored hourly counts; return the current counts.
+
+    Dates of arrival up to ``last_date`` (default: the latest there is) are
+    loaded.  The last loaded date is loaded again, as more may have arrived on it.
+    """
+    output = output or run_dir(spark, "hourly_counts")
+    tables = load_tables(spark, data_dir)
+    last = to_datetime(last_date).date() if last_date else incremental.last_arrival(tables)
+    added, loaded = os.path.join(output, "added"), os.path.join(output, "loaded")
+    if last is not None:
+        done = max(list_names(spark, loaded), default=None)
+        first = dt.date.fromisoformat(done) if done else None
+        write_partitioned(incremental.added_counts(tables, first, last), added, ["load_date"])
+        make_folder(spark, os.path.join(loaded, last.isoformat()))  # a load stopped before this is done again
+    if not path_exists(spark, added):
+        return incremental.current_counts(spark.createDataFrame([], incremental.ADDED_SCHEMA))
+    return incremental.current_counts(spark.read.schema(incremental.ADDED_SCHEMA).parquet(added))
+
+
+def rolling_station_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a summary for each station and day, and answer weekly and monthly figures from the stored ones."""
+    output = output or os.path.join(run_dir(spark, "station_summaries"), "days")
+    write_partitioned(summaries.daily_summaries(load_tables(spark, data_dir)), output, ["plant_date"])
+    return summaries.rolling_summaries(spark.read.schema(summaries.SUMMARY_SCHEMA).parquet(output))
+
+
+def alarms_by_line(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every alarm under the lines that its source names; return the stored rows."""
+    output = output or os.path.join(run_dir(spark, "alarms_by_line"), "alarms")
+    write_partitioned(line_tables.alarms_by_line(load_tables(spark, data_dir)), output, ["line_name"], rebalance=True)
+    return line_tables.read_alarms_by_line(spark, output)
+
+
 # --- station stops ----------------------------------------------------------
 
 def station_downtime_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,10 +24,12 @@ from faultline.sources.sinks import write_partitioned
 BUCKETS = 64
 COMPACT_EVERY = 50
 _SCHEMA = "id long, kind string, id_bucket int"
+_LOAD = "load="
 
 
-def _numbers(spark: SparkSession, path: str, *parts: str) -> set[int]:
-    return {int(name) for name in list_names(spark, os.path.join(path, *parts)) if name.isdigit()}
+def _numbers(spark: SparkSession, path: str, part: str) -> set[int]:
+    names = (name.removeprefix(_LOAD) for name in list_names(spark, os.path.join(path, part)))
+    return {int(name) for name in names if name.isdigit()}
 
 
 def unfinished_loads(spark: SparkSession, path: str) -> list[int]:
@@ -35,15 +37,18 @@ def unfinished_loads(spark: SparkSession, path: str) -> list[int]:
     return sorted(_numbers(spark, path, "added") - _numbers(spark, path, "finished"))
 
 
-def _known(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+def _known(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
     """The number of the newest version (-1: none), and all ids of finished loads."""
-    versions = [n for n in _numbers(spark, path, "versions")
-                if path_exists(spark, os.path.join(path, "versions", str(n), "_SUCCESS"))]
-    version = max(versions, default=-1)
-    folders = [os.path.join(path, "versions", str(version))] if version >= 0 else []
-    later = sorted(n for n in _numbers(spark, path, "finished") if n > version)
-    folders += [os.path.join(path, "added", str(n)) for n in later]
-    return version, spark.read.schema(_SCHEMA).parquet(*folders) if folders else None
+    version = max((n for n in _numbers(spark, path, "versions")
+                   if path_exists(spark, os.path.join(path, "versions", str(n), "_SUCCESS"))), default=-1)
+    known = spark.createDataFrame([], _SCHEMA)
+    if version >= 0:
+        known = spark.read.schema(_SCHEMA).parquet(os.path.join(path, "versions", str(version)))
+    later = [n for n in _numbers(spark, path, "finished") if n > version]
+    if later:
+        added = spark.read.schema(f"{_SCHEMA}, load long").parquet(os.path.join(path, "added"))
+        known = known.unionByName(added.where(F.col("load").isin(later)).drop("load"))
+    return version, known
 
 
 def add_new_ids(spark: SparkSession, ids: DataFrame, path: str) -> tuple[int, DataFrame]:
@@ -52,12 +57,11 @@ def add_new_ids(spark: SparkSession, ids: DataFrame, path: str) -> tuple[int, Da
     An id may be known once for each kind.
     """
     ids = ids.distinct().withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int"))
-    _, known = _known(spark, path)
-    if known is not None:
-        touched = [r["id_bucket"] for r in ids.select("id_bucket").distinct().collect()]
-        ids = ids.join(known.where(F.col("id_bucket").isin(touched)), ["id_bucket", "id", "kind"], "left_anti")
+    touched = [r["id_bucket"] for r in ids.select("id_bucket").distinct().collect()]
+    known = _known(spark, path)[1].where(F.col("id_bucket").isin(touched))
+    ids = ids.join(known, ["id_bucket", "id", "kind"], "left_anti")
     number = max(_numbers(spark, path, "added"), default=-1) + 1
-    added = os.path.join(path, "added", str(number))
+    added = os.path.join(path, "added", f"{_LOAD}{number}")
     write_partitioned(ids.select("id", "kind", "id_bucket"), added, ["id_bucket"])
     return number, spark.read.schema(_SCHEMA).parquet(added).select("id", "kind")
 

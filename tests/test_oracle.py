@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from faultline import jobs
-from faultline.plans import (alarm_state, audits, configured, corrections, exclusions, floods, history, monitoring,
-                             snapshot, stops, traceability, units)
+from faultline.plans import (alarm_state, audits, configured, corrections, exclusions, floods, history, incremental,
+                             line_tables, monitoring, snapshot, stops, traceability, units)
 from faultline.sources import ingest
 from faultline.streaming import reports as stream_reports
 
@@ -75,6 +75,8 @@ BATCH_CASES = [
     ("report_corrections", jobs.report_corrections, corrections.REPORT_CORRECTIONS_SQL),
     ("report_exclusion_audit", jobs.report_exclusion_audit, exclusions.REPORT_EXCLUSION_AUDIT_SQL),
     ("unit_trace", jobs.unit_trace, traceability.UNIT_TRACE_SQL),
+    ("incremental_hourly_counts", jobs.incremental_hourly_counts, incremental.INCREMENTAL_HOURLY_COUNTS_SQL),
+    ("alarms_by_line", jobs.alarms_by_line, line_tables.ALARMS_BY_LINE_SQL),
 ]
 
 STREAM_CASES = [
