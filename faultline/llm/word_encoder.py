@@ -63,7 +63,7 @@ class PieceEncoder:
     Subclasses say how new pieces are encoded.
     """
 
-    def __init__(self, max_pieces: int = 250_000):
+    def __init__(self, max_pieces: int = 150_000):
         self._max_pieces = max_pieces
         self._recent: dict[bytes, bytes] = {}
         self._earlier: dict[bytes, bytes] = {}
