@@ -440,6 +440,16 @@ def report_messages(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return messages.report_messages(tables, as_of, rows=_run_rows(spark, tables, as_of))
 
 
+def _publish_history(spark: SparkSession, data_dir: str, output: str, with_origins: bool) -> DataFrame:
+    tables = load_tables(spark, data_dir)
+    hourly = materialize(history.hourly_failure_counts(tables), spark, "hourly_counts")
+    reports = materialize(history.report_history(tables, hourly=hourly), spark, "reports")
+    origins = messages.origin_texts(units.origin_history(tables)) if with_origins else None
+    rows = materialize(messages.history_messages(tables, reports=reports, origins=origins), spark, "messages")
+    write_partitioned(rows, output, ["window_end"])
+    return rows
+
+
 def report_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build one message per hour of the history and store them partitioned by window_end.
 
@@ -447,12 +457,13 @@ def report_publish(spark: SparkSession, data_dir: str, output: str | None = None
     replaces only that window's message.
     """
     output = output or os.path.join(run_dir(spark, "report_publish"), "messages")
-    tables = load_tables(spark, data_dir)
-    hourly = materialize(history.hourly_failure_counts(tables), spark, "hourly_counts")
-    reports = materialize(history.report_history(tables, hourly=hourly), spark, "reports")
-    rows = materialize(messages.history_messages(tables, reports=reports), spark, "messages")
-    write_partitioned(rows, output, ["window_end"])
-    return rows
+    return _publish_history(spark, data_dir, output, with_origins=False)
+
+
+def report_publish_origins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The messages of ``report_publish`` with failures by hairpin origin after each Pareto table."""
+    output = output or os.path.join(run_dir(spark, "report_publish_origins"), "messages")
+    return _publish_history(spark, data_dir, output, with_origins=True)
 
 
 def hourly_report_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:

@@ -28,11 +28,13 @@ from faultline.config import (
     SHIFT_TOP_N,
 )
 from faultline.functions.time import hourly_label, is_shift_end, ntz, shift_label
+from faultline.operators.ranking import top_n_per_window
 from faultline.plans import history, snapshot
 
 # Text-table columns: header and source column, left to right.
 REPORT_TABLE = (("COUNT", "fail_count"), ("STATION_NAME", "station_name"), ("PARAMETER_NAME", "parameter_name"))
 PARETO_TABLE = (("STATION_NAME", "station_name"), ("COUNT", "fail_count"))
+ORIGIN_TABLE = (("COUNT", "fail_count"), ("STATION_NAME", "station_name"), ("ORIGIN_STATION", "origin_station"))
 
 # Message wording: section headings of the hourly part and of the shift summary.
 HOURLY_HEADING = "*🚨 Fail Count by Parameter:* "
@@ -40,6 +42,7 @@ HOURLY_PARETO_HEADING = "*📊 Fails by Station Pareto:*"
 SHIFT_TITLE = "*🚨 Shift Summary (Last Shift)*"
 SHIFT_HEADING = "*Fail count by Parameter:* "
 SHIFT_PARETO_HEADING = "*Fails by Station Pareto:*"
+ORIGIN_HEADING = "*Fails by Hairpin Station:*"
 CODE_FENCE = "```"
 
 # Report names and the text table each one renders as.
@@ -93,15 +96,24 @@ def _divider() -> Column:
                     F.lit(None).cast("struct<type:string,text:string>").alias("text"))
 
 
+def _origin_blocks(text: Column | None) -> list[Column]:
+    """Heading and table of the failures by hairpin origin, if they are shown."""
+    if text is None:
+        return []
+    return [_text_block(F.lit(ORIGIN_HEADING)), _text_block(F.concat(F.lit(CODE_FENCE), text, F.lit(CODE_FENCE)))]
+
+
 def message_blocks(hourly_label_col: Column, report_text: Column, pareto_text: Column, has_shift: Column,
-                   shift_label_col: Column, shift_text: Column, shift_pareto_text: Column) -> Column:
-    """Six hourly blocks, plus seven shift-summary blocks when ``has_shift``."""
+                   shift_label_col: Column, shift_text: Column, shift_pareto_text: Column,
+                   hourly_origins: Column | None = None, shift_origins: Column | None = None) -> Column:
+    """Six hourly blocks, plus seven shift-summary blocks when ``has_shift``; two more in each part for an origin table."""
     hourly = F.array(
         _divider(),
         _text_block(F.concat(F.lit(HOURLY_HEADING + "`"), hourly_label_col, F.lit("`"))),
         _text_block(F.concat(F.lit(CODE_FENCE), report_text, F.lit(CODE_FENCE))),
         _text_block(F.lit(HOURLY_PARETO_HEADING)),
         _text_block(F.concat(F.lit(CODE_FENCE), pareto_text, F.lit(CODE_FENCE))),
+        *_origin_blocks(hourly_origins),
         _divider(),
     )
     shift = F.array(
@@ -111,14 +123,20 @@ def message_blocks(hourly_label_col: Column, report_text: Column, pareto_text: C
         _text_block(F.concat(F.lit(CODE_FENCE), shift_text, F.lit(CODE_FENCE))),
         _text_block(F.lit(SHIFT_PARETO_HEADING)),
         _text_block(F.concat(F.lit(CODE_FENCE), shift_pareto_text, F.lit(CODE_FENCE))),
+        *_origin_blocks(shift_origins),
         _divider(),
     )
     return F.when(has_shift, F.concat(hourly, shift)).otherwise(hourly)
 
 
 def assemble_messages(spine: DataFrame, rendered: DataFrame, lookback_hours: int = SHIFT_LOOKBACK_HOURS,
-                      shift_hours: Sequence[int] = SHIFT_END_HOURS, tz: str = PLANT_TZ) -> DataFrame:
-    """One message per ``window_end`` of ``spine`` from the rendered report texts."""
+                      shift_hours: Sequence[int] = SHIFT_END_HOURS, tz: str = PLANT_TZ,
+                      origins: DataFrame | None = None) -> DataFrame:
+    """One message per ``window_end`` of ``spine`` from the rendered report texts.
+
+    With ``origins`` (``origin_texts``) the messages also show failures by
+    hairpin origin, and the texts of these tables are returned as well.
+    """
     texts = rendered.groupBy("window_end").pivot("report", list(REPORT_LAYOUT)).agg(F.first("text"))
     joined = spine.select("window_end").join(texts, "window_end", "left")
 
@@ -126,17 +144,31 @@ def assemble_messages(spine: DataFrame, rendered: DataFrame, lookback_hours: int
         return F.coalesce(F.col(f"`{report}`"), F.lit(header_line(REPORT_LAYOUT[report])))
 
     has_shift = is_shift_end(F.col("window_end"), tuple(shift_hours), tz)
+    origin_tables = []
+    if origins is not None:
+        joined = joined.join(origins, "window_end", "left")
+        empty = F.lit(header_line(ORIGIN_TABLE))
+        origin_tables = [F.coalesce("hourly_origins", empty), F.when(has_shift, F.coalesce("shift_origins", empty))]
     blocks = message_blocks(hourly_label(F.col("window_end"), tz), text_of("hourly"), text_of("hourly_pareto"),
                             has_shift, shift_label(F.col("window_end"), lookback_hours, tz),
-                            text_of("shift"), text_of("shift_pareto"))
+                            text_of("shift"), text_of("shift_pareto"), *origin_tables)
     return joined.select(
         "window_end",
         has_shift.alias("has_shift_summary"),
         F.size(blocks).alias("block_count"),
+        *[text.alias(name) for text, name in zip(origin_tables, ("hourly_origins", "shift_origins"))],
         F.to_json(F.struct(blocks.alias("blocks"))).alias("payload"),
     )
 
 
+def origin_texts(counts: DataFrame) -> DataFrame:
+    """``window_end, hourly_origins, shift_origins``: tables of ``units.origin_history``, null without rows."""
+    order = [F.col("fail_count").desc(), F.col("station_name").asc(), F.col("origin_station").asc_nulls_last()]
+    ranked = top_n_per_window(counts, None, ["window_end", "report"], order)
+    texts = render_tables(ranked, ["window_end", "report"], ORIGIN_TABLE)
+    return texts.groupBy("window_end").pivot("report", ["hourly_origins", "shift_origins"]).agg(F.first("text"))
+
+
 def run_report_rows(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, hourly_n: int = HOURLY_TOP_N,
                     shift_n: int = SHIFT_TOP_N, counts: DataFrame | None = None) -> DataFrame:
     """Every report row of one scheduled run, tagged with ``window_end = as_of``.
@@ -184,7 +216,8 @@ def report_messages(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF,
     return assemble_messages(spine, render_reports(rows))
 
 
-def history_messages(tables: Mapping[str, DataFrame], reports: DataFrame | None = None) -> DataFrame:
+def history_messages(tables: Mapping[str, DataFrame], reports: DataFrame | None = None,
+                     origins: DataFrame | None = None) -> DataFrame:
     """One message per hour of the data span, quiet hours included, from the history reports.
 
     ``reports`` may carry the history report rows already materialised, so
@@ -192,4 +225,4 @@ def history_messages(tables: Mapping[str, DataFrame], reports: DataFrame | None
     """
     reports = reports if reports is not None else history.report_history(tables)
     spine = history.hour_spine(tables)
-    return assemble_messages(spine, render_reports(reports))
+    return assemble_messages(spine, render_reports(reports), origins=origins)

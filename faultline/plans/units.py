@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.config import (
@@ -40,6 +40,7 @@ from faultline.operators.filters import reject_match, within
 from faultline.operators.frames import to_number
 from faultline.operators.ranking import pareto_order, rank_all
 from faultline.plans import snapshot
+from faultline.plans.history import shift_ends_of
 
 
 def _failures_in(tables: Mapping[str, DataFrame], as_of, lookback_hours: int, stations: Sequence[str]) -> DataFrame:
@@ -76,6 +77,30 @@ def origin_counts(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF, lookback
         "fail_count", "station_name", "origin_station")
 
 
+def origin_history(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Failures by hairpin origin for every hour (``hourly_origins``) and shift (``shift_origins``) that has any.
+
+    Shift counts are sums of the hourly ones, so the failures are read once.
+    """
+    stations = sorted({*ORIGIN_STATIONS_HOURLY, *ORIGIN_STATIONS_SHIFT})
+    rows = tables["unit_failures"].where(F.col("station_name").isin(stations) & F.col("failed_at").isNotNull())
+    hourly = rows.groupBy(hour_window_end(F.col("failed_at")).alias("window_end"), "station_name", "origin_station").agg(
+        F.count("*").alias("fail_count"))
+
+    def part(report: str, window_end: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), window_end.alias("window_end"))
+
+    hours = F.when(F.col("station_name").isin(*ORIGIN_STATIONS_HOURLY), F.array(part("hourly_origins", F.col("window_end"))))
+    shifts = F.when(F.col("station_name").isin(*ORIGIN_STATIONS_SHIFT),
+                    F.transform(shift_ends_of(F.col("window_end")), lambda end: part("shift_origins", end)))
+    parts = F.flatten(F.array_compact(F.array(hours, shifts)))
+    number = F.when(F.col("report") == "shift_origins", to_number(F.col("station_name")).cast("string"))
+    return hourly.select("station_name", "origin_station", "fail_count", F.explode(parts).alias("part")).select(
+        "part.*", "station_name", "origin_station", "fail_count").groupBy(
+        "window_end", "report", F.coalesce(number, "station_name").alias("station_name"), "origin_station").agg(
+        F.sum("fail_count").alias("fail_count"))
+
+
 def origin_report(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF,
                   stations: Sequence[str] = ORIGIN_STATIONS_HOURLY) -> DataFrame:
     """Hourly failures by hairpin origin, largest first, without a row limit."""

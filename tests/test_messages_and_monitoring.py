@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -164,3 +166,33 @@ def test_heavy_hitters_keep_every_large_pair_and_no_small_one(spark, folder, req
             assert pair not in got
     for pair, approx in got.items():
         assert abs(approx - counts[pair]) <= 0.001 * total
+
+
+def test_messages_with_hairpin_origins_add_only_their_tables(spark, small_dir, scratch):
+    rows = {r.window_end: r for r in jobs.report_publish_origins(spark, small_dir, output=scratch).collect()}
+    plain = {r.window_end: json.loads(r.payload)["blocks"] for r in jobs.report_publish(spark, small_dir).collect()}
+    assert rows.keys() == plain.keys()
+    exact = defaultdict(Counter)
+    for station, origin, at in duck(small_dir).execute(
+            "SELECT station_name, origin_station, failed_at FROM unit_failures WHERE failed_at IS NOT NULL").fetchall():
+        for end, r in rows.items():
+            if station in ("040", "050", "065") and dt.timedelta(0) <= end - at < dt.timedelta(hours=1):
+                exact[end, "hourly"][station, origin] += 1
+            if r.has_shift_summary and station in ("050", "065") and dt.timedelta(0) <= end - at < dt.timedelta(hours=8):
+                exact[end, "shift"][str(int(station)), origin] += 1
+    assert exact
+    for end, r in rows.items():
+        blocks = json.loads(r.payload)["blocks"]
+        assert r.block_count == len(blocks) == (17 if r.has_shift_summary else 8)
+        texts = [b["text"]["text"] for b in blocks if "text" in b]
+        at = [i for i, t in enumerate(texts) if t == messages.ORIGIN_HEADING]
+        tables = [r.hourly_origins] + ([r.shift_origins] if r.has_shift_summary else [])
+        assert [texts[i + 1] for i in at] == [f"```{t}```" for t in tables]
+        left = [t for i, t in enumerate(texts) if i not in at and i - 1 not in at]
+        assert left == [b["text"]["text"] for b in plain[end] if "text" in b]
+        for name, table in zip(("hourly", "shift"), tables):
+            ranked = sorted(exact[end, name].items(), key=lambda x: (-x[1], x[0][0], x[0][1] is None, x[0][1] or ""))
+            want = [["COUNT", "STATION_NAME", "ORIGIN_STATION"]] + [[str(n), s, str(o)] for (s, o), n in ranked]
+            lines = table.split("\n")
+            assert [line.split() for line in lines] == [" ".join(x).split() for x in want]
+            assert len({len(line) for line in lines}) == 1
