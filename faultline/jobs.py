@@ -47,6 +47,10 @@ from faultline.streaming import state as stream_state
 from faultline.streaming.sources import read_stream, read_table_stream
 
 
+# Most files of one table in a micro-batch: a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
+
+
 # --- snapshot reports -------------------------------------------------------
 
 def alarm_counts(spark: SparkSession, data_dir: str, start=DEFAULT_WINDOW_START, end=DEFAULT_AS_OF, **kw) -> DataFrame:
@@ -492,7 +496,7 @@ UNIT_REQUIRED = ("station_name", "failed_at")
 
 
 def _ingest_alarm_files(spark: SparkSession, source_path: str, base: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     paths = ingest.ingest_paths(base)
     stream = read_stream(spark, source_path, "scada_alarms", max_files_per_trigger)
     date_col = EVENT_DATE["scada_alarms"]
@@ -513,7 +517,7 @@ def alarm_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def stream_alarm_ingest(spark: SparkSession, data_dir: str, output: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Continuously load arriving alarm files, quarantining rows without source or activation time."""
     base = output or run_dir(spark, "stream_alarm_ingest")
     return _ingest_alarm_files(spark, table_path(data_dir, "scada_alarms", spark), base, max_files_per_trigger)
@@ -542,10 +546,6 @@ def unit_failure_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 # --- streams ----------------------------------------------------------------
 
-# Most files of one table in a micro-batch: a backlog is worked off in bounded steps.
-FILES_PER_BATCH = 1000
-
-
 def _table_streams(spark: SparkSession, data_dir: str, files_per_batch: int) -> dict:
     return {t: read_table_stream(spark, data_dir, t, files_per_batch) for t in ("scada_alarms", "press_files")}
 

@@ -30,8 +30,7 @@ def _trim_whitespace(c: Column) -> Column:
 def source_tag_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Source tags not exactly in the station list, with their row counts and likely station.
 
-    Tags are reduced to one row each before they meet the station list, and
-    the station list is broadcast after a size check.
+    Tags are reduced to one row each before they meet the station list.
     """
     tags = tables["scada_alarms"].groupBy("alarm_source_scada_short_name").agg(F.count(F.lit(1)).alias("row_count"))
     stations = tables["line_stations"].select("station_key").distinct()
