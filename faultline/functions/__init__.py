@@ -1,53 +1 @@
 """Column expressions shared by every report: time windows, plant calendar, tag parsing."""
-
-from faultline.functions.text import (
-    ascii_lower,
-    ascii_upper,
-    clean_code,
-    contains_ignore_ascii_case,
-    normalize_description,
-    station_from_source,
-    tag_part,
-    tag_part_count,
-)
-from faultline.functions.time import (
-    add_hours,
-    add_minutes,
-    floor_hour,
-    hour_window_end,
-    hourly_label,
-    is_shift_end,
-    lookback_window,
-    ntz,
-    plant_date,
-    plant_hour,
-    plant_local,
-    seconds_between,
-    shift_label,
-    to_datetime,
-)
-
-__all__ = [
-    "add_hours",
-    "add_minutes",
-    "ascii_lower",
-    "ascii_upper",
-    "clean_code",
-    "contains_ignore_ascii_case",
-    "floor_hour",
-    "hour_window_end",
-    "hourly_label",
-    "is_shift_end",
-    "lookback_window",
-    "normalize_description",
-    "ntz",
-    "plant_date",
-    "plant_hour",
-    "plant_local",
-    "seconds_between",
-    "shift_label",
-    "station_from_source",
-    "tag_part",
-    "tag_part_count",
-    "to_datetime",
-]

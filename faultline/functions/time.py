@@ -60,11 +60,6 @@ def epoch_micros(c: Column) -> Column:
             + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long"))
 
 
-def as_instant(c: Column) -> Column:
-    """A UTC ``timestamp_ntz`` as an instant (``timestamp``), to the microsecond, whatever the session zone."""
-    return F.timestamp_micros(epoch_micros(c))
-
-
 def add_hours(c: Column, hours: int | Column) -> Column:
     return F.timestamp_add("HOUR", hours if isinstance(hours, Column) else F.lit(hours), c)
 
