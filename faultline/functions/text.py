@@ -48,6 +48,11 @@ def normalize_description(c: Column) -> Column:
     return F.lower(trimmed)
 
 
+def compact_code(c: Column) -> Column:
+    """A plant code without its spaces and upper-cased (ASCII), the form in which the station list writes it."""
+    return F.translate(c, ASCII_LOWER + " ", ASCII_UPPER)
+
+
 def clean_code(c: Column) -> Column:
     """A plant code trimmed of white space and upper-cased (ASCII)."""
     return ascii_upper(F.trim(c))

@@ -24,6 +24,7 @@ from faultline.plans import (
     configured,
     corrections,
     exclusions,
+    failure_table,
     floods,
     forecast,
     history,
@@ -31,7 +32,9 @@ from faultline.plans import (
     line_tables,
     messages,
     monitoring,
+    reject_causes,
     reject_model,
+    rework,
     snapshot,
     stops,
     summaries,
@@ -40,8 +43,9 @@ from faultline.plans import (
 )
 from faultline.session import list_names, make_folder, materialize, path_exists, run_dir
 from faultline.sources import ingest
-from faultline.sources.sinks import write_partitioned
+from faultline.sources.sinks import newest_version, write_partitioned, write_version
 from faultline.sources.tables import EVENT_DATE, load_tables, table_path
+from faultline.streaming import alerts
 from faultline.streaming import reports as stream_reports
 from faultline.streaming import state as stream_state
 from faultline.streaming.sources import read_stream, read_table_stream
@@ -277,6 +281,29 @@ def unit_trace(spark: SparkSession, data_dir: str, output: str | None = None, bu
     return spark.read.schema(traceability.UNIT_TRACE_SCHEMA).parquet(output).select(*traceability.UNIT_TRACE_SCHEMA.names)
 
 
+def failure_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the table of all failures, each once, by plant-local date; return its rows.
+
+    A rerun writes a new version of the whole table, since a failure whose time was corrected changes its date.
+    """
+    output = output or os.path.join(run_dir(spark, "failure_events"), "failures")
+    write_version(failure_table.failure_events(load_tables(spark, data_dir)), output, ["plant_date"])
+    rows = spark.read.schema(failure_table.FAILURE_SCHEMA).parquet(newest_version(spark, output))
+    return rows.select(*failure_table.FAILURE_SCHEMA.names)
+
+
+def rework_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and when each rejected part passed the same station afterwards, and which parts are still open."""
+    return rework.rework_outcomes(materialize(rework.press_attempts(load_tables(spark, data_dir)), spark, "press_attempts"))
+
+
+def alarm_reject_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often press results are rejected shortly after each alarm than at its station overall."""
+    tables = load_tables(spark, data_dir)
+    results = materialize(reject_causes.press_results(tables), spark, "press_results")
+    return reject_causes.alarm_reject_association(results, reject_causes.described_alarms(tables))
+
+
 # --- audits -----------------------------------------------------------------
 
 def source_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -623,6 +650,15 @@ def stream_alarm_state(spark: SparkSession, data_dir: str, output: str | None =
     return alarm_state.read_state(spark, state_path)
 
 
+def stream_alarm_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Continuous alerts on critical and high alarms still active ten minutes after they were raised, each once."""
+    base = output or run_dir(spark, "stream_alarm_alerts")
+    stream = read_table_stream(spark, data_dir, "scada_alarms", files_per_batch)
+    alerts.start_alarm_alerts(stream, os.path.join(base, "alerts"), os.path.join(base, "checkpoint")).awaitTermination()
+    return alerts.read_alerts(spark, os.path.join(base, "alerts"))
+
+
 def alarm_flood_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of at least ten alarms from one source with no gap over a minute."""
     return floods.alarm_flood_sessions(load_tables(spark, data_dir))

@@ -21,7 +21,7 @@ ignored, and messages merged again by a retry change nothing.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +35,11 @@ from faultline.sources.tables import SCADA_ALARMS
 STATE_COLUMNS = tuple(f.name for f in SCADA_ALARMS.fields)
 
 
-def latest_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``alarm_id``: its message with the greatest ``ingested_at``."""
+def latest_messages(messages: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+    """One row per ``alarm_id``: the ``columns`` of its message with the greatest ``ingested_at``."""
     latest = messages.where(F.col("alarm_id").isNotNull()).groupBy("alarm_id").agg(
-        F.max_by(F.struct(*STATE_COLUMNS), F.col("ingested_at")).alias("m"))
-    return latest.select(*[F.col(f"m.{c}").alias(c) for c in STATE_COLUMNS])
+        F.max_by(F.struct(*columns), F.col("ingested_at")).alias("m"))
+    return latest.select(*[F.col(f"m.{c}").alias(c) for c in columns])
 
 
 def merge_alarm_state(state: DataFrame | None, messages: DataFrame) -> DataFrame:

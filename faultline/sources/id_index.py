@@ -71,5 +71,5 @@ def finish_load(spark: SparkSession, path: str, number: int, compact_every: int
     make_folder(spark, os.path.join(path, "finished", str(number)))
     version, known = _known(spark, path)
     if number - version >= compact_every:
-        # A version whose writing was stopped is written anew.
-        write_partitioned(known, os.path.join(path, "versions", str(number)), ["id_bucket"])
+        # A plain write leaves the success marker that readers look for; after a stop, the next load writes its own version.
+        write_partitioned(known, os.path.join(path, "versions", str(number)), ["id_bucket"], mode="error")

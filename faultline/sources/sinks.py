@@ -12,9 +12,12 @@ every window's file one after another.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from faultline.session import list_names, path_exists
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite",
@@ -37,3 +40,24 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
 def write_reports(df: DataFrame, path: str) -> None:
     """Store report rows (or messages) in a table partitioned by ``window_end``; rewriting a window replaces it."""
     write_partitioned(df, path, ["window_end"])
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name) for name in list_names(spark, path) if name.isdigit())
+
+
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write a whole table anew under ``path`` as its next version; readers keep the last one until this is complete.
+
+    For tables whose rows may move between partitions from one run to the next,
+    so that replacing single partitions would leave a row in two of them.
+    """
+    number = max(_versions(df.sparkSession, path), default=-1) + 1
+    # A plain write, since replacing partitions leaves no success marker.
+    write_partitioned(df, os.path.join(path, str(number)), partition_by, mode="error", rebalance=True)
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version under ``path``."""
+    folders = [os.path.join(path, str(number)) for number in _versions(spark, path)]
+    return next((f for f in reversed(folders) if path_exists(spark, os.path.join(f, "_SUCCESS"))), None)

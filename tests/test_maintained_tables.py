@@ -54,7 +54,9 @@ def test_ids_stay_known_when_they_are_written_together(spark, scratch, monkeypat
     for i in range(5):
         found = load_press(spark, scratch, (i, DAY, "a"), (i + 1, DAY + dt.timedelta(days=i), "b"))
     assert [i for i, _ in found] == list(range(6))
-    assert os.listdir(os.path.join(scratch, "ids", "versions"))
+    versions = os.path.join(scratch, "ids", "versions")
+    assert len(os.listdir(versions)) == 2
+    assert all("_SUCCESS" in os.listdir(os.path.join(versions, v)) for v in os.listdir(versions))
 
 
 @pytest.mark.parametrize("slices", [{}, {"slice_minutes": 1, "slice_rows": 2}])

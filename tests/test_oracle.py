@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from faultline import jobs
-from faultline.plans import (alarm_state, audits, configured, corrections, exclusions, floods, history, incremental,
-                             line_tables, monitoring, snapshot, stops, traceability, units)
+from faultline.plans import (alarm_state, audits, configured, corrections, exclusions, failure_table, floods, history,
+                             incremental, line_tables, monitoring, reject_causes, rework, snapshot, stops, traceability, units)
 from faultline.sources import ingest
+from faultline.streaming import alerts
 from faultline.streaming import reports as stream_reports
 
 from .conftest import assert_same_rows, duck
@@ -77,6 +78,9 @@ BATCH_CASES = [
     ("unit_trace", jobs.unit_trace, traceability.UNIT_TRACE_SQL),
     ("incremental_hourly_counts", jobs.incremental_hourly_counts, incremental.INCREMENTAL_HOURLY_COUNTS_SQL),
     ("alarms_by_line", jobs.alarms_by_line, line_tables.ALARMS_BY_LINE_SQL),
+    ("failure_events", jobs.failure_events, failure_table.FAILURE_EVENTS_SQL),
+    ("rework_outcomes", jobs.rework_outcomes, rework.REWORK_OUTCOMES_SQL),
+    ("alarm_reject_association", jobs.alarm_reject_association, reject_causes.ALARM_REJECT_ASSOCIATION_SQL),
 ]
 
 STREAM_CASES = [
@@ -87,6 +91,7 @@ STREAM_CASES = [
     ("stream_late_quarantine", jobs.stream_late_quarantine, stream_reports.STREAM_LATE_QUARANTINE_SQL),
     ("stream_press_rejects", jobs.stream_press_rejects, stream_reports.STREAM_PRESS_REJECTS_SQL),
     ("stream_alarm_state", jobs.stream_alarm_state, alarm_state.ALARM_STATE_UPSERT_SQL),
+    ("stream_alarm_alerts", jobs.stream_alarm_alerts, alerts.STREAM_ALARM_ALERTS_SQL),
     ("stream_alarm_ingest", jobs.stream_alarm_ingest, ingest.ALARM_INGEST_SQL),
 ]
 
