@@ -3,7 +3,8 @@
 Each paragraph has a vector of numbers; a document's fingerprint is the sum of
 its paragraphs' vectors, every lane modulo a power of two.  So the order of
 paragraphs does not matter, equal texts have equal fingerprints, and a
-paragraph is inserted or deleted by adding or subtracting its vector.
+paragraph is inserted or deleted by adding or subtracting its vector
+(``with_paragraphs``, ``without_paragraphs``), without the rest of the text.
 
 A vector has two parts.  Eight lanes of 32 bits hold four hashes of the whole
 paragraph and tell different documents apart.  The others count, for each bit
@@ -62,6 +63,21 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     return summed.select(*keys, F.array(F.col("_n"), *lanes).alias("lanes"))
 
 
+def with_paragraphs(lanes: Column, added: Column) -> Column:
+    """The fingerprint of a document after inserting paragraphs, anywhere; ``added`` is the fingerprint of these."""
+    return _lanewise(F.zip_with(lanes, added, lambda x, y: x + y))
+
+
+def without_paragraphs(lanes: Column, removed: Column) -> Column:
+    """The fingerprint of a document after deleting paragraphs that it holds; ``removed`` is the fingerprint of these."""
+    return _lanewise(F.zip_with(lanes, removed, lambda x, y: x - y))
+
+
+def _lanewise(sums: Column) -> Column:
+    """Lanes modulo 2 ** 32; the number of triples before them stays whole."""
+    return F.transform(sums, lambda x, i: F.when(i == 0, x).otherwise(x.bitwiseAND(F.lit(_LOW))))
+
+
 def as_text(lanes: Column) -> Column:
     """A fingerprint as lower-case hexadecimal digits, eight per lane."""
     digits = F.transform(lanes, lambda x: F.lpad(F.lower(F.hex(x.bitwiseAND(F.lit(_LOW)))), 8, "0"))
