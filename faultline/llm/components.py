@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.session import materialize
 
 
-def _with_smallest(links: DataFrame) -> DataFrame:
-    """``links`` with ``m``, the smallest ``b`` of each ``a``; aggregated first, since one node may have most links."""
-    return links.join(links.groupBy("a").agg(F.min("b").alias("m")), "a")
+SHARES = 64
+
+
+def with_smallest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``rows`` with ``name``, the smallest ``value`` among the rows of the same ``key``.
+
+    One key may have most rows.  They are dealt to shares, and each share is
+    joined with a row of its own, so no task gets all rows of a key.
+    """
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(value), F.lit(SHARES)))
+    found = dealt.groupBy(key, "_share").agg(F.min(value).alias(name))
+    found = found.withColumn(name, F.min(name).over(Window.partitionBy(key)))
+    return dealt.join(found, [key, "_share"]).drop("_share")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,8 +37,8 @@ def components(links: DataFrame) -> DataFrame:
                         .distinct(), spark, "links")
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
-        small = _with_smallest(large.distinct())
+        large = with_smallest(both, "a", "b", "m").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        small = with_smallest(large.distinct(), "a", "b", "m")
         found = small.select("a", F.col("m").alias("b")).unionByName(
             small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct()
         found = materialize(found, spark, "links")

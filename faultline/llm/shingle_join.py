@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.llm.components import components
+from faultline.llm.components import components, with_smallest
 from faultline.llm.document_ids import own_ids
 from faultline.llm.text_hashing import lower_ascii, mix, run_hashes, words
 from faultline.llm.word_encoder import text_buffer
@@ -350,9 +350,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = described.where("doc_id is not null").select("doc_id", "n_shingles", "set_hash", "sketch")
 
     # Equal sets are linked through the smallest id that has them.
-    first = sets.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    stands = materialize(sets.join(first, "set_hash", "left").select(
-        "doc_id", "n_shingles", "sketch", F.coalesce("first_id", "doc_id").alias("first_id")), spark, "equal_sets")
+    first = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
+    stands = materialize(with_smallest(sets, "set_hash", "doc_id", "first_id").select(
+        "doc_id", "n_shingles", "sketch", first.alias("first_id")), spark, "equal_sets")
 
     sent = _send(texts, percent, common)
     # Near copies share many signatures; each group of sharers is looked at once.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from faultline.llm import (chat_format, exact_dedup, fingerprints, language_id, licenses, packing, pooled_model, quality,
                            sentencepiece_codec, shingle_join, token_files)
+from faultline.llm.components import with_smallest
 from faultline.llm.word_encoder import WordEncoder
 
 BASE = " ".join(f"word{i}" for i in range(300))
@@ -137,6 +138,30 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert found["a"] == found["b"] != found["c"] and found["d"] == found["e"]
 
 
+def test_fingerprints_are_updated_by_paragraphs(spark):
+    whole, edited, gone, new = "one two three four\n\n" + "z " * 50_000, "one two three four\nadded\n\nlast one", "\n" + "z " * 50_000, "added\n\nlast one"
+    rows = spark.createDataFrame([(whole, gone[1:], edited, new)], "a string, gone string, b string, new string")
+    parts = rows.selectExpr("stack(5, 'a', a, 'gone', gone, 'b', b, 'new', new, 'empty', '') as (k, text)")
+    found = fingerprints.fingerprints(parts, ["k"]).groupBy().pivot("k", ["a", "gone", "b", "new", "empty"]).agg(F.first("lanes"))
+    kept = fingerprints.without_paragraphs(fingerprints.without_paragraphs(F.col("a"), F.col("gone")), F.col("empty"))
+    back = fingerprints.without_paragraphs(F.col("b"), F.col("new"))
+    assert found.select(fingerprints.with_paragraphs(kept, F.col("new")) == F.col("b"), kept == back).first() == (True, True)
+
+
+def test_likeness_follows_the_share_of_common_text(spark):
+    texts = [("a", BASE), ("same", BASE), ("near", BASE[:1800] + " something else"), ("other", BASE.replace("word", "x")), ("none", None)]
+    lanes = fingerprints.fingerprints(spark.createDataFrame(texts, "k string, text string"), ["k"])
+    pairs = lanes.join(lanes.where("k = 'a'").select(F.col("lanes").alias("a")), how="cross")
+    like = dict(pairs.select("k", fingerprints.likeness(F.col("a"), F.col("lanes"))).collect())
+    assert like["a"] == like["same"] == 1 > like["near"] > 0.7 > 0.4 > max(like["other"], like["none"]) >= 0
+
+
+def test_smallest_of_each_key_with_repeated_rows(spark):
+    rows = [(k, v) for k, n in ((1, 500), (2, 1), (3, 2)) for v in range(k * 7, k * 7 + n)] * 2
+    found = with_smallest(spark.createDataFrame(rows, "k long, v long"), "k", "v", "least")
+    assert sorted(tuple(r) for r in found.collect()) == sorted((k, v, k * 7) for k, v in rows)
+
+
 def test_license_notices(spark):
     rows = [(1, "Intro text.\nReleased under the MIT license\nmore"), (2, "licensed under the Apache License, version 2.0!"),
             (3, "nothing here"), (4, None), (5, "")]
