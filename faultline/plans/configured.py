@@ -1,49 +1,46 @@
 """Failure counts of further stations, described as configured sources.
 
 The hourly report's two live sources (line alarms, press rejects) are
-joined here by one source per further station, each described as data: its
-unit failure records at exactly that station code, counted per failure
-mode.  A source's parameter is the recorded failure mode when present, else
-the source's label, so every row has a readable parameter.  Adding a
-station is a configuration change, not new code.
+joined here by further stations, named in the configuration: each is a
+source of its own, with its unit failure records counted per failure mode.  The
+parameter is the recorded failure mode when present, else a label with the
+station's code, so every row has a readable parameter.  The records of all
+stations are read together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.config import CONFIGURED_STATIONS, DEFAULT_AS_OF, HOURLY_LOOKBACK_HOURS
 from faultline.functions.time import lookback_window
-from faultline.operators.counts import FailureSource, count_failures, default_sources, failure_rows
+from faultline.operators.counts import FailureSource, count_failures, failure_rows
 
 
-def prefer_description(description: str, label: str):
+def prefer_description(description: str, label: Column) -> Column:
     """The description when present, else the label."""
-    return F.coalesce(F.col(description), F.lit(label))
+    return F.coalesce(F.col(description), label)
 
 
-def unit_failure_source(station: str, label: str | None = None) -> FailureSource:
-    """Recorded failures of units at one station (code compared exactly), by failure mode."""
-    label = label or f"Station {station} failure"
-    return FailureSource(
-        origin=f"station_{station}",
+def unit_failure_rows(tables: Mapping[str, DataFrame], stations: Sequence[str], start, end) -> DataFrame:
+    """Recorded failures of units at the stations (codes compared exactly), by failure mode; each station is a source."""
+    station = F.col("station_name")
+    records = FailureSource(
+        origin="station",
         table="unit_failures",
         event_time="failed_at",
         arrival_time="recorded_at",
         row_id="failure_id",
-        predicate=lambda: F.col("station_name") == F.lit(station),
-        station=lambda: F.lit(station),
-        parameter=lambda: prefer_description("failure_mode", label),
+        predicate=lambda: station.isin(*stations),
+        station=lambda: station,
+        parameter=lambda: prefer_description("failure_mode", F.format_string("Station %s failure", station)),
         counted=lambda: F.lit(True),
         distinct_key=lambda: F.col("product_serial"),
     )
-
-
-def configured_sources(stations: Sequence[str] = CONFIGURED_STATIONS) -> tuple[FailureSource, ...]:
-    return default_sources() + tuple(unit_failure_source(s) for s in stations)
+    return records.rows(tables, start, end).withColumn("origin", F.concat_ws("_", "origin", "station_name"))
 
 
 def configured_source_counts(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF,
@@ -51,7 +48,7 @@ def configured_source_counts(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_O
                              stations: Sequence[str] = CONFIGURED_STATIONS) -> DataFrame:
     """Failure counts of the window from alarms, press rejects and every configured station, untruncated."""
     start, end = lookback_window(as_of, lookback_hours)
-    rows = failure_rows(tables, configured_sources(stations), start, end)
+    rows = failure_rows(tables, None, start, end).unionByName(unit_failure_rows(tables, stations, start, end))
     return count_failures(rows, ["station_name", "parameter_name", "origin"]).select(
         "fail_count", "station_name", "parameter_name", "origin")
 

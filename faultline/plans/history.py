@@ -455,11 +455,14 @@ FROM local
 def station_mtbf(tables: Mapping[str, DataFrame], tz: str = PLANT_TZ) -> DataFrame:
     """Mean time between counted failures per station and plant-local day, for maintenance planning.
 
+    An alarm sent again and a press file indexed again are one failure, at its
+    first time, so repeats do not shorten the mean.
     The mean gap between consecutive failures of a day is ``(last - first) /
     (failures - 1)``, so it comes from one aggregation (no ordering of a
     station's rows); it is null for a day with a single failure.
     """
-    rows = counted_failures(tables).withColumn("plant_date", plant_date(F.col("event_time"), tz))
+    once = counted_failures(tables).groupBy("station_name", "origin", "distinct_key").agg(F.min("event_time").alias("event_time"))
+    rows = once.withColumn("plant_date", plant_date(F.col("event_time"), tz))
     daily = rows.groupBy("plant_date", "station_name").agg(
         F.count(F.lit(1)).alias("failures"),
         F.min("event_time").alias("first_failure_at"),
@@ -470,13 +473,25 @@ def station_mtbf(tables: Mapping[str, DataFrame], tz: str = PLANT_TZ) -> DataFra
                                                    span_minutes / (F.col("failures") - 1)))
 
 
-STATION_MTBF_SQL = _ALL_FAILURE_ROWS_SQL + """
-SELECT plant_date, station_name, CAST(count(*) AS BIGINT) AS failures, min(event_time) AS first_failure_at,
+STATION_MTBF_SQL = """
+WITH once AS (
+    SELECT split_part(alarm_source_scada_short_name, '-', -1) AS station_name, alarm_id, NULL AS path, min(activated_at) AS event_time
+    FROM scada_alarms
+    WHERE contains(translate(alarm_source_scada_short_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'rotr01')
+      AND alarm_priority_desc IN ('critical', 'high') AND activated_at IS NOT NULL AND alarm_description IS NOT NULL
+    GROUP BY ALL
+    UNION ALL
+    SELECT '040', NULL, relative_path, min(last_modified_at) FROM press_files
+    WHERE shop_name = 'DU02' AND line_name = 'ROTR01' AND station_name = '040' AND contains(relative_path, 'NOK')
+      AND last_modified_at IS NOT NULL AND file_name IS NOT NULL
+    GROUP BY ALL
+)
+SELECT CAST((event_time AT TIME ZONE 'UTC') AT TIME ZONE 'America/Chicago' AS DATE) AS plant_date, station_name, CAST(count(*) AS BIGINT) AS failures, min(event_time) AS first_failure_at,
        max(event_time) AS last_failure_at,
        CASE WHEN count(*) >= 2
             THEN (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 60000000.0 / (count(*) - 1) END
            AS mtbf_minutes
-FROM counted GROUP BY ALL
+FROM once GROUP BY ALL
 """
 
 

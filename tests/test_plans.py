@@ -90,3 +90,8 @@ def test_windowed_reports_prune_date_partitions(spark, small_dir, scratch):
         (units.origin_report_shift(tables), "unit_failures"),
     ):
         assert f"PartitionFilters: [isnotnull({EVENT_DATE[table]}" in _formatted(report)
+
+
+def test_configured_stations_are_read_together(spark, small_dir):
+    plan = jobs.configured_source_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3
