@@ -9,6 +9,7 @@ from faultline.session import materialize
 
 
 SHARES = 64
+_LINKS = 1 << 20  # links in a written file
 
 
 def with_smallest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -23,7 +24,7 @@ def with_smallest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame
     return dealt.join(found, [key, "_share"]).drop("_share")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, nodes: int) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a``, ``b``); the component is its smallest node.
 
     Each round points every node's larger neighbours at its smallest one, then
@@ -31,20 +32,28 @@ def components(links: DataFrame) -> DataFrame:
     steps), until all links are stars.  The number of rounds grows with the
     logarithm of the number of nodes.  Links are narrow, and a round's links
     are written to the shared folder, so a lost executor costs one round at most.
+
+    ``nodes`` says about how many nodes there may be.  It sets into how many
+    files links are written: with one for each shuffle partition, a few
+    thousand links would make thousands of files over the rounds.
     """
-    spark = links.sparkSession
-    stars = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .distinct(), spark, "links")
+
+    def written(found: DataFrame, n: int) -> tuple[DataFrame, tuple]:
+        """The links as a table, and a digest that tells whether a round changed them."""
+        table = materialize(found.distinct().coalesce(n // _LINKS + 1), links.sparkSession, "links")
+        return table, table.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+
+    stars, digest = written(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), nodes)
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = with_smallest(both, "a", "b", "m").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         small = with_smallest(large.distinct(), "a", "b", "m")
         found = small.select("a", F.col("m").alias("b")).unionByName(
-            small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct()
-        found = materialize(found, spark, "links")
-        sums = [x.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first() for x in (stars, found)]
-        stars = found
-        if sums[0] == sums[1]:
+            small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        before = digest
+        stars, digest = written(found, before[0])
+        if digest == before:
             break
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

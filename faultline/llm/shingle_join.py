@@ -363,8 +363,8 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     sharing = sharing.where("n > 1").select("sharers", "n", "doc_id").distinct()
     sharing = sharing.join(stands, "doc_id").select(
         "sharers", "n", F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
-    blocks = materialize(components(_candidates(sharing, percent)), spark, "blocks")
-
+    documents = stands.count()
+    blocks = components(_candidates(sharing, percent), documents)
     blocks = blocks.join(stands.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     sizes = blocks.groupBy("component").agg(F.ceil(F.greatest(
         F.sum("n_shingles") / _PART, F.count("*") / _SKETCHES)).cast("int").alias("parts"))
@@ -372,7 +372,7 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.col("node").alias("doc_id"), F.col("component").alias("block"), "parts",
         F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
     links = _compare(members.join(texts, "doc_id"), percent)
-    groups = components(links)
+    groups = components(links, documents)
     return stands.join(groups, stands["first_id"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 

@@ -9,12 +9,14 @@ time of encoding every text anew.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_NEW = 10_000  # new pieces encoded at a time; the library's results take many times the room of their ids
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b".,;:!?")] = True
 
@@ -83,10 +85,10 @@ class PieceEncoder:
         others = [x for x in pieces if x not in self._recent]
         new = [x for x in others if x not in self._earlier]
         self._recent.update([(x, self._earlier[x]) for x in others if x in self._earlier])
-        if new:
-            ids, counts = self.encode_pieces([x.decode() for x in new])
+        for part in (new[i:i + _NEW] for i in range(0, len(new), _NEW)):
+            ids, counts = self.encode_pieces([x.decode() for x in part])
             data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
-            self._recent.update(zip(new, [data[i:j] for i, j in zip([0, *ends], ends)]))
+            self._recent.update(zip(part, [data[i:j] for i, j in zip([0, *ends], ends)]))
         return list(map(self._recent.__getitem__, pieces))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +121,8 @@ class WordEncoder(PieceEncoder):
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on every core already; the library's own threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text

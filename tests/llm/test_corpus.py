@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from faultline.llm import (chat_format, exact_dedup, fingerprints, language_id, licenses, packing, pooled_model, quality,
                            sentencepiece_codec, shingle_join, token_files)
-from faultline.llm.components import with_smallest
+from faultline.llm.components import components, with_smallest
 from faultline.llm.word_encoder import WordEncoder
 
 BASE = " ".join(f"word{i}" for i in range(300))
@@ -94,6 +94,16 @@ def test_word_encoder_gives_the_librarys_ids(name):
         assert ids[ends[i]:ends[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_word_encoder_gives_the_library_few_new_pieces_at_a_time(monkeypatch):
+    encode, sizes = WordEncoder.encode_pieces, []
+    monkeypatch.setattr(WordEncoder, "encode_pieces", lambda self, x: sizes.append(len(x)) or encode(self, x))
+    encoder = WordEncoder(tokenizer("word_bpe_49k.json"))
+    text = " ".join(f"word{i:x}" for i in range(25_000))  # made-up words, all different
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 25_000 and max(sizes) <= 10_000
+
+
 def test_sentencepiece_ids_and_round_trip(docs):
     from sentencepiece import SentencePieceProcessor
 
@@ -162,6 +172,21 @@ def test_smallest_of_each_key_with_repeated_rows(spark):
     assert sorted(tuple(r) for r in found.collect()) == sorted((k, v, k * 7) for k, v in rows)
 
 
+def test_components_of_few_links_are_written_to_few_files(spark):
+    names = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        chains = spark.range(300).where("id % 10 < 9").select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+        found = components(chains, 300)
+        assert {(r.node, r.component) for r in found.collect()} == {(i, i - i % 10) for i in range(300)}
+        assert len(found.inputFiles()) == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_license_notices(spark):
     rows = [(1, "Intro text.\nReleased under the MIT license\nmore"), (2, "licensed under the Apache License, version 2.0!"),
             (3, "nothing here"), (4, None), (5, "")]
